@@ -79,7 +79,8 @@ def explode_requests(requests: DataFrame, id_col: str = "request_id",
     Each body is parsed once and its histories are exploded in one pass.
     """
     b = _batches(requests, body).where(F.col("_layout").isNotNull())
-    return (b.select(id_col, F.explode(_histories(b)).alias("h"))
+    return (b.select(id_col, F.explode_outer(_histories(b)).alias("h"))
+             .where(F.col("h").isNotNull())
              .select(id_col, "h.pos", "h.uid", "h.urls"))
 
 
