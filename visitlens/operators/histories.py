@@ -60,11 +60,13 @@ def url_quality_report(histories: DataFrame) -> DataFrame:
          .when(d.isNull(), F.lit(OUTCOMES[1]))
          .when(d == "", F.lit(OUTCOMES[2]))
          .otherwise(F.lit(OUTCOMES[3]))))
-    per_row = histories.select(outcome.alias("o"))
-    sums = per_row.agg(*[
-        F.coalesce(F.sum(F.size(F.filter(F.coalesce("o", F.array().cast("array<string>")),
-                                         lambda x, name=name: x == name))), F.lit(0))
-         .cast("bigint").alias(f"n{i}") for i, name in enumerate(OUTCOMES)])
+    per_row = histories.select(F.coalesce(outcome, F.array().cast("array<string>")).alias("o"))
+
+    def visits_with(name: str):
+        return F.sum(F.size(F.filter("o", lambda x: x == name)))
+
+    sums = per_row.agg(*[F.coalesce(visits_with(name), F.lit(0)).cast("bigint").alias(f"n{i}")
+                         for i, name in enumerate(OUTCOMES)])
     stacked = sums.select(F.expr(
         "stack(4, " + ", ".join(f"'{n}', n{i}" for i, n in enumerate(OUTCOMES)) + ") as (outcome, visits)"))
     total = F.sum("visits").over(Window.partitionBy(F.lit(1)))
