@@ -133,3 +133,11 @@ def preview_rows(histories: DataFrame, n: int = 5) -> DataFrame:
             .limit(n)
             .select("uid", "gender_age",
                     F.when(F.col("visits").isNotNull(), F.size("visits")).cast("int").alias("n_visits")))
+
+
+# SQL statement of the URL projection over a ``histories`` table, in a
+# portable dialect; tests run it in DuckDB against the job.
+PROJECT_VISIT_URLS_SQL = """
+SELECT uid, CASE WHEN visits IS NULL THEN NULL
+                 ELSE [v.url FOR v IN visits] END AS urls
+FROM histories"""

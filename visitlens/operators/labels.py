@@ -69,3 +69,35 @@ def decode_labels_fixed(histories: DataFrame, label: str = "gender_age") -> Data
     """Valid rows indexed by the fixed list and decoded back with the same list."""
     decoder = IndexToString(inputCol="idx", outputCol="decoded", labels=list(LABELS))
     return decoder.transform(index_labels_fixed(histories, label)).select("uid", "idx", "decoded")
+
+
+# SQL statements of the label reports over a ``histories`` / ``profiles``
+# table, in a portable dialect; tests run them in DuckDB against the jobs.
+_LABEL_LIST_SQL = ", ".join(f"'{x}'" for x in LABELS)
+
+COMPOSE_LABEL_SQL = "SELECT uid, gender || ':' || age AS gender_age FROM profiles"
+
+LABEL_DISTRIBUTION_SQL = f"""
+SELECT gender_age, count(*)::BIGINT AS rows,
+       coalesce(gender_age IN ({_LABEL_LIST_SQL}), false) AS valid
+FROM histories GROUP BY gender_age"""
+
+INDEX_LABELS_FREQUENCY_SQL = """
+SELECT gender_age, rows,
+       (row_number() OVER (ORDER BY rows DESC, gender_age ASC) - 1)::DOUBLE AS idx
+FROM (SELECT gender_age, count(*)::BIGINT AS rows FROM histories
+      WHERE gender_age IS NOT NULL GROUP BY gender_age)"""
+
+INDEX_LABELS_ALPHABET_SQL = """
+SELECT gender_age, (row_number() OVER (ORDER BY gender_age ASC) - 1)::DOUBLE AS idx
+FROM (SELECT DISTINCT gender_age FROM histories WHERE gender_age IS NOT NULL)"""
+
+INDEX_LABELS_FIXED_SQL = f"""
+SELECT uid, gender_age, (list_position([{_LABEL_LIST_SQL}], gender_age) - 1)::DOUBLE AS idx
+FROM histories WHERE gender_age IN ({_LABEL_LIST_SQL})"""
+
+DECODE_LABELS_FITTED_SQL = f"""
+SELECT idx, gender_age AS label FROM ({INDEX_LABELS_FREQUENCY_SQL})"""
+
+DECODE_LABELS_FIXED_SQL = f"""
+SELECT uid, idx, gender_age AS decoded FROM ({INDEX_LABELS_FIXED_SQL})"""
