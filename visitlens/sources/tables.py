@@ -6,12 +6,30 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+# Tables whose rows carry heavy per-row work (URL parsing, JSON decoding).
+ROW_HEAVY = frozenset({"histories", "train_lines", "visit_messages", "request_log"})
+
 
 def table_path(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, f"{name}.parquet")
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Give every core work when a scan yields fewer splits than cores.
+
+    A small file with one row group is read by a single task, which would
+    leave the per-row parsing on one core. Large inputs already split into
+    far more partitions than cores and are returned unchanged, so this adds
+    no shuffle at scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A Parquet table ``<data_dir>/<name>.parquet``; filters and column
     selections applied later are pushed into the scan."""
-    return spark.read.parquet(table_path(data_dir, name))
+    df = spark.read.parquet(table_path(data_dir, name))
+    return spread(df) if name in ROW_HEAVY else df

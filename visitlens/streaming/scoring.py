@@ -23,6 +23,7 @@ from visitlens.functions.json_text import is_json_object, parse_json_object
 from visitlens.operators import linear
 from visitlens.plans.models import basic_predictions, end_to_end_predictions
 from visitlens.sources.schemas import MESSAGE_DDL
+from visitlens.sources.tables import spread
 
 Scorer = Callable[[DataFrame], DataFrame]
 
@@ -55,6 +56,7 @@ def score_stream(stream: DataFrame, scorer: Scorer, sink, rejects_sink,
     columns) or a JSON-lines stream (``kind="lines"``: path and value)."""
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
+        batch = spread(batch)
         if kind == "lines":
             batch = batch.where(~F.coalesce(is_blank(F.col("value")), F.lit(True)))
         text = F.col("value").cast("string")
