@@ -65,8 +65,9 @@ def class_scores(df: DataFrame, model: LinearModel, domains: Column,
     rows = with_term_counts(rows, F.col("_d"), "_tc").drop("_d")
     entries = rows.select(rid, *keep, F.explode_outer("_tc").alias("e"))
     joined = entries.join(model.weight_side(), F.col("e.term") == F.col("_domain"), "left")
-    sums = joined.groupBy(rid).agg(
-        *[F.first(c).alias(c) for c in keep],
+    # The kept columns depend on the row id; grouping by them too keeps the
+    # buffers fixed-width so Spark can use hash (not sort) aggregation.
+    sums = joined.groupBy(rid, *keep).agg(
         *[F.sum(F.col("e.n") * F.col("_w")[i]).alias(f"_s{i}") for i in range(_N)])
     scores = F.array(*[F.coalesce(F.col(f"_s{i}"), F.lit(0.0)) + F.lit(model.bias[i])
                        for i in range(_N)])
