@@ -103,3 +103,19 @@ def test_requests_match_python(spark, sf_mid):
     assert rejected == expected_rej
     assert {(r.request_id, r.pos, r.uid, None if r.urls is None else tuple(r.urls)) for r in rows} == expected_rows
     assert len(rows) == len(expected_rows)
+
+
+def test_ingest_quality_report(spark, sf_mid):
+    from visitlens.jobs import ingest
+    got = {r.source: r for r in ingest.ingest_quality_report(spark, sf_mid).collect()}
+    lines = spark.read.parquet(f"{sf_mid}/train_lines.parquet").collect()
+    blank = sum(1 for r in lines if r.value.strip() == "")
+    ok = sum(1 for r in lines if rules.is_json_object(r.value))
+    assert tuple(got["train_lines"])[1:] == (len(lines), blank, ok, len(lines) - blank - ok)
+    msgs = spark.read.parquet(f"{sf_mid}/visit_messages.parquet").collect()
+    ok = sum(1 for r in msgs if rules.is_json_object(r.value))
+    assert (got["visit_messages"].rows, got["visit_messages"].accepted,
+            got["visit_messages"].rejected) == (len(msgs), ok, len(msgs) - ok)
+    log = spark.read.parquet(f"{sf_mid}/request_log.parquet").collect()
+    ok = sum(1 for r in log if _python_requests(r.body) is not None)
+    assert (got["request_log"].rows, got["request_log"].accepted) == (len(log), ok)

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from visitlens.functions.domains import domain_document, url_domains
+from visitlens.functions.domains import domain_document, is_blank, url_domains
+from visitlens.functions.json_text import is_json_object
 from visitlens.sources import json_lines, messages, requests
 from visitlens.sources.tables import read_table
 
@@ -46,3 +47,32 @@ def request_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = requests.explode_requests(read_table(spark, data_dir, "request_log"))
     return rows.select("request_id", "pos", "uid",
                        domain_document(url_domains(F.col("urls"))).alias("document"))
+
+
+def _quality(df: DataFrame, source: str, text, accepted, blank_is_rejected: bool) -> DataFrame:
+    blank = F.coalesce(is_blank(text), F.lit(True))
+    rejected = ~accepted if blank_is_rejected else (~accepted & ~blank)
+    return df.agg(F.lit(source).alias("source"),
+                  F.count(F.lit(1)).cast("bigint").alias("rows"),
+                  F.count(F.when(blank, 1)).cast("bigint").alias("blank"),
+                  F.count(F.when(accepted, 1)).cast("bigint").alias("accepted"),
+                  F.count(F.when(rejected, 1)).cast("bigint").alias("rejected"))
+
+
+def ingest_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Health of the raw inputs: rows, blank, accepted and rejected per source.
+
+    Blank training lines are skipped (neither accepted nor rejected); a blank
+    message or request body is rejected. Each input is read once and reduced
+    to one row in a single aggregation.
+    """
+    lines = read_table(spark, data_dir, "train_lines")
+    msgs = read_table(spark, data_dir, "visit_messages")
+    log = read_table(spark, data_dir, "request_log")
+    line_text = F.col("value")
+    msg_text = F.col("value").cast("string")
+    return (_quality(lines, "train_lines", line_text,
+                     is_json_object(line_text) & ~F.coalesce(is_blank(line_text), F.lit(True)), False)
+            .unionByName(_quality(msgs, "visit_messages", msg_text, is_json_object(msg_text), True))
+            .unionByName(_quality(requests.with_layout(log), "request_log", F.col("body"),
+                                  F.col("_layout").isNotNull(), True)))

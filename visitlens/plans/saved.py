@@ -2,8 +2,11 @@
 
 Scoring jobs use the model a training job saved. ``ensure_model`` returns
 the saved path for (data folder, kind), training and saving first if this
-application has not done so yet. Models are stored under the shared working
-folder (``spark.checkpoint.dir``), so every executor can read them.
+application has not done so yet. Models and output tables are stored under
+the shared working folder (``spark.checkpoint.dir``), so every executor can
+read them, in folders named for the data folder and the application: a
+rerun within an application replaces its own earlier output, and nothing
+another run wrote is ever replaced.
 """
 
 from __future__ import annotations
@@ -19,14 +22,17 @@ from visitlens.session import work_dir
 _TRAINED: dict[tuple[str, str, str], str] = {}
 
 
+def _tag(spark: SparkSession, data_dir: str) -> str:
+    key = f"{os.path.abspath(data_dir)}|{spark.sparkContext.applicationId}"
+    return hashlib.sha1(key.encode()).hexdigest()[:12]
+
+
 def model_path(spark: SparkSession, data_dir: str, kind: str) -> str:
-    tag = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:10]
-    return os.path.join(work_dir(spark), "models", f"{kind}-{tag}")
+    return os.path.join(work_dir(spark), "models", f"{kind}-{_tag(spark, data_dir)}")
 
 
 def output_path(spark: SparkSession, data_dir: str, name: str) -> str:
-    tag = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:10]
-    return os.path.join(work_dir(spark), "tables", f"{name}-{tag}")
+    return os.path.join(work_dir(spark), "tables", f"{name}-{_tag(spark, data_dir)}")
 
 
 def ensure_model(spark: SparkSession, data_dir: str, kind: str,

@@ -84,6 +84,11 @@ def explode_requests(requests: DataFrame, id_col: str = "request_id",
              .select(id_col, "h.pos", "h.uid", "h.urls"))
 
 
+def with_layout(requests: DataFrame, body: str = "body") -> DataFrame:
+    """Adds ``_layout``: 'records', 'lists', 'maps', or null for a rejected body."""
+    return _batches(requests, body)
+
+
 def rejected_requests(requests: DataFrame, id_col: str = "request_id",
                       body: str = "body") -> DataFrame:
     """Requests whose body cannot be read as a batch of histories."""
