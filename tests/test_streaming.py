@@ -93,3 +93,18 @@ def test_bad_messages_do_not_stop_the_stream(spark):
     got = {r.uid: r.gender_age for r in scoring.read_predictions(spark, out).collect()}
     assert got == {"u1": "F:18-24", "u3": "M:>=55"}
     assert spark.read.parquet(os.path.join(base, "rej")).count() == 4
+
+
+def test_kafka_reader_options():
+    opts = sources.kafka_options("broker:9092", "visits_in")
+    assert opts["kafka.bootstrap.servers"] == "broker:9092"
+    assert opts["subscribe"] == "visits_in"
+    assert opts["startingOffsets"] == "latest"
+    assert sources.kafka_options("b", "t", "earliest")["startingOffsets"] == "earliest"
+
+
+def test_command_line_runs_a_job(spark, sf_small, capsys):
+    from visitlens.__main__ import find_job, main
+    assert find_job("score_given_weights").__module__ == "visitlens.jobs.weights"
+    main(["run", "label_distribution", sf_small])
+    assert "gender_age" in capsys.readouterr().out

@@ -82,32 +82,44 @@ def cross_validate(rows: DataFrame, grid: list[dict], k: int = NUM_FOLDS,
                    parallelism: int = 4) -> list[FoldResult]:
     """Held-out accuracy of every grid point on every uid fold.
 
-    Returns one FoldResult per fold whose ``accuracy`` lists the grid points
-    in grid order.
+    Each fold's vocabulary is fitted on its training split and its features
+    are persisted; then all (fold, grid point) fits run from one pool of
+    ``parallelism`` threads. Returns one FoldResult per fold whose
+    ``accuracy`` lists the grid points in grid order.
     """
     data = _labelled_tokens(rows).persist(StorageLevel.MEMORY_AND_DISK)
-    results = []
+    folds = []
     try:
         for fold in range(k):
             train = data.where(F.col("fold") != fold)
             test = data.where(F.col("fold") == fold)
             vocab = StableVocabulary(inputCol="tokens", outputCol="features").fit(train)
-            train_f = vocab.transform(train).select("label", "features").persist(StorageLevel.MEMORY_AND_DISK)
-            test_f = vocab.transform(test).select("label", "features").persist(StorageLevel.MEMORY_AND_DISK)
-            try:
-                def run(params: dict) -> tuple[int, float | None]:
-                    model = LogisticRegression(**params).fit(train_f)
-                    return _accuracy(model.transform(test_f))
-
-                with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(grid)))) as pool:
-                    scores = list(pool.map(run, grid))
-                results.append(FoldResult(fold, scores[0][0], [s for _, s in scores]))
-            finally:
-                train_f.unpersist()
-                test_f.unpersist()
+            folds.append((vocab.transform(train).select("label", "features")
+                          .persist(StorageLevel.MEMORY_AND_DISK),
+                          vocab.transform(test).select("label", "features")
+                          .persist(StorageLevel.MEMORY_AND_DISK)))
+        # Fill the caches once, before concurrent fits would each compute them.
+        for train_f, test_f in folds:
+            train_f.count()
+            test_f.count()
+
+        def run(task: tuple[int, int]) -> tuple[int, float | None]:
+            fold, point = task
+            train_f, test_f = folds[fold]
+            model = LogisticRegression(**grid[point]).fit(train_f)
+            return _accuracy(model.transform(test_f))
+
+        tasks = [(fold, point) for fold in range(k) for point in range(len(grid))]
+        with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(tasks)))) as pool:
+            scores = dict(zip(tasks, pool.map(run, tasks)))
+        return [FoldResult(fold, scores[(fold, 0)][0],
+                           [scores[(fold, p)][1] for p in range(len(grid))])
+                for fold in range(k)]
     finally:
+        for train_f, test_f in folds:
+            train_f.unpersist()
+            test_f.unpersist()
         data.unpersist()
-    return results
 
 
 def mean_accuracy(results: list[FoldResult], point: int) -> float:
