@@ -40,3 +40,15 @@ def test_folds_are_by_uid_and_balanced(spark, data_root):
     assert set(counts) == {0, 1, 2}
     if len(got) >= 3000:
         assert all(0.30 <= c / len(got) <= 0.37 for c in counts.values())
+
+
+def test_label_space(spark):
+    from visitlens.operators.labels import label_space
+    rows = label_space(spark).orderBy("idx").collect()
+    assert [r.label for r in rows] == list(LABELS) and [r.idx for r in rows] == [float(i) for i in range(10)]
+
+
+def test_evaluate_accuracy(spark):
+    from visitlens.plans.training import evaluate_accuracy
+    df = spark.createDataFrame([(0.0, 0.0), (1.0, 2.0), (2.0, 2.0), (3.0, 3.0)], "label double, prediction double")
+    assert evaluate_accuracy(df) == 0.75

@@ -14,7 +14,19 @@ from pyspark.ml.feature import IndexToString, StringIndexer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from visitlens.functions.labels import LABELS, compose_label, is_valid_label, label_index
+from visitlens.functions.labels import (AGE_BRACKETS, GENDERS, LABELS, compose_label,
+                                        is_valid_label, label_index)
+
+
+def label_space(spark) -> DataFrame:
+    """Every gender and age pair as a label, in sorted order, with its index.
+
+    This is the label dimension the end-to-end model decodes with; it has
+    len(GENDERS) x len(AGE_BRACKETS) = 10 rows.
+    """
+    labels = sorted(f"{g}:{a}" for g in GENDERS for a in AGE_BRACKETS)
+    return spark.createDataFrame([(float(i), lab) for i, lab in enumerate(labels)],
+                                 "idx double, label string")
 
 
 def compose_labels(profiles: DataFrame) -> DataFrame:

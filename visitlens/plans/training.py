@@ -71,6 +71,15 @@ class FoldResult:
     accuracy: list[float] = field(default_factory=list)
 
 
+def evaluate_accuracy(predictions: DataFrame, label: str = "label",
+                      prediction: str = "prediction") -> float:
+    """Share of rows whose prediction equals the label (Spark ML's evaluator)."""
+    from pyspark.ml.evaluation import MulticlassClassificationEvaluator
+    evaluator = MulticlassClassificationEvaluator(labelCol=label, predictionCol=prediction,
+                                                  metricName="accuracy")
+    return evaluator.evaluate(predictions)
+
+
 def _accuracy(predictions: DataFrame) -> tuple[int, float | None]:
     row = predictions.agg(F.count(F.lit(1)).alias("n"),
                           F.sum((F.col("label") == F.col("prediction")).cast("long")).alias("c")).first()
@@ -154,5 +163,5 @@ def load(path: str, spark=None) -> PipelineModel:
     return reader.load(path)
 
 
-__all__ = ["best_point", "cross_validate", "fit_basic", "fit_end_to_end", "full_grid",
+__all__ = ["best_point", "cross_validate", "evaluate_accuracy", "fit_basic", "fit_end_to_end", "full_grid",
            "hyperparameters", "load", "save", "single_point_grid", "training_rows", "with_tokens"]
