@@ -103,3 +103,17 @@ def test_tuned_training_reports_its_settings(spark, sf_small):
     row = jobs.train_tuned_model(spark, sf_small).first()
     assert (row.reg_param, row.max_iter, row.elastic_net_param) == (0.01, 10, 0.5)
     assert 0.0 <= row.cv_accuracy <= 1.0
+
+
+def test_basic_training_beats_majority_share(spark, sf_mid):
+    rows = jobs.train_basic_model(spark, sf_mid).collect()
+    assert rows and {r.predicted for r in rows} <= set(LABELS)
+    majority = max(Counter(r.gender_age for r in rows).values()) / len(rows)
+    assert sum(r.predicted == r.gender_age for r in rows) / len(rows) > majority
+
+
+def test_select_best_reports_the_winner(spark, sf_small):
+    row = jobs.select_best_model(spark, sf_small).first()
+    grid = {(p["elasticNetParam"], p["maxIter"], p["regParam"]) for p in training.full_grid()}
+    assert (row.elastic_net_param, row.max_iter, row.reg_param) in grid
+    assert 0.0 <= row.mean_accuracy <= 1.0
