@@ -38,7 +38,7 @@ def test_resume_from_checkpoint(spark, sf_small):
     base = tempfile.mkdtemp(prefix="resume-")
     landing, out, ckpt = (os.path.join(base, x) for x in ("landing", "out", "ckpt"))
     dump = spark.read.parquet(f"{sf_small}/visit_messages.parquet")
-    scorer = scoring.weights_scorer(streams.weights_loader(sf_small))
+    scorer = scoring.weights_scorer(weights.load_model(spark, sf_small))
 
     def run():
         stream = sources.dump_stream(spark, landing)
@@ -85,7 +85,7 @@ def test_bad_messages_do_not_stop_the_stream(spark):
          "M:18-24", "M:25-34", "M:35-44", "M:45-54", "M:>=55"])], "label string, bias double")
     wts = spark.createDataFrame([("F:18-24", "a.test", 100.0)], "label string, domain string, weight double")
     from visitlens.operators import linear
-    scorer = scoring.weights_scorer(lambda s: linear.linear_model(wts, bias))
+    scorer = scoring.weights_scorer(linear.linear_model(wts, bias))
     out = os.path.join(base, "out")
     q = scoring.score_stream(sources.dump_stream(spark, landing), scorer, FolderSink(out),
                              FolderSink(os.path.join(base, "rej"), fmt="parquet"), os.path.join(base, "ck"))

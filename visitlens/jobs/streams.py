@@ -15,10 +15,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from visitlens.jobs import models as model_jobs
-from visitlens.operators import linear
+from visitlens.jobs import weights
 from visitlens.plans import training
 from visitlens.session import fresh_path
-from visitlens.sources.tables import table_path
 from visitlens.streaming import scoring, sources
 from visitlens.streaming.sinks import FolderSink
 
@@ -27,13 +26,6 @@ def topic_dump(spark: SparkSession, data_dir: str) -> DataFrame:
     return sources.dump_stream(spark, data_dir, "visit_messages.parquet")
 
 
-def weights_loader(data_dir: str):
-    def load(session: SparkSession) -> linear.LinearModel:
-        return linear.linear_model(session.read.parquet(table_path(data_dir, "class_weights")),
-                                   session.read.parquet(table_path(data_dir, "class_bias")))
-    return load
-
-
 def run_to_folder(stream: DataFrame, scorer, spark: SparkSession, name: str,
                   output_mode: str = "append") -> str:
     """Run a scoring stream over everything available; returns the output folder."""
@@ -60,7 +52,8 @@ def stream_source_kafka(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_score_given_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the message stream with the given linear model."""
     out = run_to_folder(topic_dump(spark, data_dir),
-                        scoring.weights_scorer(weights_loader(data_dir)), spark, "weights-stream")
+                        scoring.weights_scorer(weights.load_model(spark, data_dir)), spark,
+                        "weights-stream")
     return scoring.read_predictions(spark, out)
 
 

@@ -20,6 +20,9 @@ from visitlens.operators.terms import with_term_counts
 
 VOCAB_CAP = 1 << 18
 
+# Largest vocabulary that is broadcast for lookups; larger ones are shuffle-joined.
+BROADCAST_TERMS = 1 << 20
+
 
 def token_counts(histories: DataFrame, visits: str = "visits") -> DataFrame:
     """(term, count) over all visits; partial aggregation merges hot terms map-side."""
@@ -57,7 +60,7 @@ def domain_count_maps(histories: DataFrame, vocabulary: DataFrame,
     them and is below its cap) no lookup is needed and the plan has no
     shuffle; otherwise
     entries are checked against the vocabulary with a join (broadcast when
-    the vocabulary is small enough, which its cap guarantees by default) and
+    its row count is within ``BROADCAST_TERMS``, shuffled otherwise) and
     regrouped by history.
     """
     rows = with_term_counts(
@@ -68,7 +71,9 @@ def domain_count_maps(histories: DataFrame, vocabulary: DataFrame,
     rid = "_rid"
     rows = rows.withColumn(rid, F.monotonically_increasing_id())
     exploded = rows.select(rid, *keep, F.explode_outer("_tc").alias("e"))
-    vocab = F.broadcast(vocabulary.select(F.col("term").alias("_term")))
+    vocab = vocabulary.select(F.col("term").alias("_term"))
+    if vocab.count() <= BROADCAST_TERMS:
+        vocab = F.broadcast(vocab)
     joined = exploded.join(vocab, exploded["e.term"] == vocab["_term"], "left")
     entry = F.when(F.col("_term").isNotNull(), F.struct(F.col("e.term").alias("term"), F.col("e.n").alias("n")))
     return (joined.groupBy(rid, *keep)

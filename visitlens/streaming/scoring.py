@@ -41,12 +41,11 @@ def model_scorer(model: PipelineModel, kind: str = "end_to_end") -> Scorer:
         model, conform_unlabelled(rows), keep=("uid",), out="gender_age")
 
 
-def weights_scorer(load_model: Callable[[SparkSession], linear.LinearModel]) -> Scorer:
-    """Rows with uid and visits -> uid and gender_age, using a given linear model."""
-    def score(rows: DataFrame) -> DataFrame:
-        model = load_model(rows.sparkSession)
-        return linear.predict(rows, model, visit_domains("visits"), keep=("uid",), out="gender_age")
-    return score
+def weights_scorer(model: linear.LinearModel) -> Scorer:
+    """Rows with uid and visits -> uid and gender_age, using a given linear model
+    loaded once when the stream starts."""
+    return lambda rows: linear.predict(rows, model, visit_domains("visits"), keep=("uid",),
+                                       out="gender_age")
 
 
 def score_stream(stream: DataFrame, scorer: Scorer, sink, rejects_sink,
