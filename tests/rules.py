@@ -49,14 +49,7 @@ def is_json_object(text):
         except UnicodeDecodeError:
             return False
     try:
-        value = json.loads(text, object_pairs_hook=_no_duplicates)
+        value = json.loads(text)
     except ValueError:
         return False
     return isinstance(value, dict) and text.strip(" \t\n\r").startswith("{")
-
-
-def _no_duplicates(pairs):
-    keys = [k for k, _ in pairs]
-    if len(keys) != len(set(keys)):
-        raise ValueError("repeated key")
-    return dict(pairs)

@@ -14,6 +14,7 @@ def test_json_acceptance_cases(spark):
         '{"a":1}{"b":2}': False, '{bad': False, '{uid:"a"}': False, "{'a':1}": False,
         '[{"a":1}]': False, '"{x"': False, "123": False, "null": False, "": False,
         "   ": False, '{"a":1,}': False, '{"a":[1,2]}': True, '{}': True,
+        '{"a":1,"a":2}': True, '{"a":01}': False, '{"a":"\\q"}': False, '{"a":1} // c': False,
     }
     df = spark.createDataFrame([(k,) for k in cases], "s string")
     got = {r.s: r.ok for r in df.select("s", is_json_object(F.col("s")).alias("ok")).collect()}
@@ -119,3 +120,11 @@ def test_ingest_quality_report(spark, sf_mid):
     log = spark.read.parquet(f"{sf_mid}/request_log.parquet").collect()
     ok = sum(1 for r in log if _python_requests(r.body) is not None)
     assert (got["request_log"].rows, got["request_log"].accepted) == (len(log), ok)
+
+
+def test_repeated_key_keeps_last_value(spark):
+    from visitlens.functions.json_text import parse_json_object
+    from visitlens.sources.schemas import MESSAGE_DDL
+    df = spark.createDataFrame([('{"uid":"a","visits":[],"uid":"b"}',)], "s string")
+    row = df.select(parse_json_object(F.col("s"), MESSAGE_DDL).alias("m")).first().m
+    assert row.uid == "b" and row.visits == []

@@ -5,15 +5,15 @@ so ``{"a":1} junk`` would parse. A text is accepted here only when it is valid
 UTF-8 and holds exactly one JSON value (an object, where required) with
 optional JSON white space around it. All checks are JVM expressions:
 
-* ``try_parse_json`` validates the syntax strictly (no single quotes, no
-  unquoted keys) and yields a Variant that fields are read from;
-* wrapping the text as ``[text]`` and counting one element rejects trailing
-  text, extra values and stray closing braces;
+* the text is wrapped as ``[text]`` and parsed with strict JSON options (no
+  single quotes, unquoted keys, comments, raw control characters, unknown
+  escapes or leading zeros); exactly one element must come back, which also
+  rejects trailing text, extra values and stray closing braces;
 * wrapping it as ``{"k":text}`` rejects a stray closing bracket, the one case
   the array wrapper cannot see.
 
-One consequence of the Variant check: an object with a repeated key is
-rejected.
+Fields of an accepted object are then read by name; a repeated key keeps its
+last value.
 """
 
 from __future__ import annotations
@@ -23,6 +23,16 @@ from pyspark.sql import functions as F
 
 _JSON_WS = r"[ \t\n\r]"
 
+# Jackson options that make Spark's JSON parser follow the JSON grammar.
+STRICT_JSON = {
+    "allowSingleQuotes": "false",
+    "allowUnquotedFieldNames": "false",
+    "allowComments": "false",
+    "allowUnquotedControlChars": "false",
+    "allowBackslashEscapingAnyCharacter": "false",
+    "allowNumericLeadingZeros": "false",
+}
+
 
 def _as_text(col: Column) -> Column:
     return col.cast("string")
@@ -36,12 +46,9 @@ def first_char(text: Column) -> Column:
 def is_single_json_value(text: Column) -> Column:
     """True when the text is exactly one JSON value; never null."""
     text = _as_text(text)
-    wrapped_array = F.json_array_length(F.concat(F.lit("["), text, F.lit("]")))
+    values = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>", STRICT_JSON)
     wrapped_object = F.json_object_keys(F.concat(F.lit('{"k":'), text, F.lit("}")))
-    ok = (F.is_valid_utf8(text)
-          & F.try_parse_json(text).isNotNull()
-          & (wrapped_array == 1)
-          & wrapped_object.isNotNull())
+    ok = F.is_valid_utf8(text) & (F.size(values) == 1) & wrapped_object.isNotNull()
     return F.coalesce(ok, F.lit(False))
 
 
@@ -58,4 +65,4 @@ def parse_json_object(text: Column, ddl: str) -> Column:
     fields are null. Returns null when the text is not accepted.
     """
     text = _as_text(text)
-    return F.when(is_json_object(text), F.try_variant_get(F.try_parse_json(text), "$", ddl))
+    return F.when(is_json_object(text), F.from_json(text, ddl))
