@@ -46,14 +46,64 @@ def training_rows(histories: DataFrame) -> DataFrame:
     return histories.where(is_valid_label("gender_age"))
 
 
+# Rows per partition for the iterative logistic-regression fits. Each
+# iteration is one distributed pass; on small data the per-task overhead
+# dominates, so the training set is packed into fewer partitions. Large
+# inputs already have at least this many rows per partition and are left as
+# they are.
+ROWS_PER_PARTITION = 200_000
+
+
+def right_size(df: DataFrame, rows: int) -> DataFrame:
+    """Fewer partitions for an iterative fit when the data is small."""
+    target = max(1, -(-rows // ROWS_PER_PARTITION))
+    if target < df.rdd.getNumPartitions():
+        return df.repartition(target)
+    return df
+
+
+def _fit_stages(rows: DataFrame, feature_stages: list, lr: LogisticRegression,
+                after: list) -> PipelineModel:
+    """Fit feature stages in parallel, the classifier on right-sized features,
+    and assemble the fitted stages into one PipelineModel.
+
+    The rows are persisted once, after the stateless stages and before the
+    first estimator, so domain extraction runs once for all fitting passes.
+    """
+    fitted, persisted = [], []
+    data = rows
+    try:
+        for stage in feature_stages:
+            if hasattr(stage, "fit"):
+                if not persisted:
+                    data = data.persist(StorageLevel.MEMORY_AND_DISK)
+                    persisted.append(data)
+                model = stage.fit(data)
+            else:
+                model = stage
+            data = model.transform(data)
+            fitted.append(model)
+        # Only the label and features are kept for the iterations, persisted once.
+        train = (right_size(data.select(lr.getLabelCol(), lr.getFeaturesCol()), rows.count())
+                 .persist(StorageLevel.MEMORY_AND_DISK))
+        persisted.append(train)
+        lr_model = lr.fit(train)
+    finally:
+        for df in persisted:
+            df.unpersist()
+    return PipelineModel(stages=fitted + [lr_model] + after)
+
+
 def fit_basic(rows: DataFrame) -> PipelineModel:
     """Basic model on rows that already have ``tokens``."""
-    return basic_pipeline().fit(rows)
+    vocab, indexer, lr = basic_pipeline().getStages()
+    return _fit_stages(rows, [vocab, indexer], lr, [])
 
 
 def fit_end_to_end(rows: DataFrame, params: dict | None = None) -> PipelineModel:
     lr = LogisticRegression(**(params or ELASTIC_NET))
-    return end_to_end_pipeline(lr).fit(rows)
+    stages = end_to_end_pipeline(lr).getStages()
+    return _fit_stages(rows, stages[:4], lr, stages[5:])
 
 
 def _labelled_tokens(rows: DataFrame) -> DataFrame:
@@ -103,10 +153,10 @@ def cross_validate(rows: DataFrame, grid: list[dict], k: int = NUM_FOLDS,
             train = data.where(F.col("fold") != fold)
             test = data.where(F.col("fold") == fold)
             vocab = StableVocabulary(inputCol="tokens", outputCol="features").fit(train)
-            folds.append((vocab.transform(train).select("label", "features")
-                          .persist(StorageLevel.MEMORY_AND_DISK),
-                          vocab.transform(test).select("label", "features")
-                          .persist(StorageLevel.MEMORY_AND_DISK)))
+            train_f = right_size(vocab.transform(train).select("label", "features"), train.count())
+            test_f = vocab.transform(test).select("label", "features")
+            folds.append((train_f.persist(StorageLevel.MEMORY_AND_DISK),
+                          test_f.persist(StorageLevel.MEMORY_AND_DISK)))
         # Fill the caches once, before concurrent fits would each compute them.
         for train_f, test_f in folds:
             train_f.count()
