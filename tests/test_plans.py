@@ -54,3 +54,9 @@ def test_label_filter_is_pushed_to_the_scan(spark, sf_mid):
     df = (spark.read.parquet(f"{sf_mid}/histories.parquet")
           .where(F.col("gender_age") == "F:18-24").select("uid"))
     assert "PushedFilters: [IsNotNull(gender_age), EqualTo(gender_age,F:18-24)]" in plan(df)
+
+
+def test_training_rows_filter_is_pushed_to_the_scan(spark, sf_mid):
+    from visitlens.plans.training import training_rows
+    text = plan(training_rows(spark.read.parquet(f"{sf_mid}/histories.parquet")).select("uid"))
+    assert "PushedFilters: [IsNotNull(gender_age), In(gender_age, [F:18-24" in text

@@ -23,9 +23,13 @@ def compose_label(gender: Column | str, age: Column | str) -> Column:
 
 
 def is_valid_label(label: Column | str) -> Column:
-    """True when the value is exactly one of LABELS (case and spaces matter)."""
+    """True when the value is exactly one of LABELS (case and spaces matter).
+
+    Never null; written as ``IS NOT NULL AND IN (...)`` so a filter on it is
+    pushed into the Parquet scan.
+    """
     label = F.col(label) if isinstance(label, str) else label
-    return F.coalesce(label.isin(*LABELS), F.lit(False))
+    return label.isNotNull() & label.isin(*LABELS)
 
 
 def label_index(label: Column | str) -> Column:
