@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import StringIndexerModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,11 +25,11 @@ def _valid_histories(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _fit_logistic(spark: SparkSession, data_dir: str, lr: LogisticRegression) -> DataFrame:
+    """Fit on valid histories' domain counts; one row per class summarising the weights."""
     rows = with_tokens(_valid_histories(spark, data_dir))
-    rows = rows.withColumn("label", F.array_position(F.array(*[F.lit(x) for x in LABELS]),
-                                                     F.col("gender_age")).cast("double") - 1)
-    features = StableVocabulary().fit(rows).transform(rows).select("label", "features")
-    model = lr.fit(features)
+    indexer = StringIndexerModel.from_labels(list(LABELS), inputCol="gender_age", outputCol="label")
+    fitted = training.fit_stages(rows, [indexer, StableVocabulary()], lr, [])
+    model = fitted.stages[-1]
     coef = model.coefficientMatrix.toArray()
     out = []
     for i in range(coef.shape[0]):

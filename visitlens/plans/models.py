@@ -27,11 +27,6 @@ from visitlens.plans.stages import DomainStage, StableVocabulary, token_stage
 
 ELASTIC_NET = {"regParam": 0.01, "elasticNetParam": 0.5, "maxIter": 10}
 
-# Intermediate columns the pipelines add; dropped before a second model runs.
-MODEL_COLUMNS = ("label", "domains", "tokens", "features", "rawPrediction",
-                 "probability", "prediction", "gender_age_pred")
-
-
 def with_tokens(df: DataFrame, visits: str = "visits") -> DataFrame:
     """Adds the ``tokens`` column the basic model reads."""
     return df.withColumn("tokens", domain_tokens(visit_domains(visits)))

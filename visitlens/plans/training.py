@@ -62,7 +62,7 @@ def right_size(df: DataFrame, rows: int) -> DataFrame:
     return df
 
 
-def _fit_stages(rows: DataFrame, feature_stages: list, lr: LogisticRegression,
+def fit_stages(rows: DataFrame, feature_stages: list, lr: LogisticRegression,
                 after: list) -> PipelineModel:
     """Fit feature stages in parallel, the classifier on right-sized features,
     and assemble the fitted stages into one PipelineModel.
@@ -97,13 +97,13 @@ def _fit_stages(rows: DataFrame, feature_stages: list, lr: LogisticRegression,
 def fit_basic(rows: DataFrame) -> PipelineModel:
     """Basic model on rows that already have ``tokens``."""
     vocab, indexer, lr = basic_pipeline().getStages()
-    return _fit_stages(rows, [vocab, indexer], lr, [])
+    return fit_stages(rows, [vocab, indexer], lr, [])
 
 
 def fit_end_to_end(rows: DataFrame, params: dict | None = None) -> PipelineModel:
     lr = LogisticRegression(**(params or ELASTIC_NET))
     stages = end_to_end_pipeline(lr).getStages()
-    return _fit_stages(rows, stages[:4], lr, stages[5:])
+    return fit_stages(rows, stages[:4], lr, stages[5:])
 
 
 def _labelled_tokens(rows: DataFrame) -> DataFrame:
@@ -213,5 +213,5 @@ def load(path: str, spark=None) -> PipelineModel:
     return reader.load(path)
 
 
-__all__ = ["best_point", "cross_validate", "evaluate_accuracy", "fit_basic", "fit_end_to_end", "full_grid",
+__all__ = ["best_point", "cross_validate", "evaluate_accuracy", "fit_basic", "fit_stages", "fit_end_to_end", "full_grid",
            "hyperparameters", "load", "save", "single_point_grid", "training_rows", "with_tokens"]
