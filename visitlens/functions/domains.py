@@ -67,18 +67,36 @@ def percent_decode(col: Column) -> Column:
     return F.try_url_decode(escaped)
 
 
+def _decoded(url: Column) -> Column:
+    """Steps 1-3: collapse schemes, strip, percent-decode (null stays null)."""
+    return percent_decode(strip_whitespace(F.regexp_replace(url, _SCHEME_RUN, "http://")))
+
+
+def _authority(decoded: Column) -> Column:
+    """Steps 4-5: the authority of an http(s) text, else null."""
+    return F.when(decoded.rlike(_HTTP_SCHEME), F.regexp_extract(decoded, _AUTHORITY, 1))
+
+
+def _domain(authority: Column) -> Column:
+    """Steps 6-7 and the bracket check."""
+    unbalanced = (F.instr(authority, "[") > 0) != (F.instr(authority, "]") > 0)
+    return F.when(~unbalanced, strip_whitespace(F.regexp_replace(authority, _LEADING_WWW, "")))
+
+
+def domains_of(urls: Column) -> Column:
+    """Domain of every URL of an array, keeping order, length and nulls.
+
+    The rule runs as three chained array transforms, so each step is
+    evaluated once per URL: inside a lambda Spark does not share repeated
+    subexpressions, and the decoded text is needed several times.
+    """
+    return F.transform(F.transform(F.transform(urls, _decoded), _authority), _domain)
+
+
 def extract_domain(url: Column | str) -> Column:
     """Domain of one raw URL under the domain rule (module docstring)."""
     url = F.col(url) if isinstance(url, str) else url
-    collapsed = F.regexp_replace(url, _SCHEME_RUN, "http://")
-    decoded = percent_decode(strip_whitespace(collapsed))
-    authority = F.regexp_extract(decoded, _AUTHORITY, 1)
-    unbalanced = (F.instr(authority, "[") > 0) != (F.instr(authority, "]") > 0)
-    domain = strip_whitespace(F.regexp_replace(authority, _LEADING_WWW, ""))
-    return (F.when(url.isNull(), F.lit(None).cast("string"))
-             .when(~decoded.rlike(_HTTP_SCHEME), F.lit(None).cast("string"))
-             .when(unbalanced, F.lit(None).cast("string"))
-             .otherwise(domain))
+    return F.element_at(domains_of(F.array(url)), 1)
 
 
 def visit_urls(visits: Column | str) -> Column:
@@ -93,13 +111,13 @@ def visit_urls(visits: Column | str) -> Column:
 
 def visit_domains(visits: Column | str) -> Column:
     """Domain of every visit, keeping order, length, duplicates and nulls."""
-    return F.transform(visit_urls(visits), extract_domain)
+    return domains_of(visit_urls(visits))
 
 
 def url_domains(urls: Column | str) -> Column:
     """Domain of every URL of an array of URLs."""
     urls = F.col(urls) if isinstance(urls, str) else urls
-    return F.transform(urls, extract_domain)
+    return domains_of(urls)
 
 
 def domain_tokens(domains: Column | str) -> Column:
