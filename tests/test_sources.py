@@ -128,3 +128,41 @@ def test_repeated_key_keeps_last_value(spark):
     df = spark.createDataFrame([('{"uid":"a","visits":[],"uid":"b"}',)], "s string")
     row = df.select(parse_json_object(F.col("s"), MESSAGE_DDL).alias("m")).first().m
     assert row.uid == "b" and row.visits == []
+
+
+def test_request_documents_match_python(spark, sf_mid):
+    from visitlens.jobs import ingest
+    log = spark.read.parquet(f"{sf_mid}/request_log.parquet").collect()
+    exp = {}
+    for req in log:
+        for pos, uid, urls in _python_requests(req.body) or []:
+            doms = [rules.domain(u) for u in (urls or [])]
+            exp[(req.request_id, pos)] = (uid, ", ".join(d for d in doms if d is not None))
+    got = {(r.request_id, r.pos): (r.uid, r.document)
+           for r in ingest.request_documents(spark, sf_mid).collect()}
+    assert got == exp
+
+
+def test_scanned_fields_match_python(spark, odd_dir):
+    from collections import Counter
+    from visitlens.jobs import ingest
+    lines = spark.read.parquet(f"{odd_dir}/train_lines.parquet").collect()
+
+    def text(v):
+        return v if v is None or isinstance(v, str) else json.dumps(v, separators=(",", ":"))
+
+    exp = Counter()
+    for r in lines:
+        if r.value.strip() == "":
+            continue
+        if not rules.is_json_object(r.value):
+            exp[(None, None, None)] += 1
+            continue
+        obj = json.loads(r.value)
+        vis = obj.get("visits")
+        urls = None if vis is None else tuple(None if v is None else v.get("url") for v in vis)
+        exp[(text(obj.get("uid")), text(obj.get("gender_age")), urls)] += 1
+    got = Counter((r.uid, r.gender_age, None if r.visits is None else
+                   tuple(None if v is None else v.url for v in r.visits))
+                  for r in ingest.scan_visits_json(spark, odd_dir).collect())
+    assert got == exp
