@@ -123,3 +123,30 @@ def test_oov_share(spark, data):
                 hits += d in known
     got = weights.oov_share_messages(spark, folder).first()
     assert (got.visits, got.known) == (visits, hits)
+
+
+def test_label_drift_messages(spark, data):
+    import datetime
+    folder, w, b, rows = data
+    msgs = spark.read.parquet(f"{folder}/visit_messages.parquet").collect()
+    per_day = {}
+    for m in msgs:
+        if not rules.is_json_object(m.value):
+            continue
+        obj = json.loads(bytes(m.value).decode())
+        vis = obj.get("visits")
+        urls = None if vis is None else [None if v is None else v.get("url") for v in vis]
+        day = m.timestamp.astimezone(datetime.timezone.utc).date() if m.timestamp.tzinfo else m.timestamp.date()
+        per_day.setdefault(day, Counter())[_predict(urls, w, b)] += 1
+    valid = Counter(r.gender_age for r in rows if r.gender_age in rules.LABELS)
+    n_valid = sum(valid.values())
+    got = {(r.day, r.gender_age): r for r in weights.label_drift_messages(spark, folder).collect()}
+    assert len(got) == 10 * len(per_day)
+    for day, counts in per_day.items():
+        total = sum(counts.values())
+        for lab in rules.LABELS:
+            r = got[(day, lab)]
+            assert r.messages == counts[lab]
+            assert r.share == pytest.approx(counts[lab] / total)
+            assert r.training_share == pytest.approx(valid[lab] / n_valid)
+            assert r.share_gap == pytest.approx(counts[lab] / total - valid[lab] / n_valid)

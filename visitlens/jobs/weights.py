@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from visitlens.functions.domains import url_domains, visit_domains
-from visitlens.functions.labels import is_valid_label
+from visitlens.functions.labels import LABELS, is_valid_label
 from visitlens.operators import linear
 from visitlens.sources import messages, requests
 from visitlens.sources.tables import read_table
@@ -72,3 +72,22 @@ def request_responses_given_weights(spark: SparkSession, data_dir: str) -> DataF
     rows = requests.explode_requests(read_table(spark, data_dir, "request_log"))
     return linear.predict(rows, model, url_domains(F.col("urls")),
                           keep=("request_id", "pos", "uid"), out="gender_age")
+
+
+def label_drift_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per UTC day of message time: the class mix the given model predicts on
+    the message stream next to the stored training label mix, to flag drift
+    in the audience."""
+    model = load_model(spark, data_dir)
+    decoded = messages.decode_messages(read_table(spark, data_dir, "visit_messages"),
+                                       keep=("timestamp",))
+    # The UTC calendar day, whatever the session time zone.
+    utc_day = F.date_from_unix_date(F.floor(F.unix_seconds("timestamp") / 86400).cast("int"))
+    pred = linear.predict(decoded.withColumn("day", utc_day), model,
+                          visit_domains("visits"), keep=("day",), out="gender_age")
+    labels = (read_table(spark, data_dir, "histories").where(is_valid_label("gender_age"))
+              .groupBy("gender_age").count().collect())
+    total = sum(r["count"] for r in labels)
+    by_label = {r.gender_age: r["count"] for r in labels}
+    reference = [by_label.get(lab, 0) / total if total else 0.0 for lab in LABELS]
+    return linear.class_mix_by_day(pred, reference)

@@ -157,3 +157,23 @@ def known_domain_share(df: DataFrame, domains: Column, model: LinearModel) -> Da
                       .cast("bigint").alias("known"))
     return out.select("visits", "known",
                       F.when(F.col("visits") > 0, F.col("known") / F.col("visits")).alias("share"))
+
+
+def class_mix_by_day(pred: DataFrame, reference_share: list[float], day: str = "day",
+                     predicted: str = "gender_age") -> DataFrame:
+    """Per day, every class's predicted count and share next to a reference share.
+
+    One aggregation counts all ten classes per day and ``stack`` unpivots
+    them, so each day has ten rows (zeros included) without a join.
+    """
+    counts = pred.groupBy(day).agg(*[F.sum((F.col(predicted) == lab).cast("bigint")).alias(f"c{i}")
+                                     for i, lab in enumerate(LABELS)])
+    stack = "stack(%d, %s) as (gender_age, messages, training_share)" % (
+        _N, ", ".join(f"'{lab}', c{i}, cast({reference_share[i]!r} as double)"
+                      for i, lab in enumerate(LABELS)))
+    total = sum(F.coalesce(F.col(f"c{i}"), F.lit(0)) for i in range(_N))
+    rows = counts.select(day, total.alias("_total"), F.expr(stack))
+    share = F.when(F.col("_total") > 0, F.col("messages") / F.col("_total"))
+    return rows.select(day, "gender_age", F.coalesce("messages", F.lit(0)).cast("bigint").alias("messages"),
+                         share.alias("share"), "training_share",
+                         (share - F.col("training_share")).alias("share_gap"))
