@@ -117,3 +117,21 @@ def test_select_best_reports_the_winner(spark, sf_small):
     grid = {(p["elasticNetParam"], p["maxIter"], p["regParam"]) for p in training.full_grid()}
     assert (row.elastic_net_param, row.max_iter, row.reg_param) in grid
     assert 0.0 <= row.mean_accuracy <= 1.0
+
+
+def test_training_quarantine_holds_bad_lines_and_labels(spark, odd_dir):
+    import json as _json
+    from tests import rules
+    from visitlens.plans import saved
+    jobs.train_basic_model(spark, odd_dir)
+    path = saved.model_path(spark, odd_dir, "basic") + "-quarantine"
+    got = Counter((r.line_no, r.reason) for r in spark.read.parquet(path).collect())
+    exp = Counter()
+    for r in spark.read.parquet(f"{odd_dir}/train_lines.parquet").collect():
+        if r.value.strip() == "":
+            continue
+        if not rules.is_json_object(r.value):
+            exp[(r.line_no, "malformed line")] += 1
+        elif _json.loads(r.value).get("gender_age") not in LABELS:
+            exp[(r.line_no, "invalid label")] += 1
+    assert got == exp
