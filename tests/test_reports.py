@@ -164,3 +164,16 @@ def test_preview_rows(spark, data):
     for g in got:
         assert any(g.gender_age == r.gender_age and g.n_visits == (None if r.visits is None else len(r.visits))
                    for r in rows if r.uid == g.uid)
+
+
+def test_vocabulary_coverage(spark, data):
+    folder, rows = data
+    counts = _token_counts(rows)
+    n = sum(counts.values())
+    ranked = sorted(counts.items(), key=lambda x: (-x[1], x[0]))
+    got = {r.cap: r for r in reports.vocabulary_coverage(spark, folder).collect()}
+    assert sorted(got) == [1000, 10000, 100000, 262144]
+    for cap, r in got.items():
+        top = ranked[:cap]
+        assert r.terms == len(top) and r.covered == sum(c for _, c in top)
+        assert r.share == pytest.approx(r.covered / n)

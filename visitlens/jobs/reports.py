@@ -84,3 +84,9 @@ def approx_domain_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_distinct_domains(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated number of distinct domains."""
     return V.approx_distinct_domains(_histories(spark, data_dir))
+
+
+def vocabulary_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of all visit tokens covered by the top 1,000 / 10,000 / 100,000 /
+    262,144 terms, to size the vocabulary cap."""
+    return V.vocabulary_coverage(_histories(spark, data_dir))

@@ -111,3 +111,28 @@ def approx_distinct_domains(histories: DataFrame, rsd: float = 0.01) -> DataFram
     """HyperLogLog++ estimate of the number of distinct non-null domains."""
     domains = histories.select(F.explode_outer(visit_domains("visits")).alias("d"))
     return domains.agg(F.approx_count_distinct("d", rsd).cast("bigint").alias("domains"))
+
+
+COVERAGE_CAPS = (1_000, 10_000, 100_000, VOCAB_CAP)
+
+
+def vocabulary_coverage(histories: DataFrame, caps: tuple[int, ...] = COVERAGE_CAPS) -> DataFrame:
+    """For each cap: terms kept and the share of all tokens they cover.
+
+    Helps choose the vocabulary size. Only the top ``max(caps)`` terms are
+    ranked (a bounded top-k). Every visit is one token, so the token total is
+    the number of visits, read from the array sizes without extracting domains.
+    """
+    n = histories.agg(F.coalesce(F.sum(F.when(F.col("visits").isNotNull(), F.size("visits"))),
+                                 F.lit(0))).first()[0]
+    ranked = rank_terms(token_counts(histories), max(caps))
+    per_cap = ranked.agg(
+        *[F.count(F.when(F.col("idx") < cap, 1)).cast("bigint").alias(f"t{i}")
+          for i, cap in enumerate(caps)],
+        *[F.coalesce(F.sum(F.when(F.col("idx") < cap, F.col("count"))), F.lit(0))
+           .cast("bigint").alias(f"c{i}") for i, cap in enumerate(caps)])
+    stack = "stack(%d, %s) as (cap, terms, covered)" % (
+        len(caps), ", ".join(f"{cap}, t{i}, c{i}" for i, cap in enumerate(caps)))
+    share = F.col("covered") / F.lit(float(n)) if n else F.lit(None).cast("double")
+    return (per_cap.select(F.expr(stack))
+            .select(F.col("cap").cast("int").alias("cap"), "terms", "covered", share.alias("share")))
