@@ -22,6 +22,7 @@ JOB_MODULES = ("reports", "labels", "ingest", "weights", "models", "streams")
 
 
 def find_job(name: str):
+    """The job function of that name in visitlens.jobs."""
     for module_name in JOB_MODULES:
         module = importlib.import_module(f"visitlens.jobs.{module_name}")
         job = getattr(module, name, None)
@@ -31,6 +32,7 @@ def find_job(name: str):
 
 
 def main(argv: list[str] | None = None) -> None:
+    """Parse the command line and run a job or a scoring stream."""
     parser = argparse.ArgumentParser(prog="visitlens")
     sub = parser.add_subparsers(dest="command", required=True)
     run = sub.add_parser("run")

@@ -20,10 +20,12 @@ def label_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def index_labels_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Observed labels numbered by falling row count (the basic model's class order)."""
     return L.index_labels_frequency(read_table(spark, data_dir, "histories"))
 
 
 def index_labels_alphabet(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Observed labels numbered in code-point order."""
     return L.index_labels_alphabet(read_table(spark, data_dir, "histories"))
 
 
@@ -33,10 +35,12 @@ def index_labels_fixed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def decode_labels_fitted(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every index of the frequency indexing fitted on histories, with its label."""
     return L.decode_labels_fitted(read_table(spark, data_dir, "histories"))
 
 
 def decode_labels_fixed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid rows indexed and decoded with the fixed ten-class list."""
     return L.decode_labels_fixed(read_table(spark, data_dir, "histories"))
 
 

@@ -184,10 +184,12 @@ def train_tuned_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tuned_model_path(spark: SparkSession, data_dir: str) -> str:
+    """Path of the saved tuned model, training it first once per application."""
     return saved.ensure_model(spark, data_dir, "tuned", _train_tuned)
 
 
 def basic_model_path(spark: SparkSession, data_dir: str) -> str:
+    """Path of the saved basic model, training it first once per application."""
     return saved.ensure_model(spark, data_dir, "basic", _train_basic)
 
 

@@ -23,6 +23,7 @@ from visitlens.streaming.sinks import FolderSink
 
 
 def topic_dump(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored topic dump of ``data_dir`` replayed as a stream."""
     return sources.dump_stream(spark, data_dir, "visit_messages.parquet")
 
 

@@ -13,6 +13,7 @@ from visitlens.sources.tables import read_table
 
 
 def load_model(spark: SparkSession, data_dir: str) -> linear.LinearModel:
+    """The given linear model of ``data_dir`` (class_weights, class_bias)."""
     return linear.linear_model(read_table(spark, data_dir, "class_weights"),
                                read_table(spark, data_dir, "class_bias"))
 
@@ -48,14 +49,17 @@ def _valid_scored(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def accuracy_given_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accuracy of the given model on valid training histories."""
     return linear.accuracy(_valid_scored(spark, data_dir))
 
 
 def confusion_given_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored label against the given model's prediction, with counts."""
     return linear.confusion(_valid_scored(spark, data_dir))
 
 
 def class_metrics_given_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-class precision, recall and F1 of the given model."""
     return linear.class_metrics(_valid_scored(spark, data_dir))
 
 

@@ -14,9 +14,11 @@ NUM_FOLDS = 3
 
 
 def fold_of(uid: Column | str, k: int = NUM_FOLDS) -> Column:
+    """Fold number of a uid: pmod(xxhash64(uid), k)."""
     uid = F.col(uid) if isinstance(uid, str) else uid
     return F.pmod(F.xxhash64(uid), F.lit(k)).cast("int")
 
 
 def assign_folds(histories: DataFrame, k: int = NUM_FOLDS) -> DataFrame:
+    """Fold of every distinct uid (null counts as one uid)."""
     return histories.select("uid").distinct().select("uid", fold_of("uid", k).alias("fold"))

@@ -28,14 +28,17 @@ def distinct_url_domains(histories: DataFrame) -> DataFrame:
 
 
 def project_visit_urls(histories: DataFrame) -> DataFrame:
+    """uid and the url of each visit, as an array."""
     return histories.select("uid", visit_urls("visits").alias("urls"))
 
 
 def with_domains(histories: DataFrame) -> DataFrame:
+    """uid, label and the bag of domains of each history."""
     return histories.select("uid", "gender_age", visit_domains("visits").alias("domains"))
 
 
 def domain_documents(histories: DataFrame) -> DataFrame:
+    """uid and the ', '-joined domains of each history."""
     return histories.select("uid", domain_document(visit_domains("visits")).alias("document"))
 
 

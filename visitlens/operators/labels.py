@@ -30,15 +30,18 @@ def label_space(spark) -> DataFrame:
 
 
 def compose_labels(profiles: DataFrame) -> DataFrame:
+    """uid and 'gender:age' from a split-label panel."""
     return profiles.select("uid", compose_label("gender", "age").alias("gender_age"))
 
 
 def label_distribution(histories: DataFrame) -> DataFrame:
+    """Rows per stored label value, null included, with a validity flag."""
     return (histories.groupBy("gender_age").agg(F.count(F.lit(1)).cast("bigint").alias("rows"))
                      .select("gender_age", "rows", is_valid_label("gender_age").alias("valid")))
 
 
 def index_labels_frequency(histories: DataFrame, label: str = "gender_age") -> DataFrame:
+    """Non-null labels with row counts, ranked by count then label."""
     counts = (histories.where(F.col(label).isNotNull())
                        .groupBy(label).agg(F.count(F.lit(1)).cast("bigint").alias("rows")))
     w = Window.orderBy(F.col("rows").desc(), F.col(label).asc())
@@ -46,6 +49,7 @@ def index_labels_frequency(histories: DataFrame, label: str = "gender_age") -> D
 
 
 def index_labels_alphabet(histories: DataFrame, label: str = "gender_age") -> DataFrame:
+    """Distinct non-null labels ranked in code-point order."""
     labels = histories.where(F.col(label).isNotNull()).select(label).distinct()
     w = Window.orderBy(F.col(label).asc())
     return labels.select(label, (F.row_number().over(w) - 1).cast("double").alias("idx"))

@@ -82,6 +82,7 @@ def predicted_label(scores: Column | str) -> Column:
 
 
 def softmax(scores: Column | str) -> Column:
+    """Softmax of an array of scores, shifted by the maximum for stability."""
     scores = F.col(scores) if isinstance(scores, str) else scores
     top = F.array_max(scores)
     e = F.transform(scores, lambda s: F.exp(s - top))
@@ -91,6 +92,7 @@ def softmax(scores: Column | str) -> Column:
 
 def predict(df: DataFrame, model: LinearModel, domains: Column,
             keep: tuple[str, ...], out: str = "gender_age") -> DataFrame:
+    """``keep`` columns plus the predicted label of each row."""
     scored = class_scores(df, model, domains, keep)
     return scored.select(*keep, predicted_label("scores").alias(out))
 
@@ -115,6 +117,7 @@ def accuracy(pred: DataFrame, label: str = "gender_age", predicted: str = "predi
 
 
 def confusion(pred: DataFrame, label: str = "gender_age", predicted: str = "predicted") -> DataFrame:
+    """Counts per (stored label, predicted label) pair that occurs."""
     return pred.groupBy(label, predicted).agg(F.count(F.lit(1)).cast("bigint").alias("rows"))
 
 

@@ -41,6 +41,7 @@ def rank_terms(counts: DataFrame, cap: int = VOCAB_CAP) -> DataFrame:
 
 
 def domain_vocabulary(histories: DataFrame, cap: int = VOCAB_CAP) -> DataFrame:
+    """The ranked vocabulary (term, count, idx) of the histories."""
     return rank_terms(token_counts(histories), cap)
 
 

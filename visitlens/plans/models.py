@@ -33,6 +33,7 @@ def with_tokens(df: DataFrame, visits: str = "visits") -> DataFrame:
 
 
 def basic_pipeline() -> Pipeline:
+    """Unfitted basic model: vocabulary, frequency label index, logistic regression."""
     return Pipeline(stages=[
         StableVocabulary(inputCol="tokens", outputCol="features"),
         StringIndexer(inputCol="gender_age", outputCol="label", stringOrderType="frequencyDesc"),
@@ -41,6 +42,7 @@ def basic_pipeline() -> Pipeline:
 
 
 def end_to_end_pipeline(lr: LogisticRegression | None = None) -> Pipeline:
+    """Unfitted end-to-end model: raw visits in, label string out."""
     indexer = StringIndexerModel.from_labels(list(LABELS), inputCol="gender_age", outputCol="label")
     return Pipeline(stages=[
         indexer,
@@ -91,4 +93,5 @@ def end_to_end_predictions(model: PipelineModel, df: DataFrame, keep: tuple[str,
 
 
 def logistic_stage(model: PipelineModel) -> LogisticRegressionModel:
+    """The fitted logistic-regression stage of a model."""
     return stage_of(model, LogisticRegressionModel)

@@ -28,15 +28,18 @@ def _tag(spark: SparkSession, data_dir: str) -> str:
 
 
 def model_path(spark: SparkSession, data_dir: str, kind: str) -> str:
+    """Where this application saves a model of the given kind."""
     return os.path.join(work_dir(spark), "models", f"{kind}-{_tag(spark, data_dir)}")
 
 
 def output_path(spark: SparkSession, data_dir: str, name: str) -> str:
+    """Where this application writes an output table."""
     return os.path.join(work_dir(spark), "tables", f"{name}-{_tag(spark, data_dir)}")
 
 
 def ensure_model(spark: SparkSession, data_dir: str, kind: str,
                  train: Callable[[SparkSession, str, str], object]) -> str:
+    """Saved path of a model kind, training it first if this application has not."""
     key = (spark.sparkContext.applicationId, os.path.abspath(data_dir), kind)
     if key not in _TRAINED:
         path = model_path(spark, data_dir, kind)
@@ -46,4 +49,5 @@ def ensure_model(spark: SparkSession, data_dir: str, kind: str,
 
 
 def mark_trained(spark: SparkSession, data_dir: str, kind: str, path: str) -> None:
+    """Record that a model kind was saved at ``path`` in this application."""
     _TRAINED[(spark.sparkContext.applicationId, os.path.abspath(data_dir), kind)] = path

@@ -33,11 +33,13 @@ REG_PARAM_GRID = (0.001, 0.01)
 
 
 def full_grid() -> list[dict]:
+    """The twelve grid points in grid order."""
     return [{"elasticNetParam": e, "maxIter": m, "regParam": r}
             for e, m, r in product(ELASTIC_NET_GRID, MAX_ITER_GRID, REG_PARAM_GRID)]
 
 
 def single_point_grid() -> list[dict]:
+    """The one point the tuned model uses."""
     return [dict(ELASTIC_NET)]
 
 
@@ -101,6 +103,7 @@ def fit_basic(rows: DataFrame) -> PipelineModel:
 
 
 def fit_end_to_end(rows: DataFrame, params: dict | None = None) -> PipelineModel:
+    """Fit the end-to-end model on valid rows with the given penalty settings."""
     lr = LogisticRegression(**(params or ELASTIC_NET))
     stages = end_to_end_pipeline(lr).getStages()
     return fit_stages(rows, stages[:4], lr, stages[5:])
@@ -116,6 +119,7 @@ def _labelled_tokens(rows: DataFrame) -> DataFrame:
 
 @dataclass
 class FoldResult:
+    """Held-out row count and per-grid-point accuracy of one fold."""
     fold: int
     rows: int
     accuracy: list[float] = field(default_factory=list)
@@ -182,6 +186,7 @@ def cross_validate(rows: DataFrame, grid: list[dict], k: int = NUM_FOLDS,
 
 
 def mean_accuracy(results: list[FoldResult], point: int) -> float:
+    """Mean held-out accuracy of one grid point over the folds."""
     values = [r.accuracy[point] for r in results if r.accuracy[point] is not None]
     return sum(values) / len(values) if values else 0.0
 

@@ -11,6 +11,7 @@ ROW_HEAVY = frozenset({"histories", "train_lines", "visit_messages", "request_lo
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """Path of table ``name`` in ``data_dir``."""
     return os.path.join(data_dir, f"{name}.parquet")
 
 
