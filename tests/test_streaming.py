@@ -101,6 +101,8 @@ def test_kafka_reader_options():
     assert opts["subscribe"] == "visits_in"
     assert opts["startingOffsets"] == "latest"
     assert sources.kafka_options("b", "t", "earliest")["startingOffsets"] == "earliest"
+    assert "minPartitions" not in opts
+    assert sources.kafka_options("b", "t", min_partitions=64)["minPartitions"] == "64"
 
 
 def test_command_line_runs_a_job(spark, sf_small, capsys):

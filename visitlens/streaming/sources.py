@@ -20,17 +20,33 @@ TOPIC_SCHEMA = T.StructType([
 ])
 
 
-def kafka_options(servers: str, topic: str, starting_offsets: str = "latest") -> dict:
+def kafka_options(servers: str, topic: str, starting_offsets: str = "latest",
+                  min_partitions: int | None = None) -> dict:
     """Reader options for one topic; a new query starts at the latest offsets
-    unless told otherwise, and a restarted query resumes from its checkpoint."""
-    return {"kafka.bootstrap.servers": servers, "subscribe": topic,
+    unless told otherwise, and a restarted query resumes from its checkpoint.
+
+    ``min_partitions`` splits each micro-batch's offset ranges into at least
+    that many tasks, so a topic with few partitions still uses every core
+    without a shuffle.
+    """
+    opts = {"kafka.bootstrap.servers": servers, "subscribe": topic,
             "startingOffsets": starting_offsets, "failOnDataLoss": "false"}
+    if min_partitions:
+        opts["minPartitions"] = str(min_partitions)
+    return opts
 
 
 def kafka_stream(spark: SparkSession, servers: str, topic: str,
                  starting_offsets: str = "latest", **options: str) -> DataFrame:
-    """Subscribe to a topic (needs the spark-sql-kafka connector on the classpath)."""
-    reader = spark.readStream.format("kafka").options(**kafka_options(servers, topic, starting_offsets))
+    """Subscribe to a topic (needs the spark-sql-kafka connector on the classpath).
+
+    Offset ranges are split across the cluster's cores by default; extra
+    reader options (``maxOffsetsPerTrigger``, ``minPartitions``, security
+    settings) override or extend these.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    reader = spark.readStream.format("kafka").options(
+        **kafka_options(servers, topic, starting_offsets, min_partitions=cores))
     return reader.options(**options).load()
 
 
