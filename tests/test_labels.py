@@ -52,3 +52,31 @@ def test_evaluate_accuracy(spark):
     from visitlens.plans.training import evaluate_accuracy
     df = spark.createDataFrame([(0.0, 0.0), (1.0, 2.0), (2.0, 2.0), (3.0, 3.0)], "label double, prediction double")
     assert evaluate_accuracy(df) == 0.75
+
+
+def _conflicts_by_python(rows):
+    by_uid = {}
+    for r in rows:
+        by_uid.setdefault(r.uid, []).append(r.gender_age)
+    out = {}
+    for uid, labels_ in by_uid.items():
+        if len(labels_) < 2:
+            continue
+        classes = sorted({x for x in labels_ if x in LABELS})
+        out[uid] = (len(labels_), sum(x is None for x in labels_),
+                    sum(x is not None and x not in LABELS for x in labels_),
+                    classes, len(classes) > 1)
+    return out
+
+
+def test_uid_label_conflicts_match_python(spark, sf_mid, odd_dir):
+    for folder in (sf_mid, odd_dir):
+        got = {r.uid: (r.rows, r.null_labels, r.invalid_labels, list(r.classes), r.conflicting)
+               for r in labels.uid_label_conflicts(spark, folder).collect()}
+        rows = spark.read.parquet(f"{folder}/histories.parquet").select("uid", "gender_age").collect()
+        assert got == _conflicts_by_python(rows)
+
+
+def test_uid_label_conflicts_shuffle_once(spark, sf_mid):
+    plan = labels.uid_label_conflicts(spark, sf_mid)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1

@@ -47,3 +47,8 @@ def decode_labels_fixed(spark: SparkSession, data_dir: str) -> DataFrame:
 def assign_folds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cross-validation fold of every distinct uid."""
     return folds.assign_folds(read_table(spark, data_dir, "histories"))
+
+
+def uid_label_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Visitors with more than one history row, their classes, and whether those conflict."""
+    return L.uid_label_conflicts(read_table(spark, data_dir, "histories"))

@@ -87,6 +87,30 @@ def decode_labels_fixed(histories: DataFrame, label: str = "gender_age") -> Data
     return decoder.transform(index_labels_fixed(histories, label)).select("uid", "idx", "decoded")
 
 
+def uid_label_conflicts(histories: DataFrame, label: str = "gender_age") -> DataFrame:
+    """Visitors stored in more than one history row, and whether their labels agree.
+
+    One row per uid with more than one row: rows, rows with no label, rows
+    with a label that is not a class, the sorted distinct valid classes, and
+    ``conflicting`` when there is more than one. Training sees every such row,
+    so a visitor with two classes adds label noise. Only valid classes are
+    collected (at most ten per uid) and the rest is counted, so one grouping
+    combines a hot uid's rows map-side and the shuffle carries at most one
+    row per uid and partition.
+    """
+    l = F.col(label)
+    valid = is_valid_label(label)
+    per_uid = histories.groupBy("uid").agg(
+        F.count(F.lit(1)).cast("bigint").alias("rows"),
+        F.count(F.when(l.isNull(), 1)).cast("bigint").alias("null_labels"),
+        F.count(F.when(l.isNotNull() & ~valid, 1)).cast("bigint").alias("invalid_labels"),
+        F.collect_set(F.when(valid, l)).alias("_classes"))
+    return per_uid.where(F.col("rows") > 1).select(
+        "uid", "rows", "null_labels", "invalid_labels",
+        F.array_sort("_classes").alias("classes"),
+        (F.size("_classes") > 1).alias("conflicting"))
+
+
 # SQL statements of the label reports over a ``histories`` / ``profiles``
 # table, in a portable dialect; tests run them in DuckDB against the jobs.
 _LABEL_LIST_SQL = ", ".join(f"'{x}'" for x in LABELS)
@@ -117,3 +141,13 @@ SELECT idx, gender_age AS label FROM ({INDEX_LABELS_FREQUENCY_SQL})"""
 
 DECODE_LABELS_FIXED_SQL = f"""
 SELECT uid, idx, gender_age AS decoded FROM ({INDEX_LABELS_FIXED_SQL})"""
+
+UID_LABEL_CONFLICTS_SQL = f"""
+SELECT uid, count(*)::BIGINT AS rows,
+       count(*) FILTER (WHERE gender_age IS NULL)::BIGINT AS null_labels,
+       count(*) FILTER (WHERE gender_age IS NOT NULL
+                        AND gender_age NOT IN ({_LABEL_LIST_SQL}))::BIGINT AS invalid_labels,
+       coalesce(list_sort(list_distinct(list(gender_age) FILTER (WHERE gender_age IN ({_LABEL_LIST_SQL})))),
+                []) AS classes,
+       count(DISTINCT gender_age) FILTER (WHERE gender_age IN ({_LABEL_LIST_SQL})) > 1 AS conflicting
+FROM histories GROUP BY uid HAVING count(*) > 1"""
