@@ -1,5 +1,7 @@
 """The domain rule on generated URL-like text agrees with its plain-Python statement."""
 
+import random
+
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
@@ -22,3 +24,12 @@ def test_rule_agrees_with_python_statement(spark, batch):
     got = [(r.url, r.d) for r in df.select("url", extract_domain("url").alias("d")).collect()]
     for url, domain in got:
         assert domain == rules.domain(url), repr(url)
+
+
+def test_rule_agrees_on_seeded_random_urls(spark):
+    # A fixed seed gives the same 5,000 URL-like strings on every run.
+    rng = random.Random(7)
+    batch = ["".join(rng.choice(PIECES) for _ in range(rng.randint(0, 14))) for _ in range(5000)]
+    df = spark.createDataFrame([(u,) for u in batch], "url string")
+    for r in df.select("url", extract_domain("url").alias("d")).collect():
+        assert r.d == rules.domain(r.url), repr(r.url)
