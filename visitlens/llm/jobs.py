@@ -6,14 +6,19 @@ a row for each document or conversation.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from visitlens.llm import exact, mixing, sharding, simhash
+from visitlens.llm import exact, mixing, ngrams, packing, quality, sharding, simhash, toxicity
 from visitlens.llm.common import word_count
+from visitlens.llm.labelled import labelled_sample
 from visitlens.sources.tables import read_table
 
 SHARDS = tuple(f"shard-{n:03d}" for n in range(256))
+#: Scores from which a document counts as good, and as toxic.
+GOOD_QUALITY, TOXIC = 0.7, 0.3
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,3 +50,48 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document the one that stays among identical texts, and their number."""
     return exact.duplicates(read_table(spark, data_dir, "documents"))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log10 probability of every document, under a model of nine tenths of them."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    held_out = _remainder(F.col("doc_id"), 10) == 0
+    scored = ngrams.score_texts(docs, ~held_out)
+    return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where every piece of every document lies in training sequences of 4096 tokens."""
+    return packing.pack_documents(read_table(spark, data_dir, "documents"), tokenizer_file())
+
+
+def tokenizer_file() -> str:
+    """Tokenizer in the folder that the environment variable TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+
+
+def _remainder(doc_id: Column, of: int) -> Column:
+    return F.crc32(F.coalesce(doc_id.cast("string"), F.lit("")).cast("binary")) % of
+
+
+def quality_model(spark: SparkSession, data_dir: str) -> quality.QualityModel:
+    """Quality model of the documents whose labels are for learning."""
+    labels = read_table(spark, data_dir, "labels").where(_remainder(F.col("doc_id"), 4) != 2)
+    return quality.fit(labelled_sample(read_table(spark, data_dir, "documents"), labels, "quality"))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality of every document, and whether it is good enough to train on."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    scored = quality.score_quality(docs, quality_model(spark, data_dir))
+    return scored.select("doc_id", (_remainder(F.col("doc_id"), 4) == 2).alias("held_out"), "score",
+                         (F.col("score") >= GOOD_QUALITY).cast("int").alias("predicted"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity of every document, and whether it counts as toxic."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    labels = read_table(spark, data_dir, "labels").where(_remainder(F.col("doc_id"), 4) != 2)
+    scored = toxicity.score_toxicity(docs, toxicity.fit(labelled_sample(docs, labels, "toxic")))
+    return scored.select("doc_id", (_remainder(F.col("doc_id"), 4) == 2).alias("held_out"), "score",
+                         (F.col("score") >= TOXIC).cast("int").alias("predicted"))
