@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import math
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -65,6 +65,17 @@ def word_counts(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(count, "word long, count long").where("count > 0").groupBy("word").agg(F.sum("count").alias("count"))
 
 
+def _planes(numbers: np.ndarray) -> bytes:
+    """Bytes of an array, first all lowest ones, then the next: alike bytes compress well."""
+    return numbers.view(np.uint8).reshape(-1, numbers.itemsize).T.tobytes()
+
+
+def _from_planes(raw: bytes, kind: type, size: int, start: int) -> np.ndarray:
+    width = np.dtype(kind).itemsize
+    planes = np.frombuffer(raw, np.uint8, size * width, start * size).reshape(width, size)
+    return np.ascontiguousarray(planes.T).view(kind).ravel()
+
+
 def _pack(word: np.ndarray, before: np.ndarray, doc: np.ndarray, known: np.ndarray, buckets: int) -> Iterator[tuple[int, bytes, int]]:
     """Blocks (bucket, compressed columns, rows) of different (word, predecessor, document).
 
@@ -85,15 +96,20 @@ def _pack(word: np.ndarray, before: np.ndarray, doc: np.ndarray, known: np.ndarr
     for number in range(buckets):
         part = slice(edges[number], edges[number + 1])
         if part.stop > part.start:
-            raw = word[part].tobytes() + before[part].tobytes() + doc[part].tobytes() + times[part].tobytes()
+            steps = np.diff(before[part], prepend=np.int32(0))
+            raw = _planes(word[part]) + _planes(steps) + _planes(doc[part]) + _planes(times[part])
             yield number, pa.compress(raw, codec="zstd", asbytes=True), part.stop - part.start
 
 
 _BLOCKS = "bucket int, first long, ids array<{id}>, train array<boolean>, size long, data binary"
 
 
-def pair_blocks(docs: DataFrame, known: np.ndarray, buckets: int) -> DataFrame:
-    """Blocks of pairs dealt out by word; bucket -1 lists the documents of each block."""
+def pair_blocks(docs: DataFrame, known: np.ndarray, rank: np.ndarray, buckets: int) -> DataFrame:
+    """Blocks of pairs dealt out by word; bucket -1 lists the documents of each block.
+
+    ``rank`` numbers the ``known`` words by falling frequency, so that predecessors
+    are mostly small numbers.
+    """
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
 
@@ -105,7 +121,7 @@ def pair_blocks(docs: DataFrame, known: np.ndarray, buckets: int) -> DataFrame:
             doc = np.repeat(np.arange(len(tokens), dtype=np.uint16), [len(t) for t in tokens])
             prior = np.concatenate([np.array([END], np.uint64), word[:-1]])  # a text begins after the end of another
             at = np.minimum(np.searchsorted(known, prior), len(known) - 1)
-            before = np.where(known[at] == prior, at, -1).astype(np.int32)
+            before = np.where(known[at] == prior, rank[at], -1).astype(np.int32)
             found = list(_pack(word, before, doc, known, buckets))
             rows = [(-1, first, ids.to_pylist(), train.to_pylist(), 0, b"")]
             rows += [(number, first, None, train.to_pylist(), size, data) for number, data, size in found]
@@ -131,13 +147,14 @@ def pair_blocks(docs: DataFrame, known: np.ndarray, buckets: int) -> DataFrame:
 class _Bucket:
     """All pairs of a bucket, sorted by word and predecessor, with their training counts."""
 
-    def __init__(self, blocks: pa.Table, known: np.ndarray, counts: np.ndarray):
+    def __init__(self, blocks: pa.Table, known: np.ndarray, counts: np.ndarray, ranked: np.ndarray):
         parts = []
         for first, train, size, data in zip(*(blocks.column(c).to_pylist() for c in ("first", "train", "size", "data"))):
             raw = pa.decompress(data, decompressed_size=18 * size, codec="zstd", asbytes=True)
-            doc = np.frombuffer(raw, np.uint16, size, 12 * size)
-            parts.append((np.frombuffer(raw, np.uint64, size), np.frombuffer(raw, np.int32, size, 8 * size), first + doc.astype(np.int64),
-                          np.frombuffer(raw, np.uint32, size, 14 * size), np.array(train, bool)[doc]))
+            doc = _from_planes(raw, np.uint16, size, 12)
+            before = np.cumsum(_from_planes(raw, np.int32, size, 8), dtype=np.int32)
+            parts.append((_from_planes(raw, np.uint64, size, 0), before, first + doc.astype(np.int64),
+                          _from_planes(raw, np.uint32, size, 14), np.array(train, bool)[doc]))
         word, before, self.row, self.times, train = (np.concatenate(c) for c in zip(*parts))
         order = np.lexsort((before, word))
         word, before, self.row, self.times = word[order], before[order], self.row[order], self.times[order]
@@ -149,7 +166,26 @@ class _Bucket:
         own = np.bincount(np.cumsum(new_word) - 1, learned)[(np.cumsum(new_word) - 1)[new_pair]]
         at = np.minimum(np.searchsorted(known, word[new_pair]), len(known) - 1)
         self.count = np.where(known[at] == word[new_pair], counts[at], own)
-        self.before_count = np.where(before[new_pair] >= 0, counts[before[new_pair]], 0)
+        self.before_count = np.where(before[new_pair] >= 0, ranked[before[new_pair]], 0)
+
+
+def _each_bucket(use: Callable[[pa.Table], pa.Table]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Task that applies ``use`` to the blocks of each bucket; buckets come one after another."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[pa.RecordBatch] = []
+        for batch in batches:
+            numbers = batch.column(0).to_numpy()
+            edges = [0, *(np.flatnonzero(np.diff(numbers)) + 1).tolist(), len(numbers)]
+            for start, end in zip(edges, edges[1:]):
+                if held and start < end and held[0].column(0)[0].as_py() != numbers[start]:
+                    yield from use(pa.Table.from_batches(held)).to_batches()
+                    held = []
+                if start < end:
+                    held.append(batch.slice(start, end - start))
+        if held:
+            yield from use(pa.Table.from_batches(held)).to_batches()
+
+    return run
 
 
 def _level(count: np.ndarray) -> np.ndarray:
@@ -190,13 +226,15 @@ def score_texts(docs: DataFrame, train: Column, id_col: str = "doc_id", text_col
     known, counts = (known, frequent.column("count").to_numpy()) if len(known) else (np.zeros(1, np.uint64), np.zeros(1, np.int64))
     order = np.argsort(known)
     known, counts = known[order], counts[order]
+    by_count = np.argsort(-counts, kind="stable")
+    rank, ranked = np.argsort(by_count), counts[by_count]
     buckets = math.ceil(max(total, 1) / _TOKENS_IN_BUCKET)
-    blocks = pair_blocks(rows, known, buckets)
-    blocks = stored(blocks.repartition("bucket"))
+    blocks = pair_blocks(rows, known, rank, buckets).repartition(buckets + 1, "bucket").sortWithinPartitions("bucket")
+    blocks = stored(blocks)  # read twice; the blocks of a bucket stay together
     share = lambda count: (count + ADDED) / (total + ADDED * (different + 1))
 
     def compare(table: pa.Table) -> pa.Table:
-        held = _Bucket(table, known, counts)
+        held = _Bucket(table, known, counts, ranked)
         seen = (held.before_count > 1) & (held.pair_count > 0)
         pairs, before, count = held.pair_count[seen], held.before_count[seen], held.count[seen]
         ratio = (pairs - 1) / (before - 1) / share(count - 1)
@@ -204,12 +242,12 @@ def score_texts(docs: DataFrame, train: Column, id_col: str = "doc_id", text_col
         keys, at = np.unique(_level(before) << 32 | step + 20_000, return_inverse=True)
         return pa.table({"level": keys >> 32, "step": (keys & 0xFFFFFFFF) - 20_000, "n": np.bincount(at, pairs, len(keys))})
 
-    dealt = blocks.where("bucket >= 0").groupBy("bucket")
-    histogram = dealt.applyInArrow(compare, "level long, step long, n double").groupBy("level", "step").agg(F.sum("n").alias("n")).collect()
+    dealt = blocks.where("bucket >= 0")
+    histogram = dealt.mapInArrow(_each_bucket(compare), "level long, step long, n double").groupBy("level", "step").agg(F.sum("n").alias("n")).collect()
     weights = learn_weights([(level, None if step == -10_000 else step, n) for level, step, n in histogram])
 
     def score(table: pa.Table) -> pa.Table:
-        held = _Bucket(table, known, counts)
+        held = _Bucket(table, known, counts, ranked)
         alone = share(held.count)
         weight = np.where(held.before_count > 0, weights[_level(held.before_count)], 0.0)
         mixed = weight * held.pair_count / np.maximum(held.before_count, 1) + (1 - weight) * alone
@@ -218,7 +256,7 @@ def score_texts(docs: DataFrame, train: Column, id_col: str = "doc_id", text_col
         return pa.table({"row": found, "tokens": np.bincount(at, held.times, len(found)), "seen": total_of((held.count > 0).astype(float)),
                          "base": total_of(np.log10(alone)), "mixed": total_of(np.log10(mixed))})
 
-    sums = dealt.applyInArrow(score, "row long, tokens double, seen double, base double, mixed double").groupBy("row").agg(
+    sums = dealt.mapInArrow(_each_bucket(score), "row long, tokens double, seen double, base double, mixed double").groupBy("row").agg(
         *[F.sum(c).alias(c) for c in ("tokens", "seen", "base", "mixed")])
     ids = blocks.where("bucket = -1").select("first", F.posexplode("ids").alias("at", "id")).select((F.col("first") + F.col("at")).alias("own"), "id")
     return ids.join(sums, F.col("own") == F.col("row")).select(

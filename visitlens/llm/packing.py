@@ -37,7 +37,7 @@ CAPACITY = 4096
 END_ID = 1
 #: Pieces of one length and salt that are numbered together.
 _NUMBERED_TOGETHER = 1_000_000
-_CACHED_WORDS = 400_000
+_CACHED_WORDS = 500_000
 _LONGEST_CACHED = 64
 
 #: Pieces in one sequence as (length, times), longest first, and how many sequences are alike.
@@ -47,8 +47,9 @@ Group = tuple[tuple[tuple[int, int], ...], int]
 class Encoder:
     """Token ids of texts as little-endian 32-bit numbers.
 
-    The tokenizer never joins characters across white space, so words are encoded
-    one by one and kept; the number of kept words is bounded.
+    The tokenizer lower-cases, and never joins characters across white space or a
+    letter with punctuation. So words are encoded one by one and kept; the number of
+    kept words is bounded.
     """
 
     def __init__(self, tokenizer_json: str):
@@ -59,23 +60,30 @@ class Encoder:
         self._known: dict[bytes, bytes] = {}
 
     def encode(self, text: bytes) -> bytes:
-        words = text.split()
+        # capitals could turn other text into a special token
+        words = (text if b"<|" in text else text.lower()).split()
         known = self._known
         new = [w for w in set(words) if w not in known]
         if new:
-            if len(known) + len(new) > _CACHED_WORDS:
-                known.clear()
-                new = list(set(words))
-            found = self._tokenizer.encode_batch_fast([w.decode("utf-8", "replace") for w in new], add_special_tokens=False)
-            known.update((w, struct.pack(f"<{len(e)}I", *e.ids)) for w, e in zip(new, found))
+            if len(known) > _CACHED_WORDS:
+                for word in list(known)[_CACHED_WORDS // 2:]:  # frequent words came early
+                    del known[word]
+                new = [w for w in set(words) if w not in known]
+            ended = [w for w in new if w[-1] in b".," and w[:-1].decode("utf-8", "replace").isalpha()]
+            single = {w[:-1] for w in ended} | {b".", b","} | set(new) - set(ended)
+            single = [w for w in single if w not in known]
+            found = self._tokenizer.encode_batch_fast([w.decode("utf-8", "replace") for w in single], add_special_tokens=False)
+            known.update((w, struct.pack(f"<{len(e)}I", *e.ids)) for w, e in zip(single, found))
+            known.update((w, known[w[:-1]] + known[w[-1:]]) for w in ended)
+            new += single
         ids = b"".join([known[w] for w in words])
         for word in new:
             if len(word) > _LONGEST_CACHED:
-                del known[word]
+                known.pop(word, None)
         return ids
 
 
-@functools.lru_cache(maxsize=2)
+@functools.lru_cache(maxsize=1)
 def _encoder(tokenizer_json: str) -> Encoder:
     return Encoder(tokenizer_json)
 
