@@ -87,12 +87,6 @@ def test_visit_domains_keeps_shape(spark):
     assert out["c"] == (None, [], "")
 
 
-def test_map_array_python_and_column(spark):
-    df = spark.createDataFrame([(["a", "b"],), (None,)], "xs array<string>")
-    up = D.map_array(F.upper)
-    py = D.map_array(lambda x: x + "!", __import__("pyspark.sql.types", fromlist=["StringType"]).StringType())
-    rows = df.select(up(F.col("xs")).alias("u"), py(F.col("xs")).alias("p")).collect()
-    assert rows[0].u == ["A", "B"] and rows[0].p == ["a!", "b!"]
-    assert rows[1].u is None and rows[1].p is None
-    with pytest.raises(TypeError):
-        D.map_array(lambda x: x, "string")
+def test_map_array_keeps_null_arrays_and_elements(spark):
+    df = spark.createDataFrame([(["a", None],), ([],), (None,)], "xs array<string>")
+    assert [r[0] for r in df.select(D.map_array(F.upper)(F.col("xs"))).collect()] == [["A", None], [], None]

@@ -1,13 +1 @@
 """Column -> Column building blocks shared by batch, request and stream jobs."""
-
-from visitlens.functions.domains import (INVALID_TOKEN, domain_document, domain_tokens,
-                                         extract_domain, map_array, url_domains,
-                                         visit_domains, visit_urls)
-from visitlens.functions.json_text import is_json_object, parse_json_object
-from visitlens.functions.labels import LABELS, compose_label, is_valid_label, label_index
-
-__all__ = [
-    "INVALID_TOKEN", "LABELS", "compose_label", "domain_document", "domain_tokens",
-    "extract_domain", "is_json_object", "is_valid_label", "label_index", "map_array",
-    "parse_json_object", "url_domains", "visit_domains", "visit_urls",
-]

@@ -134,22 +134,6 @@ def domain_document(domains: Column | str) -> Column:
     return F.coalesce(F.array_join(domains, ", "), F.lit(""))
 
 
-def map_array(f: Callable, element_type: T.DataType | None = None) -> Callable[[Column], Column]:
-    """Lift a scalar function over an array column; a null array stays null.
-
-    A function of Columns is applied with ``F.transform`` and stays in the JVM.
-    An opaque Python function needs ``element_type`` for its result and runs
-    as an Arrow-batched UDF, the slow path.
-    """
-    if element_type is not None and not isinstance(element_type, T.DataType):
-        raise TypeError(f"Invalid type {type(element_type)}")
-    if element_type is None:
-        return lambda col: F.transform(col, f)
-
-    def lifted(xs):
-        if xs is None:
-            return None
-        return [f(x) for x in xs]
-
-    udf = F.udf(lifted, T.ArrayType(element_type), useArrow=True)
-    return lambda col: udf(col)
+def map_array(f: Callable[[Column], Column]) -> Callable[[Column], Column]:
+    """Lift a function of Columns over the elements of an array column; null stays null."""
+    return lambda values: F.transform(values, f)

@@ -18,13 +18,18 @@ from visitlens.jobs import models as model_jobs
 from visitlens.jobs import weights
 from visitlens.plans import training
 from visitlens.session import fresh_path
+from visitlens.sources.tables import table_path
 from visitlens.streaming import scoring, sources
 from visitlens.streaming.sinks import FolderSink
 
+#: Files of a stored dump that one micro-batch reads at most.
+FILES_PER_BATCH = 64
+
 
 def topic_dump(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored topic dump of ``data_dir`` replayed as a stream."""
-    return sources.dump_stream(spark, data_dir, "visit_messages.parquet")
+    path = sources.file_or_folder(table_path(data_dir, "visit_messages"))
+    return sources.dump_stream(spark, path, max_files_per_trigger=FILES_PER_BATCH)
 
 
 def run_to_folder(stream: DataFrame, scorer, spark: SparkSession, name: str,

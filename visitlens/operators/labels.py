@@ -100,7 +100,7 @@ def uid_label_conflicts(histories: DataFrame, label: str = "gender_age") -> Data
     """
     l = F.col(label)
     valid = is_valid_label(label)
-    per_uid = histories.groupBy("uid").agg(
+    per_uid = histories.where(F.col("uid").isNotNull()).groupBy("uid").agg(
         F.count(F.lit(1)).cast("bigint").alias("rows"),
         F.count(F.when(l.isNull(), 1)).cast("bigint").alias("null_labels"),
         F.count(F.when(l.isNotNull() & ~valid, 1)).cast("bigint").alias("invalid_labels"),
@@ -150,4 +150,4 @@ SELECT uid, count(*)::BIGINT AS rows,
        coalesce(list_sort(list_distinct(list(gender_age) FILTER (WHERE gender_age IN ({_LABEL_LIST_SQL})))),
                 []) AS classes,
        count(DISTINCT gender_age) FILTER (WHERE gender_age IN ({_LABEL_LIST_SQL})) > 1 AS conflicting
-FROM histories GROUP BY uid HAVING count(*) > 1"""
+FROM histories WHERE uid IS NOT NULL GROUP BY uid HAVING count(*) > 1"""

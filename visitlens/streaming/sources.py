@@ -30,7 +30,7 @@ def kafka_options(servers: str, topic: str, starting_offsets: str = "latest",
     without a shuffle.
     """
     opts = {"kafka.bootstrap.servers": servers, "subscribe": topic,
-            "startingOffsets": starting_offsets, "failOnDataLoss": "false"}
+            "startingOffsets": starting_offsets}
     if min_partitions:
         opts["minPartitions"] = str(min_partitions)
     return opts
@@ -50,6 +50,12 @@ def kafka_stream(spark: SparkSession, servers: str, topic: str,
     return reader.options(**options).load()
 
 
+def file_or_folder(path: str) -> str:
+    """A pattern that matches just ``path``: streams read a single file only through a pattern."""
+    path = path.rstrip("/")
+    return f"{path[:-1]}[{path[-1]}]"
+
+
 def dump_stream(spark: SparkSession, folder: str, file_glob: str = "*.parquet",
                 max_files_per_trigger: int | None = None) -> DataFrame:
     """Replay Parquet files holding a topic's columns as a stream.
