@@ -76,14 +76,12 @@ def _from_planes(raw: bytes, kind: type, size: int, start: int) -> np.ndarray:
     return np.ascontiguousarray(planes.T).view(kind).ravel()
 
 
-def _pack(word: np.ndarray, before: np.ndarray, doc: np.ndarray, known: np.ndarray, buckets: int) -> Iterator[tuple[int, bytes, int]]:
+def _pack(word: np.ndarray, before: np.ndarray, doc: np.ndarray, hot: np.ndarray, buckets: int) -> Iterator[tuple[int, bytes, int]]:
     """Blocks (bucket, compressed columns, rows) of different (word, predecessor, document).
 
-    Rare words go to one bucket each, frequent ones are dealt out by pair.
+    Words go to one bucket each, but ``hot`` ones are dealt out by pair.
     """
-    at = np.searchsorted(known, word)
-    frequent = known[np.minimum(at, len(known) - 1)] == word
-    mixed = word ^ np.where(frequent, (before + 2).astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15), np.uint64(0))
+    mixed = word ^ np.where(np.isin(word, hot), (before + 2).astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15), np.uint64(0))
     bucket = (mixed >> np.uint64(20)) % np.uint64(buckets)
     order = np.lexsort((doc, before, word, bucket))
     bucket, word, before, doc = bucket[order], word[order], before[order], doc[order]
@@ -96,15 +94,14 @@ def _pack(word: np.ndarray, before: np.ndarray, doc: np.ndarray, known: np.ndarr
     for number in range(buckets):
         part = slice(edges[number], edges[number + 1])
         if part.stop > part.start:
-            steps = np.diff(before[part], prepend=np.int32(0))
-            raw = _planes(word[part]) + _planes(steps) + _planes(doc[part]) + _planes(times[part])
+            raw = word[part].tobytes() + _planes(before[part] + np.int32(1)) + _planes(doc[part]) + _planes(times[part])
             yield number, pa.compress(raw, codec="zstd", asbytes=True), part.stop - part.start
 
 
 _BLOCKS = "bucket int, first long, ids array<{id}>, train array<boolean>, size long, data binary"
 
 
-def pair_blocks(docs: DataFrame, known: np.ndarray, rank: np.ndarray, buckets: int) -> DataFrame:
+def pair_blocks(docs: DataFrame, known: np.ndarray, rank: np.ndarray, hot: np.ndarray, buckets: int) -> DataFrame:
     """Blocks of pairs dealt out by word; bucket -1 lists the documents of each block.
 
     ``rank`` numbers the ``known`` words by falling frequency, so that predecessors
@@ -122,7 +119,7 @@ def pair_blocks(docs: DataFrame, known: np.ndarray, rank: np.ndarray, buckets: i
             prior = np.concatenate([np.array([END], np.uint64), word[:-1]])  # a text begins after the end of another
             at = np.minimum(np.searchsorted(known, prior), len(known) - 1)
             before = np.where(known[at] == prior, rank[at], -1).astype(np.int32)
-            found = list(_pack(word, before, doc, known, buckets))
+            found = list(_pack(word, before, doc, hot, buckets))
             rows = [(-1, first, ids.to_pylist(), train.to_pylist(), 0, b"")]
             rows += [(number, first, None, train.to_pylist(), size, data) for number, data, size in found]
             kinds = [pa.int32(), pa.int64(), pa.list_(ids.type), pa.list_(pa.bool_()), pa.int64(), pa.binary()]
@@ -152,8 +149,8 @@ class _Bucket:
         for first, train, size, data in zip(*(blocks.column(c).to_pylist() for c in ("first", "train", "size", "data"))):
             raw = pa.decompress(data, decompressed_size=18 * size, codec="zstd", asbytes=True)
             doc = _from_planes(raw, np.uint16, size, 12)
-            before = np.cumsum(_from_planes(raw, np.int32, size, 8), dtype=np.int32)
-            parts.append((_from_planes(raw, np.uint64, size, 0), before, first + doc.astype(np.int64),
+            before = _from_planes(raw, np.int32, size, 8) - np.int32(1)
+            parts.append((np.frombuffer(raw, np.uint64, size), before, first + doc.astype(np.int64),
                           _from_planes(raw, np.uint32, size, 14), np.array(train, bool)[doc]))
         word, before, self.row, self.times, train = (np.concatenate(c) for c in zip(*parts))
         order = np.lexsort((before, word))
@@ -228,8 +225,9 @@ def score_texts(docs: DataFrame, train: Column, id_col: str = "doc_id", text_col
     known, counts = known[order], counts[order]
     by_count = np.argsort(-counts, kind="stable")
     rank, ranked = np.argsort(by_count), counts[by_count]
+    hot = known[counts > _TOKENS_IN_BUCKET // 20]
     buckets = math.ceil(max(total, 1) / _TOKENS_IN_BUCKET)
-    blocks = pair_blocks(rows, known, rank, buckets).repartition(buckets + 1, "bucket").sortWithinPartitions("bucket")
+    blocks = pair_blocks(rows, known, rank, hot, buckets).repartition(buckets + 1, "bucket").sortWithinPartitions("bucket")
     blocks = stored(blocks)  # read twice; the blocks of a bucket stay together
     share = lambda count: (count + ADDED) / (total + ADDED * (different + 1))
 
