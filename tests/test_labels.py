@@ -59,6 +59,7 @@ def _conflicts_by_python(rows):
     for r in rows:
         by_uid.setdefault(r.uid, []).append(r.gender_age)
     out = {}
+    by_uid.pop(None, None)  # rows without a uid are not one visitor
     for uid, labels_ in by_uid.items():
         if len(labels_) < 2:
             continue

@@ -110,3 +110,9 @@ def test_command_line_runs_a_job(spark, sf_small, capsys):
     assert find_job("score_given_weights").__module__ == "visitlens.jobs.weights"
     main(["run", "label_distribution", sf_small])
     assert "gender_age" in capsys.readouterr().out
+
+
+def test_dump_reads_alike_from_a_file_and_a_folder(spark, sf_small, tmp_path):
+    spark.read.parquet(f"{sf_small}/visit_messages.parquet").repartition(3).write.parquet(str(tmp_path / "visit_messages.parquet"))
+    counts = [streams.stream_source_kafka(spark, folder).count() for folder in (sf_small, str(tmp_path))]
+    assert counts[0] == counts[1] > 0

@@ -27,7 +27,6 @@ from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 # Characters that count as white space when stripping a URL: the same set as
 # Python's str.isspace(), i.e. the ASCII controls \t \n \v \f \r and \x1c-\x1f,
