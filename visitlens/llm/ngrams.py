@@ -8,7 +8,7 @@ out in turn and predicted from all others.
 
 Texts are read twice and never moved. Each task packs its pairs, by document, into
 compressed blocks that are dealt out by word; where the blocks of a word meet, its
-counts are complete, and sums by document are all that comes back.
+counts are complete. What comes back are compressed sums for the documents of a block.
 """
 
 from __future__ import annotations
@@ -36,6 +36,8 @@ _TOKENS_IN_BUCKET = 2_000_000
 _CACHED_WORDS = 300_000
 #: Steps in which ratios of the two estimates are counted, for each power of two.
 _STEPS = 4
+#: Log probabilities under the mixed model return to their documents in whole parts of this size.
+_PARTS = 1 << 20
 
 
 class _Hashes(dict):
@@ -101,11 +103,12 @@ def _pack(word: np.ndarray, before: np.ndarray, doc: np.ndarray, hot: np.ndarray
 _BLOCKS = "bucket int, first long, ids array<{id}>, train array<boolean>, size long, data binary"
 
 
-def pair_blocks(docs: DataFrame, known: np.ndarray, rank: np.ndarray, hot: np.ndarray, buckets: int) -> DataFrame:
+def pair_blocks(docs: DataFrame, known: np.ndarray, rank: np.ndarray, logs: np.ndarray, hot: np.ndarray, buckets: int) -> DataFrame:
     """Blocks of pairs dealt out by word; bucket -1 lists the documents of each block.
 
     ``rank`` numbers the ``known`` words by falling frequency, so that predecessors
-    are mostly small numbers.
+    are mostly small numbers. ``logs`` are the words' own log probabilities; the list of
+    documents holds their sums and the numbers of tokens.
     """
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
@@ -116,11 +119,13 @@ def pair_blocks(docs: DataFrame, known: np.ndarray, rank: np.ndarray, hot: np.nd
         def blocks(tokens: list[np.ndarray], ids: pa.Array, train: pa.Array) -> pa.RecordBatch:
             word = np.concatenate(tokens)
             doc = np.repeat(np.arange(len(tokens), dtype=np.uint16), [len(t) for t in tokens])
-            prior = np.concatenate([np.array([END], np.uint64), word[:-1]])  # a text begins after the end of another
-            at = np.minimum(np.searchsorted(known, prior), len(known) - 1)
-            before = np.where(known[at] == prior, rank[at], -1).astype(np.int32)
+            at = np.minimum(np.searchsorted(known, word), len(known) - 1)
+            common = known[at] == word
+            number = np.where(common, rank[at], -1).astype(np.int32)
+            before = np.concatenate([number[-1:], number[:-1]])  # a text begins after the end of another
             found = list(_pack(word, before, doc, hot, buckets))
-            rows = [(-1, first, ids.to_pylist(), train.to_pylist(), 0, b"")]
+            sums = np.stack([np.bincount(doc), np.bincount(doc, np.where(common, logs[at], 0.0))])
+            rows = [(-1, first, ids.to_pylist(), train.to_pylist(), len(tokens), sums.tobytes())]
             rows += [(number, first, None, train.to_pylist(), size, data) for number, data, size in found]
             kinds = [pa.int32(), pa.int64(), pa.list_(ids.type), pa.list_(pa.bool_()), pa.int64(), pa.binary()]
             return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)],
@@ -162,7 +167,8 @@ class _Bucket:
         self.pair_count = np.bincount(self.pair, learned)
         own = np.bincount(np.cumsum(new_word) - 1, learned)[(np.cumsum(new_word) - 1)[new_pair]]
         at = np.minimum(np.searchsorted(known, word[new_pair]), len(known) - 1)
-        self.count = np.where(known[at] == word[new_pair], counts[at], own)
+        self.common = known[at] == word[new_pair]
+        self.count = np.where(self.common, counts[at], own)
         self.before_count = np.where(before[new_pair] >= 0, ranked[before[new_pair]], 0)
 
 
@@ -227,9 +233,9 @@ def score_texts(docs: DataFrame, train: Column, id_col: str = "doc_id", text_col
     rank, ranked = np.argsort(by_count), counts[by_count]
     hot = known[counts > _TOKENS_IN_BUCKET // 20]
     buckets = math.ceil(max(total, 1) / _TOKENS_IN_BUCKET)
-    blocks = pair_blocks(rows, known, rank, hot, buckets).repartition(buckets + 1, "bucket").sortWithinPartitions("bucket")
-    blocks = stored(blocks)  # read twice; the blocks of a bucket stay together
     share = lambda count: (count + ADDED) / (total + ADDED * (different + 1))
+    blocks = pair_blocks(rows, known, rank, np.log10(share(counts)), hot, buckets).repartition(buckets + 1, "bucket").sortWithinPartitions("bucket")
+    blocks = stored(blocks)  # read twice; the blocks of a bucket stay together
 
     def compare(table: pa.Table) -> pa.Table:
         held = _Bucket(table, known, counts, ranked)
@@ -251,12 +257,36 @@ def score_texts(docs: DataFrame, train: Column, id_col: str = "doc_id", text_col
         mixed = weight * held.pair_count / np.maximum(held.before_count, 1) + (1 - weight) * alone
         found, at = np.unique(held.row, return_inverse=True)
         total_of = lambda value: np.bincount(at, held.times * value[held.pair], len(found))
-        return pa.table({"row": found, "tokens": np.bincount(at, held.times, len(found)), "seen": total_of((held.count > 0).astype(float)),
-                         "base": total_of(np.log10(alone)), "mixed": total_of(np.log10(mixed))})
-
-    sums = dealt.mapInArrow(_each_bucket(score), "row long, tokens double, seen double, base double, mixed double").groupBy("row").agg(
-        *[F.sum(c).alias(c) for c in ("tokens", "seen", "base", "mixed")])
-    ids = blocks.where("bucket = -1").select("first", F.posexplode("ids").alias("at", "id")).select((F.col("first") + F.col("at")).alias("own"), "id")
-    return ids.join(sums, F.col("own") == F.col("row")).select(
-        F.col("id").alias(id_col), F.round("tokens").cast("long").alias("n_tokens"), F.round("seen").cast("long").alias("n_known"),
-        F.lit(total).cast("long").alias("train_tokens"), F.col("base").alias("base_score"), F.col("mixed").alias("score"))
+        sums = [total_of(np.where(held.common, 0.0, np.log10(alone))), total_of(held.count == 0).astype(np.uint64),
+                np.rint(total_of(-np.log10(mixed)) * _PARTS).astype(np.uint64)]
+        starts = np.unique(table.column("first").to_numpy())
+        edges = np.append(np.searchsorted(found, starts), len(found))
+        packed = []
+        for start, low, high in zip(starts, edges, edges[1:]):
+            raw = _planes(np.diff(found[low:high], prepend=start).astype(np.uint16)) + b"".join(_planes(c[low:high]) for c in sums)
+            packed.append(pa.compress(raw, codec="zstd", asbytes=True))
+        return pa.table({"first": starts, "size": np.diff(edges), "data": pa.array(packed, pa.binary())})
+
+    def gather(table: pa.Table) -> pa.Table:
+        parts = table.select(["ids", "size", "data"]).to_pylist()
+        listed = next(p for p in parts if p["ids"] is not None)
+        tokens, base = np.frombuffer(listed["data"]).reshape(2, -1)
+        rare, unseen, mixed = np.zeros((3, len(tokens)))
+        for part in parts:
+            if part["ids"] is None:
+                size = part["size"]
+                raw = pa.decompress(part["data"], decompressed_size=26 * size, codec="zstd", asbytes=True)
+                doc = np.cumsum(_from_planes(raw, np.uint16, size, 0), dtype=np.int64)
+                for sums, kind, start in ((rare, np.float64, 2), (unseen, np.uint64, 10), (mixed, np.uint64, 18)):
+                    sums[doc] += _from_planes(raw, kind, size, start)
+        ids = pa.array(listed["ids"], table.schema.field("ids").type.value_type)
+        return pa.table({"id": ids, "tokens": tokens.astype(np.int64), "seen": (tokens - unseen).astype(np.int64),
+                         "base": base + rare, "mixed": -mixed / _PARTS})
+
+    id_type = rows.schema["id"].dataType.simpleString()
+    sums = dealt.mapInArrow(_each_bucket(score), "first long, size long, data binary")
+    lists = blocks.where("bucket = -1").select("first", "ids", "size", "data")
+    scored = lists.unionByName(sums, allowMissingColumns=True).repartition("first").sortWithinPartitions("first").mapInArrow(
+        _each_bucket(gather), f"id {id_type}, tokens long, seen long, base double, mixed double")
+    return scored.select(F.col("id").alias(id_col), F.col("tokens").alias("n_tokens"), F.col("seen").alias("n_known"),
+                         F.lit(total).cast("long").alias("train_tokens"), F.col("base").alias("base_score"), F.col("mixed").alias("score"))
