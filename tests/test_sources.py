@@ -166,3 +166,40 @@ def test_scanned_fields_match_python(spark, odd_dir):
                    tuple(None if v is None else v.url for v in r.visits))
                   for r in ingest.scan_visits_json(spark, odd_dir).collect())
     assert got == exp
+
+
+def test_request_bodies_of_every_shape(spark):
+    """Bodies made up for the test, each with the rows it must give; None: rejected."""
+    cases = [
+        ('[null]', None), ('[1]', None), ('["{}"]', None), ('[{"uid":"a"},3]', None),
+        ('[{"uid":"a","visits":"zz"}]', None), ('[{"uid":"a","visits":"[]"}]', None), ('[{"uid":"a","visits":[1]}]', None),
+        ('{"uid":{"5":"a"},"visits":{"7":[]}}', None), ('{"uid":{"0":"a"},"visits":{"0":[],"1":[]}}', None),
+        ('{"uid":{"x":"a"},"visits":{"x":[]}}', None), ('{"uid":["a"],"visits":[]}', None), ('{"uid":["a"],"visits":["zz"]}', None),
+        ('{"uid":"a","visits":[]}', None), ('{}', None), ('', None), (None, None), ('7', None), ('[] []', None),
+        ('[]', []), ('{"uid":{},"visits":{}}', []), ('{"uid":[],"visits":[]}', []),
+        ('[{}, {"uid":"b","visits":null}]', [(0, None, None), (1, "b", None)]),
+        ('[{"uid":"a","uid":"b","visits":[{"url":"u","k":1,"k":2},null]}]', [(0, "b", ["u", None])]),
+        ('{"uid":["a",null],"visits":[[{"url":"u"}],null]}', [(0, "a", ["u"]), (1, None, None)]),
+        ('{"uid":{"10":"k","2":"a","2":"b"},"visits":{"2":[{"url":"u"}],"10":null}}', [(2, "b", ["u"]), (10, "k", None)]),
+    ]
+    bodies = [(i, b) for i, (b, _) in enumerate(cases)] + [(100 + i, None if b is None else json.dumps(b)) for i, (b, _) in enumerate(cases)]
+    log = spark.createDataFrame(bodies, "request_id long, body string")
+    got = {i: [] for i, _ in bodies}
+    for r in requests.explode_requests(log).collect():
+        got[r.request_id].append((r.pos, r.uid, r.urls))
+    for r in requests.rejected_requests(log).collect():
+        assert got[r.request_id] == []
+        got[r.request_id] = None
+    assert got == {i: cases[i % 100][1] for i, _ in bodies}
+
+
+def test_jobs_keep_what_they_reject(spark, sf_mid):
+    from visitlens.jobs import ingest, labels
+    from visitlens.plans.saved import output_path
+    kept = lambda name: spark.read.parquet(output_path(spark, sf_mid, name))
+    stored = lambda name: spark.read.parquet(f"{sf_mid}/{name}.parquet")
+    assert ingest.decode_messages(spark, sf_mid).count() + kept("rejected_messages").count() == stored("visit_messages").count()
+    assert labels.index_labels_fixed(spark, sf_mid).count() + kept("label_quarantine").count() == stored("histories").count()
+    ingest.explode_requests(spark, sf_mid)
+    assert {r.request_id for r in kept("rejected_requests").collect()} == {
+        r.request_id for r in stored("request_log").collect() if _python_requests(r.body) is None}

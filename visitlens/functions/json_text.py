@@ -23,8 +23,11 @@ from pyspark.sql import functions as F
 
 _JSON_WS = r"[ \t\n\r]"
 
+# Strings in a JSON text may be as long as a column value can be.
+ANY_LENGTH = {"maxStringLen": str(2**31 - 1)}
+
 # Jackson options that make Spark's JSON parser follow the JSON grammar.
-STRICT_JSON = {
+STRICT_JSON = ANY_LENGTH | {
     "allowSingleQuotes": "false",
     "allowUnquotedFieldNames": "false",
     "allowComments": "false",
@@ -65,4 +68,4 @@ def parse_json_object(text: Column, ddl: str) -> Column:
     fields are null. Returns null when the text is not accepted.
     """
     text = _as_text(text)
-    return F.when(is_json_object(text), F.from_json(text, ddl))
+    return F.when(is_json_object(text), F.from_json(text, ddl, ANY_LENGTH))

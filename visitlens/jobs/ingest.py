@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from visitlens.functions.domains import domain_document, is_blank, url_domains
 from visitlens.functions.json_text import is_json_object
+from visitlens.plans.saved import keep_rejects
 from visitlens.sources import json_lines, messages, requests
 from visitlens.sources.tables import read_table
 
@@ -23,8 +24,11 @@ def reject_bad_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def decode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Accepted messages of the stored topic dump, decoded."""
-    return messages.decode_messages(read_table(spark, data_dir, "visit_messages"))
+    """Accepted messages of the stored topic dump, decoded; the others go to
+    output table ``rejected_messages``."""
+    dump = read_table(spark, data_dir, "visit_messages")
+    keep_rejects(messages.rejected_messages(dump), data_dir, "rejected_messages")
+    return messages.decode_messages(dump)
 
 
 def reject_bad_messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,8 +37,11 @@ def reject_bad_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def explode_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per history of every posted request."""
-    return requests.explode_requests(read_table(spark, data_dir, "request_log"))
+    """One row per history of every posted request; requests that cannot be read go
+    to output table ``rejected_requests``."""
+    log = read_table(spark, data_dir, "request_log")
+    keep_rejects(requests.rejected_requests(log), data_dir, "rejected_requests")
+    return requests.explode_requests(log)
 
 
 def reject_bad_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,5 +81,5 @@ def ingest_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return (_quality(lines, "train_lines", line_text,
                      is_json_object(line_text) & ~F.coalesce(is_blank(line_text), F.lit(True)), False)
             .unionByName(_quality(msgs, "visit_messages", msg_text, is_json_object(msg_text), True))
-            .unionByName(_quality(requests.with_layout(log), "request_log", F.col("body"),
-                                  F.col("_layout").isNotNull(), True)))
+            .unionByName(_quality(requests.with_histories(log), "request_log", F.col("body"),
+                                  F.col("histories").isNotNull(), True)))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from visitlens.operators import folds
 from visitlens.operators import labels as L
+from visitlens.plans.saved import keep_rejects
 from visitlens.sources.tables import read_table
 
 
@@ -30,8 +31,11 @@ def index_labels_alphabet(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def index_labels_fixed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Valid rows with their fixed class index (invalid rows are quarantined)."""
-    return L.index_labels_fixed(read_table(spark, data_dir, "histories"))
+    """Valid rows with their fixed class index; the others go to output table
+    ``label_quarantine``."""
+    histories = read_table(spark, data_dir, "histories")
+    keep_rejects(L.label_quarantine(histories), data_dir, "label_quarantine")
+    return L.index_labels_fixed(histories)
 
 
 def decode_labels_fitted(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,7 +15,7 @@ import hashlib
 import os
 from collections.abc import Callable
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from visitlens.session import work_dir
 
@@ -37,6 +37,11 @@ def output_path(spark: SparkSession, data_dir: str, name: str) -> str:
     return os.path.join(work_dir(spark), "tables", f"{name}-{_tag(spark, data_dir)}")
 
 
+def keep_rejects(rejects: DataFrame, data_dir: str, name: str) -> None:
+    """Write the rows a job leaves out to output table ``name``, for later inspection."""
+    rejects.write.mode("overwrite").parquet(output_path(rejects.sparkSession, data_dir, name))
+
+
 def ensure_model(spark: SparkSession, data_dir: str, kind: str,
                  train: Callable[[SparkSession, str, str], object]) -> str:
     """Saved path of a model kind, training it first if this application has not."""

@@ -8,9 +8,11 @@ A batch is one of three layouts:
 * column lists: ``{"uid": [...], "visits": [[...], ...]}`` of equal length;
 * keyed columns: ``{"uid": {"0": ...}, "visits": {"0": [...]}}``.
 
-Each history becomes one row with its 0-based position in the batch. Bodies
-that are null, malformed or shaped differently are rejected; an empty batch
-gives no rows and is not rejected. Only ``visits[].url`` is read.
+Each history becomes one row with its 0-based position in the batch, or its key.
+Bodies that are null, malformed or shaped differently are rejected: every record
+must be an object, ``visits`` a list of objects or null, and keyed columns must have
+the same keys. An empty batch gives no rows and is not rejected. Only
+``visits[].url`` is read; of a repeated key, the last value counts.
 """
 
 from __future__ import annotations
@@ -18,80 +20,74 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from visitlens.functions.json_text import first_char, is_single_json_value
+from visitlens.functions.json_text import ANY_LENGTH, STRICT_JSON, first_char, is_single_json_value
 from visitlens.sources.schemas import (REQUEST_COLUMN_LISTS_DDL, REQUEST_COLUMN_MAPS_DDL,
                                        REQUEST_RECORDS_DDL)
 
 
 def _batch_text(body: Column) -> Column:
     """The batch's JSON text after at most one level of string decoding."""
-    outer_ok = is_single_json_value(body)
-    inner = F.try_variant_get(F.try_parse_json(body), "$", "string")
-    return (F.when(outer_ok & (first_char(body) == '"'), inner)
-             .when(outer_ok, body))
-
-
-def _batches(requests: DataFrame, body: str) -> DataFrame:
-    text = _batch_text(F.col(body))
-    return (requests
-            .withColumn("_batch", text)
-            .withColumn("_v", F.when(is_single_json_value(F.col("_batch")),
-                                     F.try_parse_json(F.col("_batch"))))
-            .withColumn("_kind", first_char(F.col("_batch")))
-            .withColumn("_records", F.when(F.col("_kind") == "[",
-                                           F.try_variant_get("_v", "$", REQUEST_RECORDS_DDL)))
-            .withColumn("_lists", F.when(F.col("_kind") == "{",
-                                         F.try_variant_get("_v", "$", REQUEST_COLUMN_LISTS_DDL)))
-            .withColumn("_maps", F.when(F.col("_kind") == "{",
-                                        F.try_variant_get("_v", "$", REQUEST_COLUMN_MAPS_DDL)))
-            .withColumn("_layout",
-                        F.when(F.col("_records").isNotNull(), F.lit("records"))
-                         .when(F.col("_lists.uid").isNotNull() & F.col("_lists.visits").isNotNull()
-                               & (F.size("_lists.uid") == F.size("_lists.visits")),
-                               F.lit("lists"))
-                         .when(F.col("_maps.uid").isNotNull() & F.col("_maps.visits").isNotNull()
-                               & F.forall(F.map_keys("_maps.uid"),
-                                          lambda k: k.rlike("^(0|[1-9][0-9]{0,8})$")),
-                               F.lit("maps"))))
-
-
-def _histories(b: DataFrame) -> Column:
-    """Array of (pos, uid, urls) structs for the batch's layout."""
-    def entry(pos, uid, visits):
-        return F.struct(pos.cast("int").alias("pos"), uid.cast("string").alias("uid"),
-                        visits.getField("url").alias("urls"))
-
-    records = F.transform("_records", lambda r, i: entry(i, r["uid"], r["visits"]))
-    lists = F.transform("_lists.uid",
-                        lambda u, i: entry(i, u, F.element_at("_lists.visits", i + 1)))
-    maps = F.transform(F.map_entries("_maps.uid"),
-                       lambda e: entry(e["key"], e["value"],
-                                       F.element_at("_maps.visits", e["key"])))
-    return (F.when(F.col("_layout") == "records", records)
-             .when(F.col("_layout") == "lists", lists)
-             .when(F.col("_layout") == "maps", maps))
+    decoded = F.from_json(F.concat(F.lit("["), body, F.lit("]")), "array<string>", STRICT_JSON)[0]
+    return F.when(is_single_json_value(body), F.when(first_char(body) == '"', decoded).otherwise(body))
 
 
-def explode_requests(requests: DataFrame, id_col: str = "request_id",
-                     body: str = "body") -> DataFrame:
-    """One row per history: request id, pos, uid as sent and its visit urls.
+def _by_key(column: Column) -> Column:
+    """Entries of a keyed column as (pos, value) in order of pos, each pos once."""
+    entries = F.array_sort(F.transform(F.map_entries(column), lambda e, i: F.struct(
+        e["key"].cast("int").alias("pos"), i.alias("at"), e["value"].alias("value"))))
+    marked = F.zip_with(entries, F.slice(entries, 2, F.size(column)), lambda e, after: F.struct(
+        e["pos"].alias("pos"), e["value"].alias("value"), (~e["pos"].eqNullSafe(after["pos"])).alias("last")))
+    return F.filter(marked, lambda e: e["last"])
+
+
+def _record_histories(batch: Column) -> Column:
+    """Histories of a list of records; null if a record or its visits have another shape.
 
-    Each body is parsed once and its histories are exploded in one pass.
+    The parser gives null both for visits that are null and for those that do not fit,
+    so records without visits are compared with their visits read as plain text.
     """
-    b = _batches(requests, body).where(F.col("_layout").isNotNull())
-    return (b.select(id_col, F.explode_outer(_histories(b)).alias("h"))
-             .where(F.col("h").isNotNull())
-             .select(id_col, "h.pos", "h.uid", "h.urls"))
+    records = F.from_json(batch, REQUEST_RECORDS_DDL, ANY_LENGTH)
+    as_text = F.from_json(batch, "array<struct<visits:string>>", ANY_LENGTH)
+    fits = F.forall(F.zip_with(records, as_text, lambda r, t: r.isNotNull() & (r["visits"].isNotNull() | t["visits"].isNull())), lambda ok: ok)
+    return F.when(fits, F.transform(records, lambda r, i: _history(i, r["uid"], r["visits"])))
+
+
+def _list_histories(batch: Column) -> Column:
+    """Histories of two lists of equal length; null for any other shape."""
+    lists = F.from_json(batch, REQUEST_COLUMN_LISTS_DDL, ANY_LENGTH)
+    rows = F.transform(F.arrays_zip(lists["uid"].alias("uid"), lists["visits"].alias("visits")),
+                       lambda r, i: _history(i, r["uid"], r["visits"]))
+    return F.when(F.size(lists["uid"]) == F.size(lists["visits"]), rows)
+
 
+def _keyed_histories(batch: Column) -> Column:
+    """Histories of two objects with the same numbers as keys; null for any other shape."""
+    maps = F.from_json(batch, REQUEST_COLUMN_MAPS_DDL, ANY_LENGTH)
+    numbered = F.forall(F.concat(F.map_keys(maps["uid"]), F.map_keys(maps["visits"])), lambda k: k.rlike("^(0|[1-9][0-9]{0,8})$"))
+    pairs = F.zip_with(_by_key(maps["uid"]), _by_key(maps["visits"]), lambda u, v: F.struct(
+        u["pos"].eqNullSafe(v["pos"]).alias("same"), _history(u["pos"], u["value"], v["value"]).alias("history")))
+    return F.when(numbered & F.forall(pairs, lambda p: p["same"]), F.transform(pairs, lambda p: p["history"]))
 
-def with_layout(requests: DataFrame, body: str = "body") -> DataFrame:
-    """Adds ``_layout``: 'records', 'lists', 'maps', or null for a rejected body."""
-    return _batches(requests, body)
+
+def _history(pos: Column, uid: Column, visits: Column) -> Column:
+    return F.struct(pos.cast("int").alias("pos"), uid.alias("uid"), visits.getField("url").alias("urls"))
+
+
+def with_histories(requests: DataFrame, body: str = "body") -> DataFrame:
+    """Adds ``histories``: the batch as an array of (pos, uid, urls), or null for a rejected body."""
+    batch, kind = F.col("_batch"), first_char(F.col("_batch"))
+    columns = F.coalesce(_list_histories(batch), _keyed_histories(batch))
+    found = F.when(is_single_json_value(batch), F.when(kind == "[", _record_histories(batch)).when(kind == "{", columns))
+    return requests.withColumn("_batch", _batch_text(F.col(body))).withColumn("histories", found).drop("_batch")
+
+
+def explode_requests(requests: DataFrame, id_col: str = "request_id",
+                     body: str = "body") -> DataFrame:
+    """One row per history: request id, pos, uid as sent and its visit urls."""
+    return with_histories(requests, body).select(id_col, F.inline("histories"))
 
 
 def rejected_requests(requests: DataFrame, id_col: str = "request_id",
                       body: str = "body") -> DataFrame:
     """Requests whose body cannot be read as a batch of histories."""
-    return (_batches(requests, body)
-            .where(F.col("_layout").isNull())
-            .select(id_col, body))
+    return with_histories(requests, body).where(F.col("histories").isNull()).select(id_col, body)
