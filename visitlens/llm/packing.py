@@ -19,6 +19,8 @@ from __future__ import annotations
 
 import functools
 import os
+import re
+import string
 import struct
 import zlib
 from bisect import bisect_left, bisect_right, insort
@@ -39,47 +41,52 @@ END_ID = 1
 _NUMBERED_TOGETHER = 1_000_000
 _CACHED_WORDS = 500_000
 _LONGEST_CACHED = 64
+#: Lower-case letters that the tokenizer neither normalises nor splits.
+_PLAIN_WORD = re.compile("[a-zß-öø-ÿ]+").fullmatch
 
 #: Pieces in one sequence as (length, times), longest first, and how many sequences are alike.
 Group = tuple[tuple[tuple[int, int], ...], int]
 
 
-class Encoder:
+class Encoder(dict):
     """Token ids of texts as little-endian 32-bit numbers.
 
     The tokenizer lower-cases, and never joins characters across white space or a
-    letter with punctuation. So words are encoded one by one and kept; the number of
-    kept words is bounded.
+    letter with punctuation. So words are encoded one by one, apart from punctuation
+    at their end, and kept in this dictionary; the number of kept words is bounded.
     """
 
     def __init__(self, tokenizer_json: str):
+        super().__init__()
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, pre_tokenizers
 
         self._tokenizer = Tokenizer.from_str(tokenizer_json)
-        self._known: dict[bytes, bytes] = {}
+        self._model = self._tokenizer.model
+        self._symbols = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
 
     def encode(self, text: bytes) -> bytes:
         # capitals could turn other text into a special token
         words = (text if b"<|" in text else text.lower()).split()
-        known = self._known
-        new = [w for w in set(words) if w not in known]
-        if new:
-            if len(known) > _CACHED_WORDS:
-                for word in list(known)[_CACHED_WORDS // 2:]:  # frequent words came early
-                    del known[word]
-                new = [w for w in set(words) if w not in known]
-            ended = [w for w in new if w[-1] in b".," and w[:-1].decode("utf-8", "replace").isalpha()]
-            single = {w[:-1] for w in ended} | {b".", b","} | set(new) - set(ended)
-            single = [w for w in single if w not in known]
-            found = self._tokenizer.encode_batch_fast([w.decode("utf-8", "replace") for w in single], add_special_tokens=False)
-            known.update((w, struct.pack(f"<{len(e)}I", *e.ids)) for w, e in zip(single, found))
-            known.update((w, known[w[:-1]] + known[w[-1:]]) for w in ended)
-            new += single
-        ids = b"".join([known[w] for w in words])
-        for word in new:
-            if len(word) > _LONGEST_CACHED:
-                known.pop(word, None)
+        return b"".join(map(self.__getitem__, words))
+
+    def __missing__(self, word: bytes) -> bytes:
+        text = word.decode("utf-8", "replace")
+        stem = text.rstrip(string.punctuation)
+        if len(stem) < len(text) and stem.isalpha():
+            at = len(stem) - len(text)
+            ids = self[word[:at]] + self[word[at:]]
+        elif _PLAIN_WORD(text):
+            found = self._model.tokenize(text if text.isascii() else self._symbols(text)[0][0])
+            ids = struct.pack(f"<{len(found)}I", *[token.id for token in found])
+        else:
+            found = self._tokenizer.encode(text, add_special_tokens=False).ids
+            ids = struct.pack(f"<{len(found)}I", *found)
+        if len(word) <= _LONGEST_CACHED:
+            if len(self) >= _CACHED_WORDS:
+                for old in list(self)[_CACHED_WORDS // 2:]:  # frequent words came early
+                    del self[old]
+            self[word] = ids
         return ids
 
 
