@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from visitlens.functions.labels import LABELS
 from visitlens.jobs import models as jobs
-from visitlens.plans import training
+from visitlens.plans import saved, training
 from visitlens.plans.models import end_to_end_predictions
 from visitlens.plans.stages import DomainStage
 
@@ -122,9 +122,8 @@ def test_select_best_reports_the_winner(spark, sf_small):
 def test_training_quarantine_holds_bad_lines_and_labels(spark, odd_dir):
     import json as _json
     from tests import rules
-    from visitlens.plans import saved
     jobs.train_basic_model(spark, odd_dir)
-    path = saved.model_path(spark, odd_dir, "basic") + "-quarantine"
+    path = saved.current_model(spark, odd_dir, "basic") + "-quarantine"
     got = Counter((r.line_no, r.reason) for r in spark.read.parquet(path).collect())
     exp = Counter()
     for r in spark.read.parquet(f"{odd_dir}/train_lines.parquet").collect():
@@ -135,3 +134,29 @@ def test_training_quarantine_holds_bad_lines_and_labels(spark, odd_dir):
         elif _json.loads(r.value).get("gender_age") not in LABELS:
             exp[(r.line_no, "invalid label")] += 1
     assert got == exp
+
+
+def test_scoring_uses_the_model_trained_last_and_never_trains(spark, sf_small, monkeypatch):
+    folder = os.path.join(tempfile.mkdtemp(prefix="tables-"), "copy")
+    os.symlink(sf_small, folder)
+    with pytest.raises(LookupError, match="train_tuned_model"):
+        jobs.score_history_table(spark, folder)
+    jobs.train_tuned_model(spark, folder)
+    first = saved.current_model(spark, folder, "tuned")
+    jobs.train_tuned_model(spark, folder)
+    last = saved.current_model(spark, folder, "tuned")
+    assert first != last
+    monkeypatch.setattr(training, "fit_stages", None)
+    histories = spark.read.parquet(f"{sf_small}/histories.parquet")
+    for path, given in ((last, None), (first, first)):
+        expected = end_to_end_predictions(training.load(path), histories, keep=("uid",), out="gender_age")
+        got = jobs.score_history_table(spark, folder, given)
+        assert Counter(map(tuple, got.collect())) == Counter(map(tuple, expected.collect()))
+
+
+def test_fits_keep_no_visits_in_memory(valid_rows, monkeypatch):
+    kept = []
+    persist = type(valid_rows).persist
+    monkeypatch.setattr(type(valid_rows), "persist", lambda df, *a: kept.append(df.columns) or persist(df, *a))
+    training.fit_end_to_end(valid_rows)
+    assert kept and not {"visits", "domains"} & {c for columns in kept for c in columns}

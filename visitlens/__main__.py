@@ -39,6 +39,7 @@ def main(argv: list[str] | None = None) -> None:
     run.add_argument("job")
     run.add_argument("data_dir")
     run.add_argument("--output")
+    run.add_argument("--model", help="saved model for a scoring job, instead of the one trained last")
     stream = sub.add_parser("stream")
     stream.add_argument("--servers", required=True)
     stream.add_argument("--topic", required=True)
@@ -53,7 +54,7 @@ def main(argv: list[str] | None = None) -> None:
 
     spark = build_session()
     if args.command == "run":
-        result = find_job(args.job)(spark, args.data_dir)
+        result = find_job(args.job)(spark, args.data_dir, **({"model_path": args.model} if args.model else {}))
         if args.output:
             result.write.mode("errorifexists").parquet(args.output)
         else:

@@ -101,7 +101,7 @@ def select_best_model(spark: SparkSession, data_dir: str, model_path: str | None
     results = training.cross_validate(rows, grid)
     best, mean = training.best_point(grid, results)
     model = training.fit_end_to_end(rows, grid[best])
-    path = model_path or saved.model_path(spark, data_dir, "best")
+    path = model_path or saved.new_model_path(spark, "best")
     training.save(model, path)
     hp = training.hyperparameters(training.load(path))
     return spark.createDataFrame(
@@ -130,7 +130,8 @@ def domain_stage(spark: SparkSession, data_dir: str) -> DataFrame:
     return stage.transform(read_table(spark, data_dir, "histories")).select("uid", "gender_age", "domains")
 
 
-# --- training jobs from JSON-lines files, and scoring with what they saved ---
+# --- training jobs from JSON-lines files, and scoring with what they saved, or with
+# the model at a given path ---
 
 def _lines_training(spark: SparkSession, data_dir: str, quarantine_path: str) -> DataFrame:
     """Histories read from the training lines; bad lines and invalid labels are
@@ -165,37 +166,27 @@ def _train_tuned(spark: SparkSession, data_dir: str, path: str) -> float:
 def train_basic_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and save the basic model from the JSON-lines files; the saved
     model's prediction for every training row."""
-    path = saved.model_path(spark, data_dir, "basic")
+    path = saved.new_model_path(spark, "basic")
     _train_basic(spark, data_dir, path)
-    saved.mark_trained(spark, data_dir, "basic", path)
+    saved.publish_model(spark, data_dir, "basic", path)
     rows = training.training_rows(json_lines.parse_history_lines(read_table(spark, data_dir, "train_lines")))
     return basic_predictions(training.load(path), rows, keep=("uid", "gender_age"))
 
 
 def train_tuned_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cross-validate, refit and save the tuned end-to-end model; report it."""
-    path = saved.model_path(spark, data_dir, "tuned")
+    path = saved.new_model_path(spark, "tuned")
     mean = _train_tuned(spark, data_dir, path)
-    saved.mark_trained(spark, data_dir, "tuned", path)
+    saved.publish_model(spark, data_dir, "tuned", path)
     hp = training.hyperparameters(training.load(path))
     return spark.createDataFrame(
         [(float(hp["regParam"]), int(hp["maxIter"]), float(hp["elasticNetParam"]), mean)],
         "reg_param double, max_iter int, elastic_net_param double, cv_accuracy double")
 
 
-def tuned_model_path(spark: SparkSession, data_dir: str) -> str:
-    """Path of the saved tuned model, training it first once per application."""
-    return saved.ensure_model(spark, data_dir, "tuned", _train_tuned)
-
-
-def basic_model_path(spark: SparkSession, data_dir: str) -> str:
-    """Path of the saved basic model, training it first once per application."""
-    return saved.ensure_model(spark, data_dir, "basic", _train_basic)
-
-
-def score_history_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_history_table(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """Batch-score the history table with the saved tuned model into a table."""
-    model = training.load(tuned_model_path(spark, data_dir))
+    model = training.load(model_path or saved.current_model(spark, data_dir, "tuned"))
     histories = read_table(spark, data_dir, "histories").drop("gender_age")
     out = saved.output_path(spark, data_dir, "history_predictions")
     (end_to_end_predictions(model, histories, keep=("uid",), out="gender_age")
@@ -203,9 +194,9 @@ def score_history_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
-def backfill_score_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+def backfill_score_messages(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """Re-score a stored topic dump in one batch with the saved tuned model."""
-    model = training.load(tuned_model_path(spark, data_dir))
+    model = training.load(model_path or saved.current_model(spark, data_dir, "tuned"))
     dump = read_table(spark, data_dir, "visit_messages")
     out = saved.output_path(spark, data_dir, "backfill_predictions")
     messages.rejected_messages(dump).write.mode("overwrite").parquet(out + "-rejects")
@@ -215,13 +206,13 @@ def backfill_score_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
-def score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_requests(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """Answer posted requests with the saved tuned model.
 
     Writes unparsable requests to a rejects table and one JSON-lines response
     per request (histories in pos order) to a responses table; returns one
     row per history."""
-    model = training.load(tuned_model_path(spark, data_dir))
+    model = training.load(model_path or saved.current_model(spark, data_dir, "tuned"))
     log = read_table(spark, data_dir, "request_log")
     out = saved.output_path(spark, data_dir, "request_responses")
     requests.rejected_requests(log).write.mode("overwrite").parquet(out + "-rejects")

@@ -14,9 +14,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from visitlens.jobs import models as model_jobs
 from visitlens.jobs import weights
-from visitlens.plans import training
+from visitlens.plans import saved, training
 from visitlens.session import fresh_path
 from visitlens.sources.tables import table_path
 from visitlens.streaming import scoring, sources
@@ -71,17 +70,17 @@ def predicted_label_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.select("gender_age", "messages", (F.col("messages") / total).alias("share"))
 
 
-def stream_score_kafka_append(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_score_kafka_append(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """Score the topic with the saved basic model, append mode."""
-    model = training.load(model_jobs.basic_model_path(spark, data_dir))
+    model = training.load(model_path or saved.current_model(spark, data_dir, "basic"))
     out = run_to_folder(topic_dump(spark, data_dir), scoring.model_scorer(model, "basic"),
                         spark, "basic-stream", output_mode="append")
     return scoring.read_predictions(spark, out)
 
 
-def stream_score_kafka_update(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_score_kafka_update(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """Score the topic with the saved tuned end-to-end model, update mode."""
-    model = training.load(model_jobs.tuned_model_path(spark, data_dir))
+    model = training.load(model_path or saved.current_model(spark, data_dir, "tuned"))
     out = run_to_folder(topic_dump(spark, data_dir), scoring.model_scorer(model, "end_to_end"),
                         spark, "tuned-stream", output_mode="update")
     return scoring.read_predictions(spark, out)

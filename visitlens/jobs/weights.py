@@ -18,17 +18,16 @@ def load_model(spark: SparkSession, data_dir: str) -> linear.LinearModel:
                                read_table(spark, data_dir, "class_bias"))
 
 
-def _scored_histories(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stored label and prediction of every history row."""
-    model = load_model(spark, data_dir)
-    histories = read_table(spark, data_dir, "histories")
-    return linear.predict(histories, model, visit_domains("visits"),
+def _scored(spark: SparkSession, data_dir: str, histories: DataFrame) -> DataFrame:
+    """Stored label and prediction of every row of ``histories``."""
+    return linear.predict(histories, load_model(spark, data_dir), visit_domains("visits"),
                           keep=("uid", "gender_age"), out="predicted")
 
 
 def score_given_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted class of every history row."""
-    return _scored_histories(spark, data_dir).select("uid", F.col("predicted").alias("gender_age"))
+    scored = _scored(spark, data_dir, read_table(spark, data_dir, "histories"))
+    return scored.select("uid", F.col("predicted").alias("gender_age"))
 
 
 def predict_class(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,7 +44,7 @@ def encode_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _valid_scored(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _scored_histories(spark, data_dir).where(is_valid_label("gender_age"))
+    return _scored(spark, data_dir, read_table(spark, data_dir, "histories").where(is_valid_label("gender_age")))
 
 
 def accuracy_given_weights(spark: SparkSession, data_dir: str) -> DataFrame:

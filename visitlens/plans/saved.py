@@ -1,25 +1,21 @@
-"""Where trained models live, and training them once per application.
-
-Scoring jobs use the model a training job saved. ``ensure_model`` returns
-the saved path for (data folder, kind), training and saving first if this
-application has not done so yet. Models and output tables are stored under
-the shared working folder (``spark.checkpoint.dir``), so every executor can
-read them, in folders named for the data folder and the application: a
-rerun within an application replaces its own earlier output, and nothing
-another run wrote is ever replaced.
+"""Where trained models and output tables live.
+
+Both are stored under the shared working folder (``spark.checkpoint.dir``). Each
+training saves to a new folder and then publishes it as the current model of its
+kind for its data folder. Scoring jobs, in this application or a later one, load the
+current model and never train. Nothing that another run wrote is overwritten.
 """
 
 from __future__ import annotations
 
 import hashlib
 import os
-from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from visitlens.session import work_dir
-
-_TRAINED: dict[tuple[str, str, str], str] = {}
+from visitlens.session import fresh_path, work_dir
 
 
 def _tag(spark: SparkSession, data_dir: str) -> str:
@@ -27,9 +23,32 @@ def _tag(spark: SparkSession, data_dir: str) -> str:
     return hashlib.sha1(key.encode()).hexdigest()[:12]
 
 
-def model_path(spark: SparkSession, data_dir: str, kind: str) -> str:
-    """Where this application saves a model of the given kind."""
-    return os.path.join(work_dir(spark), "models", f"{kind}-{_tag(spark, data_dir)}")
+def _versions_path(spark: SparkSession, data_dir: str, kind: str) -> str:
+    tag = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
+    return os.path.join(work_dir(spark), "models", f"{kind}-{tag}-versions")
+
+
+def new_model_path(spark: SparkSession, kind: str) -> str:
+    """An unused path for a model about to be trained."""
+    return fresh_path(spark, f"models/{kind}")
+
+
+def publish_model(spark: SparkSession, data_dir: str, kind: str, path: str) -> None:
+    """Make the model saved at ``path`` the current one of its kind for ``data_dir``."""
+    version = spark.range(1).select(F.lit(path).alias("path"), F.current_timestamp().alias("saved_at"))
+    version.write.mode("append").parquet(_versions_path(spark, data_dir, kind))
+
+
+def current_model(spark: SparkSession, data_dir: str, kind: str) -> str:
+    """Path of the model of this kind published last; LookupError if there is none."""
+    try:
+        versions = spark.read.parquet(_versions_path(spark, data_dir, kind))
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        raise LookupError(f"no {kind} model has been trained on {data_dir}: run train_{kind}_model first, "
+                          "or pass the path of a saved model") from error
+    return versions.agg(F.max_by("path", "saved_at")).first()[0]
 
 
 def output_path(spark: SparkSession, data_dir: str, name: str) -> str:
@@ -40,19 +59,3 @@ def output_path(spark: SparkSession, data_dir: str, name: str) -> str:
 def keep_rejects(rejects: DataFrame, data_dir: str, name: str) -> None:
     """Write the rows a job leaves out to output table ``name``, for later inspection."""
     rejects.write.mode("overwrite").parquet(output_path(rejects.sparkSession, data_dir, name))
-
-
-def ensure_model(spark: SparkSession, data_dir: str, kind: str,
-                 train: Callable[[SparkSession, str, str], object]) -> str:
-    """Saved path of a model kind, training it first if this application has not."""
-    key = (spark.sparkContext.applicationId, os.path.abspath(data_dir), kind)
-    if key not in _TRAINED:
-        path = model_path(spark, data_dir, kind)
-        train(spark, data_dir, path)
-        _TRAINED[key] = path
-    return _TRAINED[key]
-
-
-def mark_trained(spark: SparkSession, data_dir: str, kind: str, path: str) -> None:
-    """Record that a model kind was saved at ``path`` in this application."""
-    _TRAINED[(spark.sparkContext.applicationId, os.path.abspath(data_dir), kind)] = path

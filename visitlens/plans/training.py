@@ -48,37 +48,23 @@ def training_rows(histories: DataFrame) -> DataFrame:
     return histories.where(is_valid_label("gender_age"))
 
 
-# Rows per partition for the iterative logistic-regression fits. Each
-# iteration is one distributed pass; on small data the per-task overhead
-# dominates, so the training set is packed into fewer partitions. Large
-# inputs already have at least this many rows per partition and are left as
-# they are.
-ROWS_PER_PARTITION = 200_000
-
-
-def right_size(df: DataFrame, rows: int) -> DataFrame:
-    """Fewer partitions for an iterative fit when the data is small."""
-    target = max(1, -(-rows // ROWS_PER_PARTITION))
-    if target < df.rdd.getNumPartitions():
-        return df.repartition(target)
-    return df
-
-
 def fit_stages(rows: DataFrame, feature_stages: list, lr: LogisticRegression,
                 after: list) -> PipelineModel:
-    """Fit feature stages in parallel, the classifier on right-sized features,
+    """Fit feature stages in parallel, the classifier on their features,
     and assemble the fitted stages into one PipelineModel.
 
-    The rows are persisted once, after the stateless stages and before the
-    first estimator, so domain extraction runs once for all fitting passes.
+    The columns that later stages read are persisted once, after the stateless
+    stages and before the first estimator, so domain extraction runs once for all
+    fitting passes and no visits are kept.
     """
     fitted, persisted = [], []
     data = rows
     try:
-        for stage in feature_stages:
+        for at, stage in enumerate(feature_stages):
             if hasattr(stage, "fit"):
                 if not persisted:
-                    data = data.persist(StorageLevel.MEMORY_AND_DISK)
+                    read = {later.getInputCol() for later in feature_stages[at:]} | {lr.getLabelCol()}
+                    data = data.select(*[c for c in data.columns if c in read]).persist(StorageLevel.MEMORY_AND_DISK)
                     persisted.append(data)
                 model = stage.fit(data)
             else:
@@ -86,8 +72,7 @@ def fit_stages(rows: DataFrame, feature_stages: list, lr: LogisticRegression,
             data = model.transform(data)
             fitted.append(model)
         # Only the label and features are kept for the iterations, persisted once.
-        train = (right_size(data.select(lr.getLabelCol(), lr.getFeaturesCol()), rows.count())
-                 .persist(StorageLevel.MEMORY_AND_DISK))
+        train = data.select(lr.getLabelCol(), lr.getFeaturesCol()).persist(StorageLevel.MEMORY_AND_DISK)
         persisted.append(train)
         lr_model = lr.fit(train)
     finally:
@@ -157,7 +142,7 @@ def cross_validate(rows: DataFrame, grid: list[dict], k: int = NUM_FOLDS,
             train = data.where(F.col("fold") != fold)
             test = data.where(F.col("fold") == fold)
             vocab = StableVocabulary(inputCol="tokens", outputCol="features").fit(train)
-            train_f = right_size(vocab.transform(train).select("label", "features"), train.count())
+            train_f = vocab.transform(train).select("label", "features")
             test_f = vocab.transform(test).select("label", "features")
             folds.append((train_f.persist(StorageLevel.MEMORY_AND_DISK),
                           test_f.persist(StorageLevel.MEMORY_AND_DISK)))
