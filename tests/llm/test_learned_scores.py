@@ -26,6 +26,22 @@ def test_language_model_counts_and_base_scores(spark):
         assert math.isclose(row.base_score, base, rel_tol=1e-9) and row.score < 0
 
 
+def test_rare_predecessors_have_pair_estimates(spark, monkeypatch):
+    r = random.Random(7)
+    texts = [None, "never seen before"] + [" ".join(r.choice("abcdefghij") * r.choice([1, 1, 2]) for _ in range(r.randint(0, 60))) for _ in range(90)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    scores = lambda: {row.doc_id: row for row in ngrams.score_texts(docs, F.col("doc_id") % 5 != 1).collect()}
+    all_frequent = scores()
+    monkeypatch.setattr(ngrams, "FREQUENT_SHARE", 0.05)
+    monkeypatch.setattr(ngrams, "_TOKENS_IN_BUCKET", 400)
+    some_rare = scores()
+    assert len(some_rare) == len(texts)
+    for doc_id, row in all_frequent.items():
+        other = some_rare[doc_id]
+        assert (row.n_tokens, row.n_known) == (other.n_tokens, other.n_known)
+        assert math.isclose(row.score, other.score, abs_tol=1e-3) and math.isclose(row.base_score, other.base_score, rel_tol=1e-9)
+
+
 def test_classifiers_on_texts_they_have_not_seen(spark):
     r = random.Random(6)
     word = lambda: "".join(r.choice("abcdefghij") for _ in range(6))

@@ -8,7 +8,9 @@ out in turn and predicted from all others.
 
 Texts are read twice and never moved. Each task packs its pairs, by document, into
 compressed blocks that are dealt out by word; where the blocks of a word meet, its
-counts are complete. What comes back are compressed sums for the documents of a block.
+counts are complete. Counts of frequent predecessors are sent to all tasks; pairs after
+a rare one go on, with the counts of pair and word, to where all pairs of that predecessor
+meet. What comes back are compressed sums for the documents of a block.
 """
 
 from __future__ import annotations
@@ -28,9 +30,11 @@ from visitlens.llm.common import stored
 #: Number of the token that ends, and in front of the first word begins, every text.
 END = 0
 ADDED = 0.1
-#: A predecessor has an estimate of its own if it makes up this share of all tokens,
-#: so at most a million of them are sent to the tasks.
-CONTEXT_SHARE = 1e-6
+#: Words that make up this share of all tokens are frequent: their counts are sent to
+#: the tasks, at most a million. Counts of all others are found by shuffling.
+FREQUENT_SHARE = 1e-6
+#: Marks the number of a rare predecessor; frequent ones are numbered by rank.
+_RARE = np.uint64(1 << 63)
 _TOKENS_AT_ONCE = 1_500_000
 _TOKENS_IN_BUCKET = 2_000_000
 _CACHED_WORDS = 300_000
@@ -81,11 +85,12 @@ def _from_planes(raw: bytes, kind: type, size: int, start: int) -> np.ndarray:
 def _pack(word: np.ndarray, before: np.ndarray, doc: np.ndarray, hot: np.ndarray, buckets: int) -> Iterator[tuple[int, bytes, int]]:
     """Blocks (bucket, compressed columns, rows) of different (word, predecessor, document).
 
-    Words go to one bucket each, but ``hot`` ones are dealt out by pair.
+    Words go to one bucket each, but ``hot`` ones are dealt out by pair. Rows come in order of
+    documents. Hashes of rare predecessors follow the columns.
     """
-    mixed = word ^ np.where(np.isin(word, hot), (before + 2).astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15), np.uint64(0))
+    mixed = word ^ np.where(np.isin(word, hot), (before + np.uint64(2)) * np.uint64(0x9E3779B97F4A7C15), np.uint64(0))
     bucket = (mixed >> np.uint64(20)) % np.uint64(buckets)
-    order = np.lexsort((doc, before, word, bucket))
+    order = np.lexsort((before, word, bucket.astype(np.uint16) if buckets < 1 << 16 else bucket))
     bucket, word, before, doc = bucket[order], word[order], before[order], doc[order]
     new = np.ones(len(word), bool)
     new[1:] = (word[1:] != word[:-1]) | (before[1:] != before[:-1]) | (doc[1:] != doc[:-1])
@@ -96,7 +101,9 @@ def _pack(word: np.ndarray, before: np.ndarray, doc: np.ndarray, hot: np.ndarray
     for number in range(buckets):
         part = slice(edges[number], edges[number + 1])
         if part.stop > part.start:
-            raw = word[part].tobytes() + _planes(before[part] + np.int32(1)) + _planes(doc[part]) + _planes(times[part])
+            rare = before[part] >= _RARE
+            rank = np.where(rare, 0, before[part] + np.uint64(1)).astype(np.uint32)
+            raw = word[part].tobytes() + _planes(rank) + _planes(doc[part]) + _planes(times[part]) + before[part][rare].tobytes()
             yield number, pa.compress(raw, codec="zstd", asbytes=True), part.stop - part.start
 
 
@@ -107,7 +114,7 @@ def pair_blocks(docs: DataFrame, known: np.ndarray, rank: np.ndarray, logs: np.n
     """Blocks of pairs dealt out by word; bucket -1 lists the documents of each block.
 
     ``rank`` numbers the ``known`` words by falling frequency, so that predecessors
-    are mostly small numbers. ``logs`` are the words' own log probabilities; the list of
+    are mostly small numbers; others keep their hash. ``logs`` are the words' own log probabilities; the list of
     documents holds their sums and the numbers of tokens.
     """
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -121,7 +128,7 @@ def pair_blocks(docs: DataFrame, known: np.ndarray, rank: np.ndarray, logs: np.n
             doc = np.repeat(np.arange(len(tokens), dtype=np.uint16), [len(t) for t in tokens])
             at = np.minimum(np.searchsorted(known, word), len(known) - 1)
             common = known[at] == word
-            number = np.where(common, rank[at], -1).astype(np.int32)
+            number = np.where(common, rank[at].astype(np.uint64), word | _RARE)
             before = np.concatenate([number[-1:], number[:-1]])  # a text begins after the end of another
             found = list(_pack(word, before, doc, hot, buckets))
             sums = np.stack([np.bincount(doc), np.bincount(doc, np.where(common, logs[at], 0.0))])
@@ -147,29 +154,75 @@ def pair_blocks(docs: DataFrame, known: np.ndarray, rank: np.ndarray, logs: np.n
 
 
 class _Bucket:
-    """All pairs of a bucket, sorted by word and predecessor, with their training counts."""
+    """All pairs of a bucket, sorted by word and predecessor, with their training counts.
+
+    Pairs after a rare predecessor (``rare``) lack its count; ``followers`` passes them on.
+    """
 
     def __init__(self, blocks: pa.Table, known: np.ndarray, counts: np.ndarray, ranked: np.ndarray):
+        self.starts = np.unique(blocks.column("first").to_numpy())
         parts = []
         for first, train, size, data in zip(*(blocks.column(c).to_pylist() for c in ("first", "train", "size", "data"))):
-            raw = pa.decompress(data, decompressed_size=18 * size, codec="zstd", asbytes=True)
+            raw = pa.input_stream(pa.py_buffer(data), compression="zstd").read()
             doc = _from_planes(raw, np.uint16, size, 12)
-            before = _from_planes(raw, np.int32, size, 8) - np.int32(1)
+            before = _from_planes(raw, np.uint32, size, 8).astype(np.uint64)
+            rare = before == 0
+            before -= np.uint64(1)
+            before[rare] = np.frombuffer(raw, np.uint64, offset=18 * size)
             parts.append((np.frombuffer(raw, np.uint64, size), before, first + doc.astype(np.int64),
                           _from_planes(raw, np.uint32, size, 14), np.array(train, bool)[doc]))
         word, before, self.row, self.times, train = (np.concatenate(c) for c in zip(*parts))
         order = np.lexsort((before, word))
         word, before, self.row, self.times = word[order], before[order], self.row[order], self.times[order]
-        learned = np.where(train[order], self.times, 0)
+        self.before = before
+        self.learned_times = learned = np.where(train[order], self.times, 0)
         new_word = np.append(True, word[1:] != word[:-1])
         new_pair = new_word | np.append(True, before[1:] != before[:-1])
         self.pair = np.cumsum(new_pair) - 1
-        self.pair_count = np.bincount(self.pair, learned)
+        self.pair_count = self.learned = np.bincount(self.pair, learned)
         own = np.bincount(np.cumsum(new_word) - 1, learned)[(np.cumsum(new_word) - 1)[new_pair]]
         at = np.minimum(np.searchsorted(known, word[new_pair]), len(known) - 1)
         self.common = known[at] == word[new_pair]
         self.count = np.where(self.common, counts[at], own)
-        self.before_count = np.where(before[new_pair] >= 0, ranked[before[new_pair]], 0)
+        self.unseen = self.count == 0
+        self.rare = before[new_pair] >= _RARE
+        self.before_count = np.where(self.rare, 0, ranked[np.where(self.rare, 0, before[new_pair]).astype(np.int64)])
+
+    def followers(self, buckets: int) -> pa.Table:
+        """Pairs after rare predecessors, in a compressed block for each bucket of predecessors."""
+        rare = np.flatnonzero(self.rare[self.pair])
+        bucket = (self.before[rare] >> np.uint64(20)) % np.uint64(buckets)
+        order = np.lexsort((self.before[rare], bucket))
+        rare, edges = rare[order], np.searchsorted(bucket[order], np.arange(buckets + 1, dtype=np.uint64))
+        pair, row = self.pair[rare], self.row[rare]
+        first = self.starts[np.searchsorted(self.starts, row, "right") - 1]
+        columns = (self.before[rare], first, row - first, self.pair_count[pair], self.count[pair], self.times[rare], self.learned_times[rare])
+        columns = [c.astype(kind) for c, kind in zip(columns, _Followers.KINDS)]
+        filled = np.flatnonzero(np.diff(edges))
+        packed = [pa.compress(b"".join(_planes(c[edges[n]:edges[n + 1]]) for c in columns), codec="zstd", asbytes=True) for n in filled]
+        return pa.table({"bucket": pa.array(filled, pa.int32()), "size": np.diff(edges)[filled], "data": pa.array(packed, pa.binary())})
+
+
+class _Followers:
+    """All pairs of some rare predecessors, a row for each document, with the same counts as in ``_Bucket``.
+
+    Words alone were scored where their own counts met.
+    """
+
+    KINDS = (np.uint64, np.int64, np.uint16, np.int64, np.int64, np.uint32, np.uint32)
+
+    def __init__(self, blocks: pa.Table):
+        parts = []
+        for size, data in zip(blocks.column("size").to_pylist(), blocks.column("data").to_pylist()):
+            raw = pa.decompress(data, decompressed_size=42 * size, codec="zstd", asbytes=True)
+            parts.append([_from_planes(raw, kind, size, start) for kind, start in zip(self.KINDS, (0, 8, 16, 18, 26, 34, 38))])
+        before, first, doc, self.pair_count, self.count, self.times, self.learned = (np.concatenate(c) for c in zip(*parts))
+        self.starts, self.row = np.unique(first), first + doc
+        at = np.unique(before, return_inverse=True)[1]
+        self.before_count = np.bincount(at, self.learned)[at]  # each occurrence has one follower
+        self.pair = np.arange(len(before))
+        self.common = np.ones(len(before), bool)
+        self.unseen = self.rare = ~self.common
 
 
 def _each_bucket(use: Callable[[pa.Table], pa.Table]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
@@ -224,7 +277,7 @@ def score_texts(docs: DataFrame, train: Column, id_col: str = "doc_id", text_col
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("binary").alias("text"), F.coalesce(train, F.lit(False)).alias("train"))
     words = stored(word_counts(rows))
     total, different = words.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
-    frequent = words.where((F.col("count") >= total * CONTEXT_SHARE) | (F.col("word") == END)).toArrow()
+    frequent = words.where((F.col("count") >= total * FREQUENT_SHARE) | (F.col("word") == END)).toArrow()
     known = frequent.column("word").to_numpy().view(np.uint64)
     known, counts = (known, frequent.column("count").to_numpy()) if len(known) else (np.zeros(1, np.uint64), np.zeros(1, np.int64))
     order = np.argsort(known)
@@ -237,29 +290,42 @@ def score_texts(docs: DataFrame, train: Column, id_col: str = "doc_id", text_col
     blocks = pair_blocks(rows, known, rank, np.log10(share(counts)), hot, buckets).repartition(buckets + 1, "bucket").sortWithinPartitions("bucket")
     blocks = stored(blocks)  # read twice; the blocks of a bucket stay together
 
-    def compare(table: pa.Table) -> pa.Table:
-        held = _Bucket(table, known, counts, ranked)
+    def compare(held: _Bucket | _Followers) -> pa.Table:
         seen = (held.before_count > 1) & (held.pair_count > 0)
         pairs, before, count = held.pair_count[seen], held.before_count[seen], held.count[seen]
         ratio = (pairs - 1) / (before - 1) / share(count - 1)
         step = np.where(ratio > 0, np.round(_STEPS * np.log2(np.maximum(ratio, 1e-30))), -10_000).astype(np.int64)
         keys, at = np.unique(_level(before) << 32 | step + 20_000, return_inverse=True)
-        return pa.table({"level": keys >> 32, "step": (keys & 0xFFFFFFFF) - 20_000, "n": np.bincount(at, pairs, len(keys))})
+        return pa.table({"level": keys >> 32, "step": (keys & 0xFFFFFFFF) - 20_000, "n": np.bincount(at, held.learned[seen], len(keys))})
+
+    def compare_and_pass_on(table: pa.Table) -> pa.Table:
+        held = _Bucket(table, known, counts, ranked)
+        compared = compare(held)
+        compared = compared.append_column("bucket", pa.array(np.full(len(compared), -1), pa.int32()))
+        both = pa.concat_tables([held.followers(after_rare), compared], promote_options="default")
+        return both.select(["bucket", "size", "data", "level", "step", "n"])
 
     dealt = blocks.where("bucket >= 0")
-    histogram = dealt.mapInArrow(_each_bucket(compare), "level long, step long, n double").groupBy("level", "step").agg(F.sum("n").alias("n")).collect()
+    after_rare = math.ceil(max(total - int(counts.sum()), 1) / _TOKENS_IN_BUCKET)
+    steps = "level long, step long, n double"
+    passed = dealt.mapInArrow(_each_bucket(compare_and_pass_on), f"bucket int, size long, data binary, {steps}")
+    passed = stored(passed.repartition(after_rare + 1, "bucket").sortWithinPartitions("bucket"))
+    followers = passed.where("bucket >= 0").select("bucket", "size", "data")
+    histogram = passed.where("bucket = -1").select("level", "step", "n").union(
+        followers.mapInArrow(_each_bucket(lambda table: compare(_Followers(table))), steps))
+    histogram = histogram.groupBy("level", "step").agg(F.sum("n").alias("n")).collect()
     weights = learn_weights([(level, None if step == -10_000 else step, n) for level, step, n in histogram])
 
-    def score(table: pa.Table) -> pa.Table:
-        held = _Bucket(table, known, counts, ranked)
+    def score(held: _Bucket | _Followers) -> pa.Table:
         alone = share(held.count)
         weight = np.where(held.before_count > 0, weights[_level(held.before_count)], 0.0)
         mixed = weight * held.pair_count / np.maximum(held.before_count, 1) + (1 - weight) * alone
+        mixed[held.rare] = 1.0  # scored among the followers
         found, at = np.unique(held.row, return_inverse=True)
         total_of = lambda value: np.bincount(at, held.times * value[held.pair], len(found))
-        sums = [total_of(np.where(held.common, 0.0, np.log10(alone))), total_of(held.count == 0).astype(np.uint64),
+        sums = [total_of(np.where(held.common, 0.0, np.log10(alone))), total_of(held.unseen).astype(np.uint64),
                 np.rint(total_of(-np.log10(mixed)) * _PARTS).astype(np.uint64)]
-        starts = np.unique(table.column("first").to_numpy())
+        starts = held.starts
         edges = np.append(np.searchsorted(found, starts), len(found))
         packed = []
         for start, low, high in zip(starts, edges, edges[1:]):
@@ -284,7 +350,9 @@ def score_texts(docs: DataFrame, train: Column, id_col: str = "doc_id", text_col
                          "base": base + rare, "mixed": -mixed / _PARTS})
 
     id_type = rows.schema["id"].dataType.simpleString()
-    sums = dealt.mapInArrow(_each_bucket(score), "first long, size long, data binary")
+    parts = "first long, size long, data binary"
+    sums = dealt.mapInArrow(_each_bucket(lambda table: score(_Bucket(table, known, counts, ranked))), parts).union(
+        followers.mapInArrow(_each_bucket(lambda table: score(_Followers(table))), parts))
     lists = blocks.where("bucket = -1").select("first", "ids", "size", "data")
     scored = lists.unionByName(sums, allowMissingColumns=True).repartition("first").sortWithinPartitions("first").mapInArrow(
         _each_bucket(gather), f"id {id_type}, tokens long, seen long, base double, mixed double")
