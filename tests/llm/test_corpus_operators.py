@@ -37,6 +37,15 @@ def test_exact_duplicates_match_grouping_in_python(spark):
         assert {r.doc_id: (r.keep_id, r.group_size, r.kept, r.text_sha256) for r in got} == want
 
 
+@pytest.mark.parametrize("drop", [exact.drop_duplicates, simhash.drop_near_duplicates])
+def test_copies_are_dropped_by_row(spark, drop):
+    one, two, three, four = (" ".join(f"{name}{i}" for i in range(40)) for name in ("red", "green", "blue", "grey"))
+    rows = [(None, one), (5, one), (None, two), (7, three), (7, four), (9, three), (6, four), (None, "x y"), (None, "x y"), (3, "z"), (3, "z")]
+    kept = drop(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(r.text for r in kept) == sorted([one, two, three, four, "x y", "z"])
+    assert {r.text: r.doc_id for r in kept}[one] == 5
+
+
 def test_close_fingerprints_share_a_key():
     r = np.random.default_rng(2)
     a = r.integers(0, 2**64, 3000, dtype=np.uint64)

@@ -40,13 +40,21 @@ def broadcast_if_small(df: DataFrame, most: int = BROADCAST_ROWS) -> DataFrame:
     return F.broadcast(df) if df.limit(most + 1).count() <= most else df
 
 
-def without_ids(docs: DataFrame, dropped: DataFrame, id_col: str = "doc_id") -> DataFrame:
-    """Rows of ``docs`` whose id is not in the stored one-column table ``dropped``.
+def without_copies(docs: DataFrame, copies: DataFrame, digest: Column, id_col: str = "doc_id") -> DataFrame:
+    """Rows of ``docs`` without those that lost to another row of their group.
 
-    A null id is an id like any other.
+    Rows are known by id and ``digest`` of their text, as ids can be null or repeated.
+    The stored table ``copies`` has the columns id, digest and stays: all rows with
+    that id and digest go, or, with ``stays``, all but one.
     """
-    gone = broadcast_if_small(dropped.toDF("_dropped_id"))
-    return docs.join(gone, docs[id_col].eqNullSafe(gone["_dropped_id"]), "left_anti")
+    listed = broadcast_if_small(copies.toDF("_copy_id", "_copy_digest", "_stays"))
+    same = docs[id_col].eqNullSafe(F.col("_copy_id")) & (digest == F.col("_copy_digest"))
+    rest = docs.join(listed, same, "left_anti")
+    alike = copies.toDF("_copy_id", "_copy_digest", "_stays").where("_stays")
+    if alike.isEmpty():
+        return rest
+    one = docs.join(broadcast_if_small(alike), same).dropDuplicates(["_copy_id", "_copy_digest"])
+    return rest.unionByName(one.drop("_copy_id", "_copy_digest", "_stays"))
 
 
 def components(links: DataFrame) -> DataFrame:

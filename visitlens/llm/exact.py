@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from visitlens.llm.common import broadcast_if_small, lower_ascii, stored, without_ids
+from visitlens.llm.common import broadcast_if_small, lower_ascii, stored, without_copies
 
 #: Bits of the largest directory; it has at most 2 ** MOST_DEPTH entries.
 MOST_DEPTH = 12
@@ -76,6 +76,8 @@ def duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
 
 
 def drop_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Rows of ``docs`` without exact copies: of equal texts the largest id stays."""
-    found = duplicates(docs, id_col, text_col)
-    return without_ids(docs, stored(found.where(~F.col("kept")).select(id_col)), id_col)
+    """Rows of ``docs`` without exact copies: of equal texts one row with the largest id stays."""
+    found = duplicates(docs, id_col, text_col).where("group_size > 1")
+    copies = found.groupBy(id_col, "text_sha256", "kept").agg(F.count("*").alias("rows")).where("not kept or rows > 1")
+    digest = F.sha2(lower_ascii(F.coalesce(docs[text_col], F.lit(""))), 256)
+    return without_copies(docs, stored(copies.select(id_col, "text_sha256", "kept")), digest, id_col)

@@ -26,10 +26,10 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from visitlens.llm.common import components, stored, without_ids
+from visitlens.llm.common import components, stored, without_copies
 
 MOST_BITS = 4
 SEED = 42
@@ -64,14 +64,18 @@ def fingerprint(text: bytes | None, shingle_words: int) -> int:
 
 
 def fingerprints(docs: DataFrame, shingle_words: int = 4, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """(id, fingerprint as a signed long) of every row; null text counts as empty."""
+    """(id, fingerprint as a signed long, digest of the text) of every row; null text counts as empty."""
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             prints = np.array([fingerprint(text.as_py(), shingle_words) for text in batch.column(1)], np.uint64)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(prints.view(np.int64))], ["id", "fingerprint"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(prints.view(np.int64)), batch.column(2)], ["id", "fingerprint", "digest"])
 
-    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("binary").alias("text"))
-    return rows.mapInArrow(compute, f"id {rows.schema['id'].dataType.simpleString()}, fingerprint long")
+    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("binary").alias("text"), _digest(F.col(text_col)).alias("digest"))
+    return rows.mapInArrow(compute, f"id {rows.schema['id'].dataType.simpleString()}, fingerprint long, digest long")
+
+
+def _digest(text: Column) -> Column:
+    return F.xxhash64(F.coalesce(text, F.lit("")))
 
 
 def _syndrome_table() -> tuple[np.ndarray, np.ndarray]:
@@ -283,19 +287,31 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 4, most_bits: int = MO
     than all others; a group of them alone has a null component_id. A repeated id
     gives a row for each of its rows. Other columns are not read.
     """
+    found = _grouped(docs, shingle_words, most_bits, id_col, text_col, most_rows)
+    return found.select(F.col("id").alias(id_col), "fingerprint", "component_id")
+
+
+def _grouped(docs: DataFrame, shingle_words: int, most_bits: int, id_col: str, text_col: str, most_rows: int = BLOCK) -> DataFrame:
+    """(id, fingerprint, digest, root, component_id) of every row; ``root`` is the same in a group only."""
     prints = stored(fingerprints(docs, shingle_words, id_col, text_col))
     different = stored(prints.groupBy("fingerprint").agg(F.min("id").alias("low")))
     roots = components(close_links(different.select("fingerprint"), most_bits, most_rows))
     grouped = different.join(roots, different["fingerprint"] == roots["node"], "left").select(
         "fingerprint", "low", F.coalesce("root", "fingerprint").alias("root"))
     lowest = grouped.groupBy("root").agg(F.min("low").alias("component_id"))
-    named = stored(grouped.join(lowest, "root").select(F.col("fingerprint").alias("known"), "component_id"))
-    return prints.join(named, F.col("fingerprint") == F.col("known")).select(
-        F.col("id").alias(id_col), "fingerprint", "component_id")
+    named = stored(grouped.join(lowest, "root").select(F.col("fingerprint").alias("known"), "root", "component_id"))
+    return prints.join(named, F.col("fingerprint") == F.col("known")).drop("known")
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, most_bits: int = MOST_BITS,
                          id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Rows of ``docs`` without near duplicates: of each group the smallest id stays."""
-    found = near_duplicates(docs, shingle_words, most_bits, id_col, text_col)
-    return without_ids(docs, stored(found.where(~F.col(id_col).eqNullSafe(F.col("component_id"))).select(id_col)), id_col)
+    """Rows of ``docs`` without near duplicates: of each group one row with the smallest id stays."""
+    found = _grouped(docs, shingle_words, most_bits, id_col, text_col)
+    lowest = found.where(F.col("id").eqNullSafe(F.col("component_id"))).groupBy("root").agg(
+        F.min("digest").alias("first"), F.count("*").alias("rows"))
+    several = lowest.where("rows > 1").select(F.col("root").alias("shared"), "first")
+    rows = found.join(several, F.col("root") == F.col("shared"), "left")
+    stays = F.col("id").eqNullSafe(F.col("component_id")) & (F.col("first").isNull() | (F.col("digest") == F.col("first")))
+    copies = rows.where(~stays | F.col("first").isNotNull()).groupBy("id", "digest", stays.alias("stays")).agg(F.count("*").alias("rows"))
+    copies = stored(copies.where("not stays or rows > 1").select("id", "digest", "stays"))
+    return without_copies(docs, copies, _digest(docs[text_col]), id_col)
