@@ -60,3 +60,9 @@ def test_classifiers_on_texts_they_have_not_seen(spark):
         held_out = [x for x in scored if 300 <= x.doc_id < 400]
         assert sum((x.score >= 0.5) == (x[label] == 1) for x in held_out) >= 97
         score(docs, model(labelled_sample(docs.select("doc_id", "text"), learn.limit(0), label))).collect()
+
+
+def test_quality_features_cover_texts_without_spaces():
+    start = "漢字" * 100
+    plain, noisy = (quality.features((start + end).encode(), quality._Shapes()) for end in ("漢字" * 100, "#1%A" * 50))
+    assert set(plain.tolist()) != set(noisy.tolist())

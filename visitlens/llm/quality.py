@@ -23,28 +23,41 @@ from pyspark.sql import functions as F
 
 _BUCKETS = 1 << 18
 _CACHED_WORDS = 300_000
+#: Words of more bytes, as in scripts without spaces, are taken in parts of this many characters.
+_LONG_WORD, _PART = 100, 32
 _KINDS = ((re.compile(r"[^\W\d_A-Z]+"), "a"), (re.compile(r"[A-Z]+"), "A"), (re.compile(r"\d+"), "0"), (re.compile(r"(\W)\1+"), r"\1"))
 
 
 class _Shapes(dict):
-    """Numbers of word shapes, computed when first asked for."""
+    """Numbers of word shapes, computed when first asked for; parts of long words (str) are not kept."""
 
-    def __missing__(self, word: bytes) -> int:
-        if len(self) >= _CACHED_WORDS:
-            self.clear()
-        shape = word[:100].decode("utf-8", "replace")
+    def __missing__(self, word: bytes | str) -> int:
+        shape = word if isinstance(word, str) else word.decode("utf-8", "replace")
         upper = shape.isupper() and len(shape) > 1
         for pattern, kind in _KINDS:
             shape = pattern.sub(kind, shape)
-        number = self[word] = zlib.crc32((shape + "^" * upper).encode())
+        number = zlib.crc32((shape + "^" * upper).encode())
+        if isinstance(word, bytes):
+            if len(self) >= _CACHED_WORDS:
+                self.clear()
+            self[word] = number
         return number
 
 
+def _parts(word: bytes) -> list[bytes] | list[str]:
+    if len(word) <= _LONG_WORD:
+        return [word]
+    whole = word.decode("utf-8", "replace")
+    return [whole[at:at + _PART] for at in range(0, len(whole), _PART)]
+
+
 def features(text: bytes | None, shapes: dict) -> np.ndarray:
     """Different features of a whole text; null is empty."""
     words = (text or b"").split()
     if not words:
         return np.zeros(1, np.int64)
+    if len(max(words, key=len)) > _LONG_WORD:
+        words = [part for word in words for part in _parts(word)]
     one = np.fromiter(map(shapes.__getitem__, words), np.uint64, len(words))
     two = one[1:] * np.uint64(31) + one[:-1] + np.uint64(1)
     three = two[1:] * np.uint64(37) + one[:-2] + np.uint64(2)
