@@ -134,3 +134,11 @@ def test_sketch_recovers_the_differing_paragraphs(spark):
     for r in df.select("a.digests", F.col("b.digests").alias("other"), sketch.likeness(F.col("a"), F.col("b")).alias("like")).collect():
         a, b = set(r.digests), set(r.other)
         assert r.like == pytest.approx(len(a & b) / len(a | b) if a | b else 1.0)
+
+
+def test_versions_of_different_length_share_paragraphs(spark):
+    r = random.Random(8)
+    long = " ".join("".join(r.choices("abcdefghij", k=5)) for _ in range(75))
+    rows = [(long, long[:300]), (long, long[150:]), (long[:399], long[:401])]
+    df = spark.createDataFrame(rows, "a string, b string").select(sketch.likeness(sketch.sketch(F.col("a")), sketch.sketch(F.col("b"))).alias("like"))
+    assert all(row.like > 0.35 for row in df.collect())

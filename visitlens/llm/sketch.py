@@ -21,6 +21,8 @@ from pyspark.sql import functions as F
 
 #: A table has three parts of 16 cells; four bits of a digest choose the cell in each.
 WIDTH, PARTS, _BITS = 16, 3, 4
+#: Words in a paragraph of a long line on average, a power of two.
+_WORDS = 8
 #: Lowest bits of a digest, computed from the others.
 _CHECK_BITS = 24
 #: Differing digests for each table, at most on average, when the first try has failed.
@@ -33,15 +35,22 @@ def _let(value: Column, use: Callable[[Column], Column]) -> Column:
 
 
 def paragraphs(text: Column) -> Column:
-    """Lines of a text, long ones cut after every 32 words, or 3 in a text of under
-    400 characters.
+    """Hashes of a text's paragraphs: its lines, cut after each word whose own hash says so.
 
-    An edit changes the paragraphs of its own line only. White space at the ends
-    does not count.
+    Where a text is cut depends on its words alone, so a passage has the same
+    paragraphs in every text. An edit changes the paragraphs of its own line only.
+    White space between and around words does not count.
     """
-    pattern = r"(?:[^\s]++[ \t]++){0,%d}[^\s]++"
-    cut = lambda words: F.regexp_extract_all(text, F.lit(pattern % (words - 1)), F.lit(0))
-    return F.when(F.char_length(text) < 400, cut(3)).otherwise(cut(32))
+    def cut(words: Column) -> Column:
+        last = F.size(words) - 1
+        ends = F.array_compact(F.transform(words, lambda w, at: F.when((w.bitwiseAND(F.lit(_WORDS - 1)) == 0) | (at == last), at + 1)))
+        start = lambda ends, at: F.when(at == 0, 0).otherwise(F.get(ends, at - 1))
+        return _let(ends, lambda ends: F.transform(
+            ends, lambda end, at: F.xxhash64(F.slice(words, start(ends, at) + 1, end - start(ends, at)))))
+
+    lines = F.split(text, r"[^\S \t]+")
+    words = lambda line: F.transform(F.filter(F.split(line, r"[ \t]+"), lambda w: w != ""), lambda w: F.xxhash64(w))
+    return F.flatten(F.transform(lines, lambda line: _let(words(line), cut)))
 
 
 def _with_check(high: Column) -> Column:
@@ -53,7 +62,7 @@ def _with_check(high: Column) -> Column:
 def digests(text: Column) -> Column:
     """Different digests of a text's paragraphs; none for null or empty text."""
     found = paragraphs(F.coalesce(text, F.lit("")))
-    return F.array_distinct(F.transform(found, lambda p: _with_check(F.shiftright(F.xxhash64(p), _CHECK_BITS))))
+    return F.array_distinct(F.transform(found, lambda p: _with_check(F.shiftright(p, _CHECK_BITS))))
 
 
 def _meets(digest: Column, cell: Column, turn: int) -> Column:
