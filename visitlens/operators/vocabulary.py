@@ -9,9 +9,6 @@ top-k (``orderBy().limit()``), so only ``cap`` rows ever meet in one task.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -82,30 +79,16 @@ def domain_count_maps(histories: DataFrame, vocabulary: DataFrame,
                   .drop(rid))
 
 
-def approx_domain_vocabulary(histories: DataFrame, top: int = 1000, counters: int = 4000) -> DataFrame:
-    """Frequent terms and estimated counts in bounded memory.
+def approx_domain_vocabulary(histories: DataFrame, top: int = 1000, tracked: int = 10_000) -> DataFrame:
+    """The ``top`` most frequent terms and their estimated counts in bounded memory.
 
-    Every partition keeps a Misra-Gries summary of ``counters`` entries;
-    summaries are summed per term and the ``top`` largest are returned. An
-    estimate is below the true count by at most N/(counters+1) for N tokens.
+    At most ``tracked`` terms are counted at once; an estimate is within
+    3.5/``tracked`` of all tokens of the true count.
     """
-    def misra_gries(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        # One partition's summary: at most `counters` terms, each undercounted
-        # by at most n/(counters+1) for the partition's n tokens.
-        summary = pd.Series(dtype="int64")
-        for batch in batches:
-            summary = summary.add(batch["term"].value_counts(), fill_value=0)
-            if len(summary) > counters:
-                cut = summary.nlargest(counters + 1).iloc[-1]
-                summary = summary[summary > cut] - cut
-        yield pd.DataFrame({"term": summary.index.astype(str),
-                            "count": summary.values.astype("int64")})
-
     tokens = (histories.select(F.explode_outer(domain_tokens(visit_domains("visits"))).alias("term"))
               .where(F.col("term").isNotNull()))
-    summaries = tokens.mapInPandas(misra_gries, "term string, count bigint")
-    merged = summaries.groupBy("term").agg(F.sum("count").cast("bigint").alias("count"))
-    return merged.orderBy(F.col("count").desc(), F.col("term").asc()).limit(top)
+    found = tokens.agg(F.expr(f"approx_top_k(term, {top}, {tracked})").alias("found"))
+    return found.select(F.inline("found").alias("term", "count")).orderBy(F.col("count").desc(), F.col("term").asc())
 
 
 def approx_distinct_domains(histories: DataFrame, rsd: float = 0.01) -> DataFrame:
