@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from visitlens.llm import exact, mixing, ngrams, packing, quality, sharding, simhash, toxicity
+from visitlens.llm import alignment, centroids, exact, mixing, ngrams, packing, quality, secret_scan, sharding, simhash, toxicity
 from visitlens.llm.common import word_count
 from visitlens.llm.labelled import labelled_sample
 from visitlens.sources.tables import read_table
@@ -95,3 +95,27 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     scored = toxicity.score_toxicity(docs, toxicity.fit(labelled_sample(docs, labels, "toxic")))
     return scored.select("doc_id", (_remainder(F.col("doc_id"), 4) == 2).alias("held_out"), "score",
                          (F.col("score") >= TOXIC).cast("int").alias("predicted"))
+
+
+def tokenizer_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of a byte-level and of a piece tokenizer match in every document."""
+    folder = os.environ["TOKENIZER_DIR"]
+    return alignment.align_tokenizers(read_table(spark, data_dir, "documents"), os.path.join(folder, "byte_bpe_50k.json"),
+                                      os.path.join(folder, "piece_bpe_32k.model"))
+
+
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where secrets lie in every document, so that they can be masked before training."""
+    docs = read_table(spark, data_dir, "documents")
+    found = secret_scan.scan(docs, secret_scan.fit(secret_scan.labelled_transitions(docs)))
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    number = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    known = F.filter("spans", lambda s: s["kind"] != secret_scan.RANDOM)
+    return found.select("doc_id", *map(number, secret_scan.KINDS[:3]), F.sha2(listed(known), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
+
+
+def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Nearest of 16 centroids for every embedding, and how tight its cluster is."""
+    found = centroids.cluster_vectors(read_table(spark, data_dir, "embeddings"))
+    digest = F.sha2(F.array_join("centroid", ","), 256)
+    return found.select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", digest.alias("centroid_sha256"))
