@@ -17,7 +17,9 @@ import functools
 import hashlib
 import os
 import re
+import string
 import struct
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -36,6 +38,8 @@ _LONGEST_CACHED = 64
 _WORDS = re.compile(r" \s*\S*(?:(?! )\s+\S*)*").findall
 #: Characters that only some definitions count as white space.
 _UNCLEAR_SPACE = re.compile("[\x1c-\x1f\x85\u180e\u200b\ufeff]").search
+#: Letters that make one word in byte-level tokenizers, with the space before them.
+_LETTERS = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ÿ]+").fullmatch
 
 _ALIGNED = "id {id}, row long, n_a long, n_b long, n_groups long, n_links long, groups_sha256 string, pairs binary"
 _SCORED = "id {id}, row long, n_a long, n_b long, n_groups long, n_links long, groups_sha256 string, n_best long, count_sum long, rare array<struct<pair:long,times:long>>"
@@ -58,14 +62,35 @@ class ByteTokens:
 
         self._tokenizer = Tokenizer.from_str(tokenizer_json)
         self._tokenizer.encode_special_tokens = True
+        self.keeps_bytes = self._tokenizer.normalizer is None
         symbols, vocabulary = _byte_symbols(), self._tokenizer.get_vocab()
         self.bytes = [b""] * (max(vocabulary.values()) + 1)
         for token, number in vocabulary.items():
             self.bytes[number] = bytes(symbols[c] for c in token) if all(c in symbols for c in token) else token.encode()
         self.lengths = np.array([len(b) for b in self.bytes], np.int64)
 
+        self._symbol_of = {byte: symbol for symbol, byte in symbols.items()}
+        self._endings: dict[str, list[int]] = {"": []}
+
     def encode(self, texts: list[str]) -> list[list[int]]:
-        return [found.ids for found in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        """Words of letters take the faster way through the token model alone, apart from punctuation after them."""
+        found = [self._letters(text) for text in texts]
+        rest = [at for at, ids in enumerate(found) if ids is None]
+        for at, encoded in zip(rest, self._tokenizer.encode_batch_fast([texts[at] for at in rest], add_special_tokens=False)):
+            found[at] = encoded.ids
+        return found
+
+    def _letters(self, text: str) -> list[int] | None:
+        stem = text.rstrip(string.punctuation)
+        if not _LETTERS(stem):
+            return None
+        ending = text[len(stem):]
+        if ending not in self._endings:
+            if len(ending) > 3:
+                return None
+            self._endings[ending] = self._tokenizer.encode(ending, add_special_tokens=False).ids
+        symbols = stem.encode().decode("latin-1").translate(self._symbol_of)
+        return [token.id for token in self._tokenizer.model.tokenize(symbols)] + self._endings[ending]
 
 
 class PieceTokens:
@@ -100,8 +125,10 @@ class BothTokens(dict):
         words = _WORDS(text) if self.b.by_word and not _UNCLEAR_SPACE(text) else [text]
         fresh = [word for word in dict.fromkeys(words) if word not in self]
         for word, ids_a, ids_b in zip(fresh, self.a.encode(fresh), self.b.encode(fresh)) if fresh else ():
-            kept = b"".join(map(self.a.bytes.__getitem__, ids_a)) == word.encode() == b"".join(map(self.b.bytes.__getitem__, ids_b))
-            self[word] = struct.pack(f"<{len(ids_a)}I", *ids_a), struct.pack(f"<{len(ids_b)}I", *ids_b), kept
+            whole = word.encode()
+            kept = b"".join(map(self.b.bytes.__getitem__, ids_b)) == whole and (
+                self.a.keeps_bytes or b"".join(map(self.a.bytes.__getitem__, ids_a)) == whole)
+            self[word] = array("I", ids_a).tobytes(), array("I", ids_b).tobytes(), kept
         of_a, of_b, kept = zip(*map(self.__getitem__, words))
         for word in fresh if len(self) > _CACHED_WORDS else [word for word in fresh if len(word) > _LONGEST_CACHED]:
             del self[word]
