@@ -195,8 +195,8 @@ def test_request_bodies_of_every_shape(spark):
 
 def test_jobs_keep_what_they_reject(spark, sf_mid):
     from visitlens.jobs import ingest, labels
-    from visitlens.plans.saved import output_path
-    kept = lambda name: spark.read.parquet(output_path(spark, sf_mid, name))
+    from visitlens.plans.saved import current_table
+    kept = lambda name: current_table(spark, sf_mid, name)
     stored = lambda name: spark.read.parquet(f"{sf_mid}/{name}.parquet")
     assert ingest.decode_messages(spark, sf_mid).count() + kept("rejected_messages").count() == stored("visit_messages").count()
     assert labels.index_labels_fixed(spark, sf_mid).count() + kept("label_quarantine").count() == stored("histories").count()

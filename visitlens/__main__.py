@@ -2,7 +2,7 @@
 
     python -m visitlens run <job> <data_dir> [--output PATH]
     python -m visitlens stream --servers HOST:PORT --topic IN --output-topic OUT \
-        --model PATH --checkpoint DIR [--kind end_to_end|basic] [--rejects DIR] [--every SECONDS]
+        --model PATH --checkpoint DIR [--kind end_to_end|basic] [--rejects DIR] [--every SECONDS] [--most MESSAGES]
 
 ``run`` executes ``visitlens.jobs.<module>.<job>(spark, data_dir)`` and
 writes the result as Parquet (or shows it). ``stream`` loads a saved model
@@ -50,6 +50,7 @@ def main(argv: list[str] | None = None) -> None:
     stream.add_argument("--kind", default="end_to_end", choices=("end_to_end", "basic"))
     stream.add_argument("--starting-offsets", default="latest")
     stream.add_argument("--every", type=int, default=10)
+    stream.add_argument("--most", type=int, default=1_000_000, help="messages that one micro-batch reads at most")
     args = parser.parse_args(argv)
 
     spark = build_session()
@@ -66,7 +67,7 @@ def main(argv: list[str] | None = None) -> None:
     from visitlens.streaming.sinks import FolderSink, TopicSink
 
     model = load(args.model)
-    source = sources.kafka_stream(spark, args.servers, args.topic, args.starting_offsets)
+    source = sources.kafka_stream(spark, args.servers, args.topic, args.starting_offsets, args.most)
     rejects = FolderSink(args.rejects or f"{args.checkpoint.rstrip('/')}-rejects", fmt="parquet")
     query = scoring.score_stream(
         source, scoring.model_scorer(model, args.kind), TopicSink(args.servers, args.output_topic),

@@ -76,26 +76,41 @@ def _authority(decoded: Column) -> Column:
     return F.when(decoded.rlike(_HTTP_SCHEME), F.regexp_extract(decoded, _AUTHORITY, 1))
 
 
+def _padded_domain(authority: Column) -> Column:
+    """Step 6 and the bracket check."""
+    unbalanced = (F.instr(authority, "[") > 0) != (F.instr(authority, "]") > 0)
+    return F.when(~unbalanced, F.regexp_replace(authority, _LEADING_WWW, ""))
+
+
 def _domain(authority: Column) -> Column:
     """Steps 6-7 and the bracket check."""
-    unbalanced = (F.instr(authority, "[") > 0) != (F.instr(authority, "]") > 0)
-    return F.when(~unbalanced, strip_whitespace(F.regexp_replace(authority, _LEADING_WWW, "")))
+    return strip_whitespace(_padded_domain(authority))
+
+
+#: Versions of the rule by name, as the steps that follow one another. To try a change,
+#: add a version and compare it with the current one before retraining.
+RULES = {
+    "current": (_decoded, _authority, _domain),
+    "padded": (_decoded, _authority, _padded_domain),  # without step 7
+}
 
 
-def domains_of(urls: Column) -> Column:
+def domains_of(urls: Column, rule: str = "current") -> Column:
     """Domain of every URL of an array, keeping order, length and nulls.
 
-    The rule runs as three chained array transforms, so each step is
+    The rule runs as chained array transforms, so each step is
     evaluated once per URL: inside a lambda Spark does not share repeated
     subexpressions, and the decoded text is needed several times.
     """
-    return F.transform(F.transform(F.transform(urls, _decoded), _authority), _domain)
+    for step in RULES[rule]:
+        urls = F.transform(urls, step)
+    return urls
 
 
-def extract_domain(url: Column | str) -> Column:
-    """Domain of one raw URL under the domain rule (module docstring)."""
+def extract_domain(url: Column | str, rule: str = "current") -> Column:
+    """Domain of one raw URL under a version of the domain rule (module docstring)."""
     url = F.col(url) if isinstance(url, str) else url
-    return F.element_at(domains_of(F.array(url)), 1)
+    return F.element_at(domains_of(F.array(url), rule), 1)
 
 
 def visit_urls(visits: Column | str) -> Column:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from visitlens.functions.domains import domain_document, is_blank, url_domains
 from visitlens.functions.json_text import is_json_object
-from visitlens.plans.saved import keep_rejects
+from visitlens.plans.saved import replace_table
 from visitlens.sources import json_lines, messages, requests
 from visitlens.sources.tables import read_table
 
@@ -27,7 +27,7 @@ def decode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accepted messages of the stored topic dump, decoded; the others go to
     output table ``rejected_messages``."""
     dump = read_table(spark, data_dir, "visit_messages")
-    keep_rejects(messages.rejected_messages(dump), data_dir, "rejected_messages")
+    replace_table(messages.rejected_messages(dump), data_dir, "rejected_messages")
     return messages.decode_messages(dump)
 
 
@@ -40,7 +40,7 @@ def explode_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per history of every posted request; requests that cannot be read go
     to output table ``rejected_requests``."""
     log = read_table(spark, data_dir, "request_log")
-    keep_rejects(requests.rejected_requests(log), data_dir, "rejected_requests")
+    replace_table(requests.rejected_requests(log), data_dir, "rejected_requests")
     return requests.explode_requests(log)
 
 

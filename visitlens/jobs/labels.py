@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from visitlens.operators import folds
 from visitlens.operators import labels as L
-from visitlens.plans.saved import keep_rejects
+from visitlens.plans.saved import replace_table
 from visitlens.sources.tables import read_table
 
 
@@ -34,7 +34,7 @@ def index_labels_fixed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid rows with their fixed class index; the others go to output table
     ``label_quarantine``."""
     histories = read_table(spark, data_dir, "histories")
-    keep_rejects(L.label_quarantine(histories), data_dir, "label_quarantine")
+    replace_table(L.label_quarantine(histories), data_dir, "label_quarantine")
     return L.index_labels_fixed(histories)
 
 

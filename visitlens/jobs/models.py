@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from visitlens.functions.json_text import parse_json_object
 from visitlens.functions.labels import LABELS, is_valid_label
 from visitlens.operators.folds import fold_of
+from visitlens.operators.linear import accuracy
 from visitlens.plans import saved, training
 from visitlens.plans.models import (ELASTIC_NET, basic_predictions, end_to_end_predictions,
-                                    with_tokens)
+                                    linear_weights, with_tokens)
 from visitlens.plans.stages import DomainStage, StableVocabulary
 from visitlens.sources import json_lines, messages, requests
 from visitlens.sources.schemas import HISTORY_DDL
@@ -188,22 +189,17 @@ def score_history_table(spark: SparkSession, data_dir: str, model_path: str | No
     """Batch-score the history table with the saved tuned model into a table."""
     model = training.load(model_path or saved.current_model(spark, data_dir, "tuned"))
     histories = read_table(spark, data_dir, "histories").drop("gender_age")
-    out = saved.output_path(spark, data_dir, "history_predictions")
-    (end_to_end_predictions(model, histories, keep=("uid",), out="gender_age")
-     .write.mode("overwrite").parquet(out))
-    return spark.read.parquet(out)
+    predictions = end_to_end_predictions(model, histories, keep=("uid",), out="gender_age")
+    return saved.replace_table(predictions, data_dir, "history_predictions")
 
 
 def backfill_score_messages(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """Re-score a stored topic dump in one batch with the saved tuned model."""
     model = training.load(model_path or saved.current_model(spark, data_dir, "tuned"))
     dump = read_table(spark, data_dir, "visit_messages")
-    out = saved.output_path(spark, data_dir, "backfill_predictions")
-    messages.rejected_messages(dump).write.mode("overwrite").parquet(out + "-rejects")
-    decoded = messages.decode_messages(dump)
-    (end_to_end_predictions(model, decoded, keep=("partition", "offset", "uid"), out="gender_age")
-     .write.mode("overwrite").parquet(out))
-    return spark.read.parquet(out)
+    saved.replace_table(messages.rejected_messages(dump), data_dir, "backfill_rejects")
+    predictions = end_to_end_predictions(model, messages.decode_messages(dump), keep=("partition", "offset", "uid"), out="gender_age")
+    return saved.replace_table(predictions, data_dir, "backfill_predictions")
 
 
 def score_requests(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
@@ -214,16 +210,46 @@ def score_requests(spark: SparkSession, data_dir: str, model_path: str | None =
     row per history."""
     model = training.load(model_path or saved.current_model(spark, data_dir, "tuned"))
     log = read_table(spark, data_dir, "request_log")
-    out = saved.output_path(spark, data_dir, "request_responses")
-    requests.rejected_requests(log).write.mode("overwrite").parquet(out + "-rejects")
+    saved.replace_table(requests.rejected_requests(log), data_dir, "request_rejects")
     rows = requests.explode_requests(log).withColumn(
         "visits", F.transform("urls", lambda u: F.struct(u.alias("url"))))
     pred = end_to_end_predictions(model, rows, keep=("request_id", "pos", "uid"), out="gender_age")
-    pred.write.mode("overwrite").parquet(out + "-rows")
-    scored = spark.read.parquet(out + "-rows")
+    scored = saved.replace_table(pred, data_dir, "request_predictions")
     responses = (scored.groupBy("request_id")
                  .agg(F.array_sort(F.collect_list(F.struct("pos", F.to_json(F.struct("uid", "gender_age"))
                                                             .alias("line")))).alias("lines"))
                  .select("request_id", F.array_join(F.col("lines.line"), "\n").alias("response")))
-    responses.write.mode("overwrite").parquet(out)
+    saved.replace_table(responses, data_dir, "request_responses")
     return scored
+
+
+def export_model_weights(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+    """The saved tuned model as plain numbers, for scorers outside the cluster.
+
+    Writes output tables ``model_weights`` and ``model_bias``, which ``linear.linear_model``
+    reads; returns both, where a null domain marks a label's bias.
+    """
+    model = training.load(model_path or saved.current_model(spark, data_dir, "tuned"))
+    weights, bias = map(spark.createDataFrame, linear_weights(model))
+    weights = saved.replace_table(weights, data_dir, "model_weights")
+    bias = saved.replace_table(bias, data_dir, "model_bias")
+    return weights.union(bias.select("label", F.lit(None).cast("string"), "bias"))
+
+
+def unseen_histories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validly labelled stored histories of visitors that no training line is about."""
+    lines = json_lines.parse_history_lines(read_table(spark, data_dir, "train_lines"))
+    trained = training.training_rows(lines).select("uid").distinct()
+    return _valid_histories(spark, data_dir).join(trained, "uid", "left_anti")
+
+
+def compare_saved_models(spark: SparkSession, data_dir: str, basic_path: str | None = None,
+                         tuned_path: str | None = None) -> DataFrame:
+    """Accuracy of the saved basic and tuned models on visitors neither was trained on."""
+    basic = training.load(basic_path or saved.current_model(spark, data_dir, "basic"))
+    tuned = training.load(tuned_path or saved.current_model(spark, data_dir, "tuned"))
+    rows = unseen_histories(spark, data_dir)
+    scored = {"basic": basic_predictions(basic, rows, keep=("gender_age",)),
+              "tuned": end_to_end_predictions(tuned, rows, keep=("gender_age",), out="predicted")}
+    first, second = (accuracy(predictions).select(F.lit(name).alias("model"), "*") for name, predictions in scored.items())
+    return first.union(second)

@@ -18,6 +18,11 @@ def extract_domain(spark: SparkSession, data_dir: str) -> DataFrame:
     return H.distinct_url_domains(_histories(spark, data_dir))
 
 
+def domain_rule_changes(spark: SparkSession, data_dir: str, old: str = "padded", new: str = "current") -> DataFrame:
+    """URLs whose domain differs between two versions of the domain rule, to review before retraining."""
+    return H.domain_rule_changes(_histories(spark, data_dir), old, new)
+
+
 def project_visit_urls(spark: SparkSession, data_dir: str) -> DataFrame:
     """The URL of every visit of each history, as an array."""
     return H.project_visit_urls(_histories(spark, data_dir))

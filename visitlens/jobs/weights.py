@@ -10,6 +10,7 @@ from visitlens.functions.labels import LABELS, is_valid_label
 from visitlens.operators import linear
 from visitlens.sources import messages, requests
 from visitlens.sources.tables import read_table
+from visitlens.streaming.latest import latest
 
 
 def load_model(spark: SparkSession, data_dir: str) -> linear.LinearModel:
@@ -18,6 +19,29 @@ def load_model(spark: SparkSession, data_dir: str) -> linear.LinearModel:
                                read_table(spark, data_dir, "class_bias"))
 
 
+def visitor_classes(messages_read: DataFrame, model: linear.LinearModel) -> DataFrame:
+    """Class of each visitor by the message with their latest visit: (uid, last_visit,
+    value, gender_age).
+
+    ``messages_read`` has uid, visits and the message ``value``, of which the greater one
+    decides between messages with the same latest visit. Null uids are left out.
+    """
+    times = F.array_max(F.col("visits.timestamp"))
+    current = latest(messages_read.where(F.col("uid").isNotNull()).select("uid", times.alias("last_visit"), "value", "visits"),
+                     "uid", ("last_visit", "value"))
+    return linear.predict(current, model, visit_domains("visits"), keep=("uid", "last_visit", "value"), out="gender_age")
+
+
+def site_audience(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Visitors of each domain by predicted class, and each class's share of the domain's audience."""
+    decoded = messages.decode_messages(read_table(spark, data_dir, "visit_messages"), keep=("value",))
+    classes = visitor_classes(decoded, load_model(spark, data_dir)).select("uid", "gender_age")
+    visited = (decoded.where(F.col("uid").isNotNull())
+               .select("uid", F.explode_outer(F.array_distinct(visit_domains("visits"))).alias("domain"))
+               .where(F.col("domain") != "").distinct())
+    return linear.audience(visited.join(classes, "uid"))
+
+
 def _scored(spark: SparkSession, data_dir: str, histories: DataFrame) -> DataFrame:
     """Stored label and prediction of every row of ``histories``."""
     return linear.predict(histories, load_model(spark, data_dir), visit_domains("visits"),

@@ -27,6 +27,13 @@ def distinct_url_domains(histories: DataFrame) -> DataFrame:
     return urls.select("url", extract_domain("url").alias("domain"))
 
 
+def domain_rule_changes(histories: DataFrame, old: str, new: str) -> DataFrame:
+    """Distinct visit URLs whose domain differs between two versions of the domain rule."""
+    urls = histories.select(F.explode(visit_urls("visits")).alias("url")).distinct()
+    both = urls.select("url", extract_domain("url", old).alias("old_domain"), extract_domain("url", new).alias("new_domain"))
+    return both.where(~F.col("old_domain").eqNullSafe(F.col("new_domain")))
+
+
 def project_visit_urls(histories: DataFrame) -> DataFrame:
     """uid and the url of each visit, as an array."""
     return histories.select("uid", visit_urls("visits").alias("urls"))

@@ -180,3 +180,15 @@ def class_mix_by_day(pred: DataFrame, reference_share: list[float], day: str = "
     return rows.select(day, "gender_age", F.coalesce("messages", F.lit(0)).cast("bigint").alias("messages"),
                          share.alias("share"), "training_share",
                          (share - F.col("training_share")).alias("share_gap"))
+
+
+def audience(visited: DataFrame, predicted: str = "gender_age") -> DataFrame:
+    """visitors and share of each class among the rows (domain, class) of each domain.
+
+    All classes are counted in one aggregation per domain and unpivoted, so the share
+    needs no second pass; classes without visitors have no row.
+    """
+    counts = visited.groupBy("domain").agg(*[F.sum((F.col(predicted) == label).cast("bigint")).alias(f"c{i}") for i, label in enumerate(LABELS)])
+    stack = "stack(%d, %s) as (gender_age, visitors)" % (_N, ", ".join(f"'{label}', c{i}" for i, label in enumerate(LABELS)))
+    rows = counts.select("domain", sum(F.col(f"c{i}") for i in range(_N)).alias("_all"), F.expr(stack))
+    return rows.where("visitors > 0").select("domain", "gender_age", "visitors", (F.col("visitors") / F.col("_all")).alias("share"))

@@ -3,17 +3,19 @@
 Tokens are the domains of all visits, with a null domain counted as
 ``INVALID_TOKEN``. The vocabulary ranks distinct tokens by total count,
 descending, ties by token in code-point order, and keeps at most ``cap``
-of them (262,144 by default, the CountVectorizer default). Ranking uses a
-top-k (``orderBy().limit()``), so only ``cap`` rows ever meet in one task.
+of them (262,144 by default, the CountVectorizer default). The terms are sorted
+in ranges over all tasks, and a term's rank is its place in its range after the
+sizes of the ranges before it, so no task sees more than its own range.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from visitlens.functions.domains import domain_tokens, visit_domains
 from visitlens.operators.terms import with_term_counts
+from visitlens.session import work_dir
 
 VOCAB_CAP = 1 << 18
 
@@ -30,11 +32,37 @@ def token_counts(histories: DataFrame, visits: str = "visits") -> DataFrame:
 
 
 def rank_terms(counts: DataFrame, cap: int = VOCAB_CAP) -> DataFrame:
-    """Top ``cap`` terms by count then term, with 0-based ``idx``."""
-    order = [F.col("count").desc(), F.col("term").asc()]
-    top = counts.orderBy(*order).limit(cap)
-    return top.select("term", "count",
-                      (F.row_number().over(Window.orderBy(*order)) - 1).cast("int").alias("idx"))
+    """Top ``cap`` terms by count then term, with 0-based ``idx``.
+
+    Terms with few counts that cannot be among them are left out before sorting. The
+    sorted ranges are stored once, as sorting again could cut them elsewhere.
+    """
+    work_dir(counts.sparkSession)
+    counts = counts.select("term", "count").persist()
+    least = _least_count(counts, cap)
+    ranges = (counts.where(F.col("count") >= least).orderBy(F.col("count").desc(), F.col("term").asc())
+              .select("term", "count", F.spark_partition_id().alias("_range"), F.monotonically_increasing_id().alias("_place")).checkpoint())
+    counts.unpersist()
+    sizes = ranges.groupBy("_range").agg(F.count("*").alias("n"), F.min("_place").alias("first")).orderBy("_range").collect()
+    before, starts = 0, []
+    for part in sizes:
+        if before < cap:
+            starts.append((part["_range"], before - part["first"]))
+        before += part.n
+    starts = counts.sparkSession.createDataFrame(starts, "_range int, _start long")
+    idx = F.col("_place") + F.col("_start")
+    return ranges.join(F.broadcast(starts), "_range").where(idx < cap).select("term", "count", idx.cast("int").alias("idx"))
+
+
+def _least_count(counts: DataFrame, cap: int) -> int:
+    """The largest power of two that at least ``cap`` terms reach; 1 if there are fewer terms."""
+    sizes = counts.groupBy(F.length(F.bin("count")).alias("digits")).agg(F.count("*").alias("terms")).collect()
+    terms = 0
+    for digits, n in sorted(((r.digits, r.terms) for r in sizes), reverse=True):
+        terms += n
+        if terms >= cap:
+            return 1 << (digits - 1)
+    return 1
 
 
 def domain_vocabulary(histories: DataFrame, cap: int = VOCAB_CAP) -> DataFrame:
@@ -42,11 +70,10 @@ def domain_vocabulary(histories: DataFrame, cap: int = VOCAB_CAP) -> DataFrame:
     return rank_terms(token_counts(histories), cap)
 
 
-def vocabulary_terms(histories: DataFrame, cap: int = VOCAB_CAP) -> list[str]:
-    """Vocabulary as a driver-side list in rank order (bounded by ``cap``)."""
-    order = [F.col("count").desc(), F.col("term").asc()]
-    rows = token_counts(histories).orderBy(*order).limit(cap).select("term").collect()
-    return [r.term for r in rows]
+def vocabulary_terms(counts: DataFrame, cap: int = VOCAB_CAP) -> list[str]:
+    """The top ``cap`` terms of (term, count) as a driver-side list in rank order."""
+    ranked = rank_terms(counts, cap).select("idx", "term").toArrow().sort_by("idx")
+    return ranked.column("term").to_pylist()
 
 
 def domain_count_maps(histories: DataFrame, vocabulary: DataFrame,
@@ -104,7 +131,7 @@ def vocabulary_coverage(histories: DataFrame, caps: tuple[int, ...] = COVERAGE_C
     """For each cap: terms kept and the share of all tokens they cover.
 
     Helps choose the vocabulary size. Only the top ``max(caps)`` terms are
-    ranked (a bounded top-k). Every visit is one token, so the token total is
+    ranked. Every visit is one token, so the token total is
     the number of visits, read from the array sizes without extracting domains.
     """
     n = histories.agg(F.coalesce(F.sum(F.when(F.col("visits").isNotNull(), F.size("visits"))),

@@ -15,9 +15,11 @@ end-to-end
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import IndexToString, StringIndexer, StringIndexerModel
+from pyspark.ml.feature import CountVectorizerModel, IndexToString, StringIndexer, StringIndexerModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -95,3 +97,20 @@ def end_to_end_predictions(model: PipelineModel, df: DataFrame, keep: tuple[str,
 def logistic_stage(model: PipelineModel) -> LogisticRegressionModel:
     """The fitted logistic-regression stage of a model."""
     return stage_of(model, LogisticRegressionModel)
+
+
+def linear_weights(model: PipelineModel) -> tuple[pa.Table, pa.Table]:
+    """The end-to-end model as plain tables (label, domain, weight) and (label, bias).
+
+    A weight is what one visit to the domain adds to the label's score; weights of 0 are
+    left out. A label that the classifier has no class for can never win: its bias is
+    minus infinity.
+    """
+    fitted = logistic_stage(model)
+    terms = pa.array(stage_of(model, CountVectorizerModel).vocabulary)
+    weights = fitted.coefficientMatrix.toArray()
+    row, term = np.nonzero(weights)
+    labels = pa.array(LABELS)
+    bias = [float(b) for b in fitted.interceptVector] + [float("-inf")] * (len(LABELS) - len(weights))
+    return (pa.table({"label": labels.take(pa.array(row)), "domain": terms.take(pa.array(term)), "weight": weights[row, term]}),
+            pa.table({"label": labels, "bias": bias}))

@@ -3,7 +3,8 @@
 Both are stored under the shared working folder (``spark.checkpoint.dir``). Each
 training saves to a new folder and then publishes it as the current model of its
 kind for its data folder. Scoring jobs, in this application or a later one, load the
-current model and never train. Nothing that another run wrote is overwritten.
+current model and never train. Output tables are replaced in the same way: a run writes
+a new version and publishes it. Nothing that another run wrote is overwritten.
 """
 
 from __future__ import annotations
@@ -18,14 +19,24 @@ from pyspark.sql import functions as F
 from visitlens.session import fresh_path, work_dir
 
 
-def _tag(spark: SparkSession, data_dir: str) -> str:
-    key = f"{os.path.abspath(data_dir)}|{spark.sparkContext.applicationId}"
-    return hashlib.sha1(key.encode()).hexdigest()[:12]
+def _versions_path(spark: SparkSession, data_dir: str, kind: str, folder: str = "models") -> str:
+    tag = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
+    return os.path.join(work_dir(spark), folder, f"{kind}-{tag}-versions")
 
 
-def _versions_path(spark: SparkSession, data_dir: str, kind: str) -> str:
-    tag = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
-    return os.path.join(work_dir(spark), "models", f"{kind}-{tag}-versions")
+def _publish(spark: SparkSession, versions_path: str, path: str) -> None:
+    version = spark.range(1).select(F.lit(path).alias("path"), F.current_timestamp().alias("saved_at"))
+    version.write.mode("append").parquet(versions_path)
+
+
+def _current(spark: SparkSession, versions_path: str) -> str | None:
+    """The path published last, or None if nothing was."""
+    try:
+        return spark.read.parquet(versions_path).agg(F.max_by("path", "saved_at")).first()[0]
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
 
 
 def new_model_path(spark: SparkSession, kind: str) -> str:
@@ -35,27 +46,34 @@ def new_model_path(spark: SparkSession, kind: str) -> str:
 
 def publish_model(spark: SparkSession, data_dir: str, kind: str, path: str) -> None:
     """Make the model saved at ``path`` the current one of its kind for ``data_dir``."""
-    version = spark.range(1).select(F.lit(path).alias("path"), F.current_timestamp().alias("saved_at"))
-    version.write.mode("append").parquet(_versions_path(spark, data_dir, kind))
+    _publish(spark, _versions_path(spark, data_dir, kind), path)
 
 
 def current_model(spark: SparkSession, data_dir: str, kind: str) -> str:
     """Path of the model of this kind published last; LookupError if there is none."""
-    try:
-        versions = spark.read.parquet(_versions_path(spark, data_dir, kind))
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
+    path = _current(spark, _versions_path(spark, data_dir, kind))
+    if path is None:
         raise LookupError(f"no {kind} model has been trained on {data_dir}: run train_{kind}_model first, "
-                          "or pass the path of a saved model") from error
-    return versions.agg(F.max_by("path", "saved_at")).first()[0]
+                          "or pass the path of a saved model")
+    return path
+
 
+def replace_table(rows: DataFrame, data_dir: str, name: str) -> DataFrame:
+    """Write output table ``name`` of ``data_dir`` and return it as stored.
 
-def output_path(spark: SparkSession, data_dir: str, name: str) -> str:
-    """Where this application writes an output table."""
-    return os.path.join(work_dir(spark), "tables", f"{name}-{_tag(spark, data_dir)}")
+    It takes the place of what an earlier run wrote, in this application or another:
+    ``current_table`` gives the new rows once all of them are written.
+    """
+    spark = rows.sparkSession
+    path = fresh_path(spark, f"tables/{name}")
+    rows.write.parquet(path)
+    _publish(spark, _versions_path(spark, data_dir, name, "tables"), path)
+    return spark.read.parquet(path)
 
 
-def keep_rejects(rejects: DataFrame, data_dir: str, name: str) -> None:
-    """Write the rows a job leaves out to output table ``name``, for later inspection."""
-    rejects.write.mode("overwrite").parquet(output_path(rejects.sparkSession, data_dir, name))
+def current_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Output table ``name`` as written last; LookupError if no run has written it."""
+    path = _current(spark, _versions_path(spark, data_dir, name, "tables"))
+    if path is None:
+        raise LookupError(f"no table {name} has been written for {data_dir}")
+    return spark.read.parquet(path)

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from visitlens.functions.domains import INVALID_TOKEN, visit_domains
-from visitlens.operators.vocabulary import VOCAB_CAP
+from visitlens.operators.vocabulary import VOCAB_CAP, vocabulary_terms
 
 
 class DomainStage(Transformer, HasInputCol, HasOutputCol,
@@ -66,11 +66,11 @@ class StableVocabulary(Estimator, HasInputCol, HasOutputCol):
         self._set(**self._input_kwargs)
 
     def _fit(self, dataset: DataFrame) -> CountVectorizerModel:
-        counts = (dataset.select(F.explode_outer(self.getInputCol()).alias("term"))
-                  .where(F.col("term").isNotNull())
-                  .groupBy("term").count())
-        top = (counts.orderBy(F.col("count").desc(), F.col("term").asc())
-                     .limit(self.getOrDefault(self.vocabSize)).select("term").collect())
-        terms = [r.term for r in top] or [INVALID_TOKEN]
+        return self.from_counts(dataset.select(F.explode_outer(self.getInputCol()).alias("term"))
+                                .where(F.col("term").isNotNull()).groupBy("term").count())
+
+    def from_counts(self, counts: DataFrame) -> CountVectorizerModel:
+        """The model of terms that were counted before, a table (term, count)."""
+        terms = vocabulary_terms(counts, self.getOrDefault(self.vocabSize)) or [INVALID_TOKEN]
         return CountVectorizerModel.from_vocabulary(
             terms, inputCol=self.getInputCol(), outputCol=self.getOutputCol())

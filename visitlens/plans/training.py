@@ -1,10 +1,10 @@
 """Fitting, cross-validation by uid folds, grid search and model selection.
 
 Domain extraction is stateless, so it runs once before cross-validation and
-its result is persisted; the vocabulary is refitted inside every training
-split (no leakage from the held-out fold), and every grid point of a fold
-reuses that fold's features. Grid points of a fold are fitted concurrently,
-like ``CrossValidator(parallelism=n)``.
+its result is persisted. One pass counts every term in each fold; a training
+split's vocabulary ranks the counts of the other folds, so nothing leaks from the
+held-out one. Folds are worked off one by one, so that the features of only one are
+held; its grid points are fitted concurrently, like ``CrossValidator(parallelism=n)``.
 """
 
 from __future__ import annotations
@@ -126,47 +126,47 @@ def _accuracy(predictions: DataFrame) -> tuple[int, float | None]:
     return n, (float(row.c) / n if n else None)
 
 
+def fold_term_counts(data: DataFrame, k: int) -> DataFrame:
+    """(term, f0, f1, ...): how often each term occurs in each of ``k`` folds."""
+    terms = data.select("fold", F.explode_outer("tokens").alias("term")).where(F.col("term").isNotNull())
+    return terms.groupBy("term").agg(*[F.sum((F.col("fold") == fold).cast("long")).alias(f"f{fold}") for fold in range(k)])
+
+
+def _others(counts: DataFrame, fold: int, k: int) -> DataFrame:
+    """(term, count) over all folds but one."""
+    count = sum((F.col(f"f{other}") for other in range(k) if other != fold), F.lit(0))
+    return counts.select("term", count.alias("count")).where("count > 0")
+
+
 def cross_validate(rows: DataFrame, grid: list[dict], k: int = NUM_FOLDS,
                    parallelism: int = 4) -> list[FoldResult]:
     """Held-out accuracy of every grid point on every uid fold.
 
-    Each fold's vocabulary is fitted on its training split and its features
-    are persisted; then all (fold, grid point) fits run from one pool of
-    ``parallelism`` threads. Returns one FoldResult per fold whose
-    ``accuracy`` lists the grid points in grid order.
+    Returns one FoldResult per fold whose ``accuracy`` lists the grid points in
+    grid order. Up to ``parallelism`` points of a fold are fitted at a time.
     """
     data = _labelled_tokens(rows).persist(StorageLevel.MEMORY_AND_DISK)
-    folds = []
+    counts = fold_term_counts(data, k).persist(StorageLevel.MEMORY_AND_DISK)
+    results = []
     try:
         for fold in range(k):
-            train = data.where(F.col("fold") != fold)
-            test = data.where(F.col("fold") == fold)
-            vocab = StableVocabulary(inputCol="tokens", outputCol="features").fit(train)
-            train_f = vocab.transform(train).select("label", "features")
-            test_f = vocab.transform(test).select("label", "features")
-            folds.append((train_f.persist(StorageLevel.MEMORY_AND_DISK),
-                          test_f.persist(StorageLevel.MEMORY_AND_DISK)))
-        # Fill the caches once, before concurrent fits would each compute them.
-        for train_f, test_f in folds:
-            train_f.count()
-            test_f.count()
-
-        def run(task: tuple[int, int]) -> tuple[int, float | None]:
-            fold, point = task
-            train_f, test_f = folds[fold]
-            model = LogisticRegression(**grid[point]).fit(train_f)
-            return _accuracy(model.transform(test_f))
-
-        tasks = [(fold, point) for fold in range(k) for point in range(len(grid))]
-        with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(tasks)))) as pool:
-            scores = dict(zip(tasks, pool.map(run, tasks)))
-        return [FoldResult(fold, scores[(fold, 0)][0],
-                           [scores[(fold, p)][1] for p in range(len(grid))])
-                for fold in range(k)]
+            vocabulary = StableVocabulary(inputCol="tokens", outputCol="features").from_counts(_others(counts, fold, k))
+            features = vocabulary.transform(data).select("fold", "label", "features").persist(StorageLevel.MEMORY_AND_DISK)
+            try:
+                features.count()  # fills the cache once, before concurrent fits would each do so
+                train, test = features.where(F.col("fold") != fold), features.where(F.col("fold") == fold)
+
+                def run(point: dict) -> tuple[int, float | None]:
+                    return _accuracy(LogisticRegression(**point).fit(train).transform(test))
+
+                with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(grid)))) as pool:
+                    scores = list(pool.map(run, grid))
+            finally:
+                features.unpersist()
+            results.append(FoldResult(fold, scores[0][0], [accuracy for _, accuracy in scores]))
+        return results
     finally:
-        for train_f, test_f in folds:
-            train_f.unpersist()
-            test_f.unpersist()
+        counts.unpersist()
         data.unpersist()
 
 

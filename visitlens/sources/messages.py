@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from visitlens.functions.json_text import is_json_object, parse_json_object
+from visitlens.functions.json_text import ANY_LENGTH, is_json_object
 from visitlens.sources.schemas import MESSAGE_DDL
 
 
@@ -20,19 +20,12 @@ def value_text(value: str = "value"):
     return F.make_valid_utf8(F.col(value).cast("string"))
 
 
-def with_acceptance(messages: DataFrame, value: str = "value") -> DataFrame:
-    """Adds ``accepted`` (boolean) and ``msg`` (parsed uid and visits or null)."""
-    text = F.col(value).cast("string")
-    return (messages
-            .withColumn("accepted", is_json_object(text))
-            .withColumn("msg", parse_json_object(text, MESSAGE_DDL)))
-
-
 def decode_messages(messages: DataFrame, keep: tuple[str, ...] = ("partition", "offset"),
                     value: str = "value") -> DataFrame:
     """Accepted messages as ``keep`` columns plus uid and visits."""
-    return (with_acceptance(messages, value)
-            .where("accepted")
+    text = F.col(value).cast("string")
+    return (messages.where(is_json_object(text))
+            .select(*keep, F.from_json(text, MESSAGE_DDL, ANY_LENGTH).alias("msg"))
             .select(*keep, "msg.uid", "msg.visits"))
 
 

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from visitlens.functions.domains import is_blank, visit_domains
-from visitlens.functions.json_text import is_json_object, parse_json_object
+from visitlens.functions.json_text import ANY_LENGTH, is_json_object
 from visitlens.operators import linear
 from visitlens.plans.models import basic_predictions, end_to_end_predictions
 from visitlens.sources.schemas import MESSAGE_DDL
@@ -48,25 +48,44 @@ def weights_scorer(model: linear.LinearModel) -> Scorer:
                                        out="gender_age")
 
 
-def score_stream(stream: DataFrame, scorer: Scorer, sink, rejects_sink,
-                 checkpoint: str, kind: str = "messages", output_mode: str = "append",
-                 trigger: dict | None = None, query_name: str | None = None) -> StreamingQuery:
-    """Start a scoring query over a message stream (``kind="messages"``: Kafka
-    columns) or a JSON-lines stream (``kind="lines"``: path and value)."""
+def stop_after_batch(query: StreamingQuery, batch_id: int) -> None:
+    """Stop a running query once it has committed batch ``batch_id``, whatever is left to read.
+
+    A batch that has begun since is dropped; a restart from the checkpoint repeats it.
+    Returns at once if the query ends by itself, and raises what a failed query raised.
+    """
+    while not query.awaitTermination(0.05):
+        progress = query.lastProgress
+        if progress is not None and progress["batchId"] >= batch_id:
+            query.stop()
+            return
+
+
+def read_messages(batch: DataFrame) -> DataFrame:
+    """Adds ``_accepted`` and ``_msg`` (parsed uid and visits or null) to messages or lines."""
+    text = F.col("value").cast("string")
+    return batch.withColumn("_accepted", is_json_object(text)).withColumn("_msg", F.when(F.col("_accepted"), F.from_json(text, MESSAGE_DDL, ANY_LENGTH)))
+
+
+def _without_blanks(lines: DataFrame) -> DataFrame:
+    return lines.where(~F.coalesce(is_blank(F.col("value")), F.lit(True)))
+
 
+def split_stream(stream: DataFrame, use: Callable[[DataFrame, int], None], rejects_sink, checkpoint: str,
+                 kind: str = "messages", output_mode: str = "append", trigger: dict | None = None,
+                 query_name: str | None = None) -> StreamingQuery:
+    """Start a query that gives the accepted rows of each micro-batch to ``use``, with
+    their uid and visits, and writes the others to the rejects sink.
+
+    The batch is decoded once. ``kind`` is "messages" (Kafka columns) or "lines" (path
+    and value, where blank lines are skipped).
+    """
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        batch = spread(batch)
-        if kind == "lines":
-            batch = batch.where(~F.coalesce(is_blank(F.col("value")), F.lit(True)))
-        text = F.col("value").cast("string")
-        marked = (batch.withColumn("_accepted", is_json_object(text))
-                  .withColumn("_msg", parse_json_object(text, MESSAGE_DDL))
-                  .persist(StorageLevel.MEMORY_AND_DISK))
+        rows = _without_blanks(spread(batch)) if kind == "lines" else spread(batch)
+        marked = read_messages(rows).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             rejects_sink.write(marked.where(~F.col("_accepted")).drop("_accepted", "_msg"), batch_id)
-            rows = marked.where("_accepted").select("_msg.uid", "_msg.visits")
-            values = scorer(rows).select(F.to_json(F.struct("uid", "gender_age")).alias("value"))
-            sink.write(values, batch_id)
+            use(marked.where("_accepted").select(*batch.columns, "_msg.uid", "_msg.visits"), batch_id)
         finally:
             marked.unpersist()
 
@@ -75,8 +94,20 @@ def score_stream(stream: DataFrame, scorer: Scorer, sink, rejects_sink,
               .option("checkpointLocation", checkpoint))
     if query_name:
         writer = writer.queryName(query_name)
-    writer = writer.trigger(**(trigger or {"availableNow": True}))
-    return writer.start()
+    return writer.trigger(**(trigger or {"availableNow": True})).start()
+
+
+def score_stream(stream: DataFrame, scorer: Scorer, sink, rejects_sink,
+                 checkpoint: str, kind: str = "messages", output_mode: str = "append",
+                 trigger: dict | None = None, query_name: str | None = None) -> StreamingQuery:
+    """Start a scoring query over a message stream (``kind="messages"``: Kafka
+    columns) or a JSON-lines stream (``kind="lines"``: path and value)."""
+
+    def use(rows: DataFrame, batch_id: int) -> None:
+        values = scorer(rows.select("uid", "visits")).select(F.to_json(F.struct("uid", "gender_age")).alias("value"))
+        sink.write(values, batch_id)
+
+    return split_stream(stream, use, rejects_sink, checkpoint, kind, output_mode, trigger, query_name)
 
 
 def read_predictions(spark: SparkSession, folder: str) -> DataFrame:

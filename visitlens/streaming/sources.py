@@ -20,33 +20,40 @@ TOPIC_SCHEMA = T.StructType([
 ])
 
 
+#: Messages that one micro-batch reads from a topic at most, unless told otherwise.
+MESSAGES_PER_BATCH = 1_000_000
+
+
 def kafka_options(servers: str, topic: str, starting_offsets: str = "latest",
-                  min_partitions: int | None = None) -> dict:
+                  min_partitions: int | None = None, max_offsets: int | None = MESSAGES_PER_BATCH) -> dict:
     """Reader options for one topic; a new query starts at the latest offsets
     unless told otherwise, and a restarted query resumes from its checkpoint.
 
     ``min_partitions`` splits each micro-batch's offset ranges into at least
     that many tasks, so a topic with few partitions still uses every core
-    without a shuffle.
+    without a shuffle. ``max_offsets`` limits the messages of one micro-batch, so that
+    a backlog is worked off in steps that fit the cluster; None sets no limit.
     """
     opts = {"kafka.bootstrap.servers": servers, "subscribe": topic,
             "startingOffsets": starting_offsets}
     if min_partitions:
         opts["minPartitions"] = str(min_partitions)
+    if max_offsets:
+        opts["maxOffsetsPerTrigger"] = str(max_offsets)
     return opts
 
 
 def kafka_stream(spark: SparkSession, servers: str, topic: str,
-                 starting_offsets: str = "latest", **options: str) -> DataFrame:
+                 starting_offsets: str = "latest", max_offsets: int | None = MESSAGES_PER_BATCH,
+                 **options: str) -> DataFrame:
     """Subscribe to a topic (needs the spark-sql-kafka connector on the classpath).
 
     Offset ranges are split across the cluster's cores by default; extra
-    reader options (``maxOffsetsPerTrigger``, ``minPartitions``, security
-    settings) override or extend these.
+    reader options (``minPartitions``, security settings) override or extend these.
     """
     cores = spark.sparkContext.defaultParallelism
     reader = spark.readStream.format("kafka").options(
-        **kafka_options(servers, topic, starting_offsets, min_partitions=cores))
+        **kafka_options(servers, topic, starting_offsets, cores, max_offsets))
     return reader.options(**options).load()
 
 
