@@ -27,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from visitlens.llm.common import stored
+from visitlens.llm.common import map_texts, stored
 
 #: Pairs of ids whose counts every task holds in memory; counts of rarer pairs are joined.
 HELD_PAIRS = 1 << 20
@@ -269,7 +269,7 @@ def align_tokenizers(docs: DataFrame, byte_tokenizer_path: str, piece_model_path
 
     rows = docs.select(F.col(id_col).alias("id"), F.monotonically_increasing_id().alias("row"), F.col(text_col).cast("binary").alias("text"))
     kind = rows.schema["id"].dataType.simpleString()
-    aligned = stored(rows.mapInArrow(align, _ALIGNED.format(id=kind)))
+    aligned = stored(map_texts(rows, align, _ALIGNED.format(id=kind)))
     counts = stored(_pair_counts(aligned))
     least = _held_from(counts, held_pairs)
     scored = _with_counts(aligned, counts.where(F.col("documents") >= least), kind)

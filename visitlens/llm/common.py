@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from visitlens.session import work_dir
 
@@ -12,6 +16,8 @@ UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 SPACE = " \t\n\x0b\x0c\r"
 #: Rows that a broadcast side may have; beyond it, Spark joins by shuffling.
 BROADCAST_ROWS = 1_000_000
+#: Bytes of text that a Python worker gets at once.
+BATCH_BYTES = 4 << 20
 
 
 def lower_ascii(text: Column) -> Column:
@@ -26,6 +32,18 @@ def word_count(text: Column) -> Column:
     return F.when(inner != "", F.size(F.split(inner, r"[\x20\x09-\x0D]+"))).otherwise(0).cast("long")
 
 
+def map_texts(docs: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: StructType | str,
+              batch_bytes: int = BATCH_BYTES) -> DataFrame:
+    """``mapInArrow`` in batches of about ``batch_bytes`` at most.
+
+    Texts are far longer than the rows that Spark's own limits suit, and every Python
+    worker keeps the memory of its largest batch. The limit is a setting of the session;
+    Spark reads it when the result is computed.
+    """
+    docs.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(batch_bytes))
+    return docs.mapInArrow(function, schema)
+
+
 def stored(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into the shared checkpoint folder and go on from there.
 

@@ -25,7 +25,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from visitlens.llm.common import stored
+from visitlens.llm.common import map_texts, stored
 
 #: Number of the token that ends, and in front of the first word begins, every text.
 END = 0
@@ -35,6 +35,8 @@ ADDED = 0.1
 FREQUENT_SHARE = 1e-6
 #: Marks the number of a rare predecessor; frequent ones are numbered by rank.
 _RARE = np.uint64(1 << 63)
+#: A block never holds texts of two batches, so batches must not be small.
+_BATCH_BYTES = 64 << 20
 _TOKENS_AT_ONCE = 1_500_000
 _TOKENS_IN_BUCKET = 2_000_000
 _CACHED_WORDS = 300_000
@@ -68,7 +70,7 @@ def word_counts(docs: DataFrame) -> DataFrame:
             counts = np.array([*words.values(), texts], np.int64)
             yield pa.RecordBatch.from_arrays([pa.array(hashes), pa.array(counts)], ["word", "count"])
 
-    return docs.mapInArrow(count, "word long, count long").where("count > 0").groupBy("word").agg(F.sum("count").alias("count"))
+    return map_texts(docs, count, "word long, count long", _BATCH_BYTES).where("count > 0").groupBy("word").agg(F.sum("count").alias("count"))
 
 
 def _planes(numbers: np.ndarray) -> bytes:
@@ -150,7 +152,7 @@ def pair_blocks(docs: DataFrame, known: np.ndarray, rank: np.ndarray, logs: np.n
                     first += size
                     start, held, tokens = row + 1, 0, []
 
-    return docs.mapInArrow(pack, _BLOCKS.format(id=docs.schema["id"].dataType.simpleString()))
+    return map_texts(docs, pack, _BLOCKS.format(id=docs.schema["id"].dataType.simpleString()), _BATCH_BYTES)
 
 
 class _Bucket:

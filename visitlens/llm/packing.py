@@ -32,14 +32,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from visitlens.llm.common import broadcast_if_small, stored
+from visitlens.llm.common import broadcast_if_small, map_texts, stored
 
 CAPACITY = 4096
 #: Token that ends every document.
 END_ID = 1
 #: Pieces of one length and salt that are numbered together.
 _NUMBERED_TOGETHER = 1_000_000
-_CACHED_WORDS = 500_000
+_CACHED_WORDS = 250_000
 _LONGEST_CACHED = 64
 #: Lower-case letters that the tokenizer neither normalises nor splits.
 _PLAIN_WORD = re.compile("[a-zß-öø-ÿ]+").fullmatch
@@ -124,7 +124,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = CAPACITY,
 
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("binary").alias("text"))
     kind = rows.schema["id"].dataType.simpleString()
-    return rows.mapInArrow(cut, f"id {kind}, piece int, start long, length long, ids_crc32 long")
+    return map_texts(rows, cut, f"id {kind}, piece int, start long, length long, ids_crc32 long")
 
 
 def best_fit(stock: Mapping[int, int], capacity: int) -> list[Group]:

@@ -21,6 +21,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from visitlens.llm.common import map_texts
+
 _BUCKETS = 1 << 18
 _CACHED_WORDS = 300_000
 #: Words of more bytes, as in scripts without spaces, are taken in parts of this many characters.
@@ -125,7 +127,7 @@ def fit(sample: DataFrame, cost: float = 0.1, turns: int = 8) -> QualityModel:
             found = [features(text.as_py(), shapes) for text in batch.column(1)]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.list_(pa.int64()))], ["label", "found"])
 
-    table = sample.mapInArrow(compute, "label int, found array<long>").toArrow()
+    table = map_texts(sample, compute, "label int, found array<long>").toArrow()
     label = table.column("label").to_numpy()
     rows = [np.array(r.as_py(), np.int64) for r in table.column("found")]
     order = np.array(sorted(range(len(rows)), key=lambda i: zlib.crc32(rows[i].tobytes())), np.int64)
@@ -158,7 +160,7 @@ def score_quality(docs: DataFrame, model: QualityModel, text_col: str = "text",
             yield pa.RecordBatch.from_arrays([*batch.columns, scores], [*batch.schema.names, score_col])
 
     kept = docs.drop(score_col)
-    return kept.mapInArrow(compute, kept.select("*", F.lit(0.0).cast("double").alias(score_col)).schema)
+    return map_texts(kept, compute, kept.select("*", F.lit(0.0).cast("double").alias(score_col)).schema)
 
 
 def _bytes(text: pa.Scalar) -> bytes | None:

@@ -23,6 +23,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from visitlens.llm.common import map_texts
+
 #: Kinds of spans in the order in which spans of equal start are listed.
 ASSIGN, ACCESS, HEX, RANDOM = KINDS = "assign", "access", "hex", "random"
 #: Ordinary strings for each random one.
@@ -122,7 +124,7 @@ def labelled_transitions(docs: DataFrame, text_col: str = "text") -> DataFrame:
         yield pa.RecordBatch.from_arrays([pa.array(secret.astype(np.int32)), pa.array(transition.astype(np.int32)), pa.array(totals[secret, transition])],
                                          ["secret", "transition", "times"])
 
-    found = docs.select(F.col(text_col).cast("binary")).mapInArrow(count, "secret int, transition int, times long")
+    found = map_texts(docs.select(F.col(text_col).cast("binary")), count, "secret int, transition int, times long")
     return found.groupBy("secret", "transition").agg(F.sum("times").alias("times"))
 
 
@@ -141,7 +143,7 @@ def scan(docs: DataFrame, model: SecretModel, id_col: str = "doc_id", text_col:
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(spans, kind)], ["id", "spans"])
 
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("binary").alias("text"))
-    found = rows.mapInArrow(find, f"id {rows.schema['id'].dataType.simpleString()}, spans array<struct<start:long,end:long,kind:string>>")
+    found = map_texts(rows, find, f"id {rows.schema['id'].dataType.simpleString()}, spans array<struct<start:long,end:long,kind:string>>")
     return found.withColumnRenamed("id", id_col)
 
 

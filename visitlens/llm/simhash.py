@@ -29,7 +29,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from visitlens.llm.common import components, stored, without_copies
+from visitlens.llm.common import components, map_texts, stored, without_copies
 
 MOST_BITS = 4
 SEED = 42
@@ -71,7 +71,7 @@ def fingerprints(docs: DataFrame, shingle_words: int = 4, id_col: str = "doc_id"
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(prints.view(np.int64)), batch.column(2)], ["id", "fingerprint", "digest"])
 
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("binary").alias("text"), _digest(F.col(text_col)).alias("digest"))
-    return rows.mapInArrow(compute, f"id {rows.schema['id'].dataType.simpleString()}, fingerprint long, digest long")
+    return map_texts(rows, compute, f"id {rows.schema['id'].dataType.simpleString()}, fingerprint long, digest long")
 
 
 def _digest(text: Column) -> Column:
