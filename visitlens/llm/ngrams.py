@@ -84,11 +84,12 @@ def _from_planes(raw: bytes, kind: type, size: int, start: int) -> np.ndarray:
     return np.ascontiguousarray(planes.T).view(kind).ravel()
 
 
-def _pack(word: np.ndarray, before: np.ndarray, doc: np.ndarray, hot: np.ndarray, buckets: int) -> Iterator[tuple[int, bytes, int]]:
+def _pack(word: np.ndarray, before: np.ndarray, doc: np.ndarray, train: np.ndarray, hot: np.ndarray, buckets: int) -> Iterator[tuple[int, bytes, int]]:
     """Blocks (bucket, compressed columns, rows) of different (word, predecessor, document).
 
     Words go to one bucket each, but ``hot`` ones are dealt out by pair. Rows come in order of
-    documents. Hashes of rare predecessors follow the columns.
+    documents. The lowest bit of a row's count tells whether its document is in ``train``.
+    Hashes of rare predecessors follow the columns.
     """
     mixed = word ^ np.where(np.isin(word, hot), (before + np.uint64(2)) * np.uint64(0x9E3779B97F4A7C15), np.uint64(0))
     bucket = (mixed >> np.uint64(20)) % np.uint64(buckets)
@@ -99,6 +100,7 @@ def _pack(word: np.ndarray, before: np.ndarray, doc: np.ndarray, hot: np.ndarray
     starts = np.flatnonzero(new)
     times = np.diff(np.append(starts, len(word))).astype(np.uint32)
     bucket, word, before, doc = bucket[starts], word[starts], before[starts], doc[starts]
+    times = times << 1 | train[doc]
     edges = np.searchsorted(bucket, np.arange(buckets + 1, dtype=np.uint64))
     for number in range(buckets):
         part = slice(edges[number], edges[number + 1])
@@ -109,11 +111,11 @@ def _pack(word: np.ndarray, before: np.ndarray, doc: np.ndarray, hot: np.ndarray
             yield number, pa.compress(raw, codec="zstd", asbytes=True), part.stop - part.start
 
 
-_BLOCKS = "bucket int, first long, ids array<{id}>, train array<boolean>, size long, data binary"
+_BLOCKS = "bucket int, first long, ids array<{id}>, size long, data binary"
 
 
 def pair_blocks(docs: DataFrame, known: np.ndarray, rank: np.ndarray, logs: np.ndarray, hot: np.ndarray, buckets: int) -> DataFrame:
-    """Blocks of pairs dealt out by word; bucket -1 lists the documents of each block.
+    """Blocks of pairs dealt out by word; buckets below 0, one for each task, list the documents of each block.
 
     ``rank`` numbers the ``known`` words by falling frequency, so that predecessors
     are mostly small numbers; others keep their hash. ``logs`` are the words' own log probabilities; the list of
@@ -123,7 +125,8 @@ def pair_blocks(docs: DataFrame, known: np.ndarray, rank: np.ndarray, logs: np.n
         from pyspark import TaskContext
 
         hashes = _Hashes()
-        first = TaskContext.get().partitionId() << 40
+        task = TaskContext.get().partitionId()
+        first = task << 40
 
         def blocks(tokens: list[np.ndarray], ids: pa.Array, train: pa.Array) -> pa.RecordBatch:
             word = np.concatenate(tokens)
@@ -132,13 +135,13 @@ def pair_blocks(docs: DataFrame, known: np.ndarray, rank: np.ndarray, logs: np.n
             common = known[at] == word
             number = np.where(common, rank[at].astype(np.uint64), word | _RARE)
             before = np.concatenate([number[-1:], number[:-1]])  # a text begins after the end of another
-            found = list(_pack(word, before, doc, hot, buckets))
+            found = list(_pack(word, before, doc, np.array(train.fill_null(False), np.uint32), hot, buckets))
             sums = np.stack([np.bincount(doc), np.bincount(doc, np.where(common, logs[at], 0.0))])
-            rows = [(-1, first, ids.to_pylist(), train.to_pylist(), len(tokens), sums.tobytes())]
-            rows += [(number, first, None, train.to_pylist(), size, data) for number, data, size in found]
-            kinds = [pa.int32(), pa.int64(), pa.list_(ids.type), pa.list_(pa.bool_()), pa.int64(), pa.binary()]
+            rows = [(-1 - task, first, ids.to_pylist(), len(tokens), sums.tobytes())]
+            rows += [(number, first, None, size, data) for number, data, size in found]
+            kinds = [pa.int32(), pa.int64(), pa.list_(ids.type), pa.int64(), pa.binary()]
             return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)],
-                                              ["bucket", "first", "ids", "train", "size", "data"])
+                                              ["bucket", "first", "ids", "size", "data"])
 
         for batch in batches:
             start, held, tokens = 0, 0, []
@@ -164,20 +167,20 @@ class _Bucket:
     def __init__(self, blocks: pa.Table, known: np.ndarray, counts: np.ndarray, ranked: np.ndarray):
         self.starts = np.unique(blocks.column("first").to_numpy())
         parts = []
-        for first, train, size, data in zip(*(blocks.column(c).to_pylist() for c in ("first", "train", "size", "data"))):
+        for first, size, data in zip(*(blocks.column(c).to_pylist() for c in ("first", "size", "data"))):
             raw = pa.input_stream(pa.py_buffer(data), compression="zstd").read()
             doc = _from_planes(raw, np.uint16, size, 12)
             before = _from_planes(raw, np.uint32, size, 8).astype(np.uint64)
             rare = before == 0
             before -= np.uint64(1)
             before[rare] = np.frombuffer(raw, np.uint64, offset=18 * size)
-            parts.append((np.frombuffer(raw, np.uint64, size), before, first + doc.astype(np.int64),
-                          _from_planes(raw, np.uint32, size, 14), np.array(train, bool)[doc]))
+            times = _from_planes(raw, np.uint32, size, 14)
+            parts.append((np.frombuffer(raw, np.uint64, size), before, first + doc.astype(np.int64), times >> 1, times & 1))
         word, before, self.row, self.times, train = (np.concatenate(c) for c in zip(*parts))
         order = np.lexsort((before, word))
         word, before, self.row, self.times = word[order], before[order], self.row[order], self.times[order]
         self.before = before
-        self.learned_times = learned = np.where(train[order], self.times, 0)
+        self.learned_times = learned = self.times * train[order]
         new_word = np.append(True, word[1:] != word[:-1])
         new_pair = new_word | np.append(True, before[1:] != before[:-1])
         self.pair = np.cumsum(new_pair) - 1
@@ -355,7 +358,7 @@ def score_texts(docs: DataFrame, train: Column, id_col: str = "doc_id", text_col
     parts = "first long, size long, data binary"
     sums = dealt.mapInArrow(_each_bucket(lambda table: score(_Bucket(table, known, counts, ranked))), parts).union(
         followers.mapInArrow(_each_bucket(lambda table: score(_Followers(table))), parts))
-    lists = blocks.where("bucket = -1").select("first", "ids", "size", "data")
+    lists = blocks.where("bucket < 0").select("first", "ids", "size", "data")
     scored = lists.unionByName(sums, allowMissingColumns=True).repartition("first").sortWithinPartitions("first").mapInArrow(
         _each_bucket(gather), f"id {id_type}, tokens long, seen long, base double, mixed double")
     return scored.select(F.col("id").alias(id_col), F.col("tokens").alias("n_tokens"), F.col("seen").alias("n_known"),

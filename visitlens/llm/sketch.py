@@ -6,8 +6,8 @@ parts of the table. Subtracting the table of another version, cell by cell, canc
 the paragraphs that both have. A digest carries check bits, so a cell that holds a
 single one gives it away; taking it out of its other cells uncovers more, until the
 table is empty and all differing digests are known. If that fails, because more
-paragraphs differ than the table can tell apart, both tables are built again with
-more room: the digests are dealt to several tables of the same size.
+paragraphs differ than the table can tell apart, it is built again with more room:
+the digests of both versions are dealt to as many tables of the same size as they need.
 
 Everything is Column expressions, and the work grows in step with the text.
 """
@@ -19,14 +19,16 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-#: A table has three parts of 16 cells; four bits of a digest choose the cell in each.
-WIDTH, PARTS, _BITS = 16, 3, 4
+#: A table has three parts of 8 cells; three bits of a digest choose the cell in each.
+WIDTH, PARTS, _BITS = 8, 3, 3
 #: Words in a paragraph of a long line on average, a power of two.
 _WORDS = 8
 #: Lowest bits of a digest, computed from the others.
 _CHECK_BITS = 24
-#: Differing digests for each table, at most on average, when the first try has failed.
-_LOAD = 16
+#: Digests for each table, on average, when the first try has failed.
+_LOAD = 8
+#: Times that such a table is built, each time with other cells for a digest.
+_TURNS = 4
 
 
 def _let(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -34,6 +36,14 @@ def _let(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.element_at(F.transform(F.array(value), use), 1)
 
 
+def _cut(values: Column, after: Callable[[Column, Column], Column]) -> Column:
+    """An array cut into arrays: after its last value, and wherever ``after(value, position)`` is true."""
+    last = F.size(values) - 1
+    ends = F.array_compact(F.transform(values, lambda v, at: F.when((at == last) | after(v, at), at + 1)))
+    start = lambda ends, at: F.when(at == 0, 0).otherwise(F.get(ends, at - 1))
+    return _let(ends, lambda ends: F.transform(ends, lambda end, at: F.slice(values, start(ends, at) + 1, end - start(ends, at))))
+
+
 def paragraphs(text: Column) -> Column:
     """Hashes of a text's paragraphs: its lines, cut after each word whose own hash says so.
 
@@ -41,16 +51,10 @@ def paragraphs(text: Column) -> Column:
     paragraphs in every text. An edit changes the paragraphs of its own line only.
     White space between and around words does not count.
     """
-    def cut(words: Column) -> Column:
-        last = F.size(words) - 1
-        ends = F.array_compact(F.transform(words, lambda w, at: F.when((w.bitwiseAND(F.lit(_WORDS - 1)) == 0) | (at == last), at + 1)))
-        start = lambda ends, at: F.when(at == 0, 0).otherwise(F.get(ends, at - 1))
-        return _let(ends, lambda ends: F.transform(
-            ends, lambda end, at: F.xxhash64(F.slice(words, start(ends, at) + 1, end - start(ends, at)))))
-
     lines = F.split(text, r"[^\S \t]+")
     words = lambda line: F.transform(F.filter(F.split(line, r"[ \t]+"), lambda w: w != ""), lambda w: F.xxhash64(w))
-    return F.flatten(F.transform(lines, lambda line: _let(words(line), cut)))
+    cut = lambda words: _cut(words, lambda w, _: w.bitwiseAND(F.lit(_WORDS - 1)) == 0)
+    return F.transform(F.flatten(F.transform(lines, lambda line: _let(words(line), cut))), lambda p: F.xxhash64(p))
 
 
 def _with_check(high: Column) -> Column:
@@ -113,22 +117,28 @@ def peel(a: Column, b: Column, turn: int = 0) -> Column:
     return _let(end, lambda s: F.when(clear(s), s["found"]))
 
 
-def difference(a: Column, b: Column) -> Column:
-    """Digests that only one of two sketches has, from subtracted tables.
+def _retry(mixed: Column) -> Column:
+    """Digests that occur once in ``mixed``, the sorted digests of two versions, by tables with more room.
 
-    The first try uses the tables of the fingerprints, the next deals the digests to
-    as many tables as they need. A table that still fails is built again with other
-    cells for each digest, and compared digest by digest after three times.
+    Each table takes a range of digests. Adding those of both versions to one table
+    is the same as subtracting the table of one from that of the other.
     """
-    tables = F.ceil((F.size(a["digests"]) + F.size(b["digests"])) / _LOAD).cast("int") + 1
+    tables = F.ceil(F.size(mixed) / _LOAD)
+    number = lambda d: F.shiftright((F.shiftright(d, _CHECK_BITS) + (1 << 39)) * tables, 40)
+    none = F.array_repeat(F.lit(0).cast("long"), PARTS * WIDTH)
+    once = lambda part: F.filter(part, lambda d, at: ~d.eqNullSafe(F.get(part, at - 1)) & ~d.eqNullSafe(F.get(part, at + 1)))
+    tries = lambda part: F.coalesce(*[peel(table(part, turn), none, turn) for turn in range(_TURNS)], once(part))
+    return F.flatten(F.transform(_cut(mixed, lambda d, at: number(d) != number(F.get(mixed, at + 1))), tries))
 
-    def dealt(g: Column) -> Column:
-        own = lambda of: F.filter(of, lambda d: F.pmod(F.hash(d), tables) == g)
-        tries = lambda x, y: F.coalesce(*[peel(table(x, turn), table(y, turn), turn) for turn in range(3)],
-                                        F.concat(F.array_except(x, y), F.array_except(y, x)))
-        return _let(F.struct(own(a["digests"]).alias("a"), own(b["digests"]).alias("b")), lambda s: tries(s["a"], s["b"]))
 
-    return F.coalesce(peel(a["table"], b["table"]), F.flatten(F.transform(F.sequence(F.lit(0), tables - 1), dealt)))
+def difference(a: Column, b: Column) -> Column:
+    """Digests that only one of two sketches has, from subtracted tables.
+
+    The first try uses the tables of the fingerprints, the next as many tables as the
+    digests need. A table that still fails is built again with other cells for each
+    digest; after four times, its few digests are compared one by one.
+    """
+    return F.coalesce(peel(a["table"], b["table"]), _let(F.sort_array(F.concat(a["digests"], b["digests"])), _retry))
 
 
 def likeness(a: Column, b: Column) -> Column:
@@ -136,6 +146,9 @@ def likeness(a: Column, b: Column) -> Column:
 
     ``a`` and ``b`` are sketches. Two texts without paragraphs are alike.
     """
-    both = F.size(a["digests"]) + F.size(b["digests"])
-    share = _let(F.size(difference(a, b)), lambda apart: (both - apart) / (both + apart))
-    return F.when(both == 0, 1.0).otherwise(share)
+    def share(pair: Column) -> Column:
+        both = F.size(pair["a"]["digests"]) + F.size(pair["b"]["digests"])
+        found = _let(F.size(difference(pair["a"], pair["b"])), lambda apart: (both - apart) / (both + apart))
+        return F.when(both == 0, 1.0).otherwise(found)
+
+    return _let(F.struct(a.alias("a"), b.alias("b")), share)
