@@ -25,7 +25,10 @@ WIDTH, PARTS, _BITS = 8, 3, 3
 _WORDS = 8
 #: Lowest bits of a digest, computed from the others.
 _CHECK_BITS = 24
-#: Digests for each table, on average, when the first try has failed.
+_CHECK_MASK = (1 << _CHECK_BITS) - 1
+#: The largest prime of 23 bits, so that a product with 40 bits fits a long.
+_PRIME = 8_388_593
+#: Digests for each table, on average, when the first try has failed; a power of two.
 _LOAD = 8
 #: Times that such a table is built, each time with other cells for a digest.
 _TURNS = 4
@@ -57,33 +60,33 @@ def paragraphs(text: Column) -> Column:
     return F.transform(F.flatten(F.transform(lines, lambda line: _let(words(line), cut))), lambda p: F.xxhash64(p))
 
 
-def _with_check(high: Column) -> Column:
-    """Digest from its upper 40 bits."""
-    mask = (1 << _CHECK_BITS) - 1
-    return F.shiftleft(high, _CHECK_BITS).bitwiseOR(F.hash(high).bitwiseAND(F.lit(mask)).cast("long"))
+def _check(digest: Column) -> Column:
+    """Check bits that belong to the upper 40 bits of a digest: middle bits of their product with a prime."""
+    product = F.shiftright(digest, _CHECK_BITS) * F.lit(_PRIME).cast("long")
+    return F.shiftright(product, _CHECK_BITS).bitwiseAND(F.lit(_CHECK_MASK).cast("long"))
 
 
 def digests(text: Column) -> Column:
     """Different digests of a text's paragraphs; none for null or empty text."""
     found = paragraphs(F.coalesce(text, F.lit("")))
-    return F.array_distinct(F.transform(found, lambda p: _with_check(F.shiftright(p, _CHECK_BITS))))
+    return F.array_distinct(F.transform(found, lambda p: p.bitwiseAND(F.lit(~_CHECK_MASK).cast("long")).bitwiseOR(_check(p))))
 
 
-def _meets(digest: Column, cell: Column, turn: int) -> Column:
-    """Whether a digest belongs to a cell (its number); each turn uses other bits."""
-    shift = F.lit(_CHECK_BITS + PARTS * _BITS * turn) + F.shiftright(cell, _BITS) * _BITS
-    bits = F.call_function("shiftrightunsigned", digest, shift).bitwiseAND(F.lit(WIDTH - 1).cast("long"))
-    return bits == cell.bitwiseAND(F.lit(WIDTH - 1))
+def _cells(turn: int) -> Column:
+    """For each cell the bits that choose it (mask) and their value (want); each turn uses other bits."""
+    shifts = [_CHECK_BITS + _BITS * (PARTS * turn + part) for part in range(PARTS)]
+    number = lambda value: F.lit(value).cast("long")
+    return F.array(*[F.struct(number(WIDTH - 1 << shift).alias("mask"), number(value << shift).alias("want"))
+                     for shift in shifts for value in range(WIDTH)])
 
 
-def _add(of: Column, cell: Column, start: Column, turn: int) -> Column:
-    return F.aggregate(of, start, lambda held, d: F.when(_meets(d, cell, turn), held.bitwiseXOR(d)).otherwise(held))
+def _add(of: Column, cell: Column, start: Column) -> Column:
+    return F.aggregate(of, start, lambda held, d: F.when(d.bitwiseAND(cell["mask"]) == cell["want"], held.bitwiseXOR(d)).otherwise(held))
 
 
 def table(of: Column, turn: int = 0) -> Column:
     """Cells of one table over an array of digests."""
-    cells = F.array(*map(F.lit, range(PARTS * WIDTH)))
-    return F.transform(cells, lambda cell: _add(of, cell, F.lit(0).cast("long"), turn))
+    return F.transform(_cells(turn), lambda cell: _add(of, cell, F.lit(0).cast("long")))
 
 
 def sketch(text: Column) -> Column:
@@ -98,13 +101,13 @@ def fingerprint(of: Column) -> Column:
 
 def peel(a: Column, b: Column, turn: int = 0) -> Column:
     """Digests by which two tables differ, or null if they cannot be recovered."""
-    alone = lambda c: (c != 0) & (c == _with_check(F.shiftright(c, _CHECK_BITS)))
+    alone = lambda c: (c != 0) & (c.bitwiseAND(F.lit(_CHECK_MASK).cast("long")) == _check(c))
     start = F.struct(F.zip_with(a, b, lambda x, y: x.bitwiseXOR(y)).alias("cells"),
                      F.array().cast("array<bigint>").alias("found"), F.lit(False).alias("over"))
 
     def step(state: Column, _: Column) -> Column:
         go_on = lambda single: F.struct(
-            F.transform(state["cells"], lambda c, at: _add(single, at, c, turn)).alias("cells"),
+            F.zip_with(state["cells"], _cells(turn), lambda c, cell: _add(single, cell, c)).alias("cells"),
             F.concat(state["found"], single).alias("found"), F.lit(False).alias("over"))
         stop = F.struct(state["cells"].alias("cells"), state["found"].alias("found"), F.lit(True).alias("over"))
         look = _let(F.array_distinct(F.filter(state["cells"], alone)),
@@ -123,7 +126,7 @@ def _retry(mixed: Column) -> Column:
     Each table takes a range of digests. Adding those of both versions to one table
     is the same as subtracting the table of one from that of the other.
     """
-    tables = F.ceil(F.size(mixed) / _LOAD)
+    tables = F.shiftright(F.size(mixed), _LOAD.bit_length() - 1) + 1
     number = lambda d: F.shiftright((F.shiftright(d, _CHECK_BITS) + (1 << 39)) * tables, 40)
     none = F.array_repeat(F.lit(0).cast("long"), PARTS * WIDTH)
     once = lambda part: F.filter(part, lambda d, at: ~d.eqNullSafe(F.get(part, at - 1)) & ~d.eqNullSafe(F.get(part, at + 1)))
