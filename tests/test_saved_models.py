@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.rules import LABELS, tokens
 from visitlens.jobs import models as jobs
+from visitlens.operators.folds import assign_folds
 from visitlens.plans import saved, training
 from visitlens.plans.models import basic_predictions, end_to_end_predictions
 from visitlens.sources import json_lines
@@ -54,6 +55,49 @@ def test_models_are_compared_on_unseen_visitors(spark, sf_mid, trained):
         assert (got[kind].rows, got[kind].correct, got[kind].accuracy) == (len(unseen), correct, correct / len(unseen))
 
 
+def test_confident_predictions_are_counted(spark, sf_mid, trained):
+    scored = trained["tuned"].transform(jobs.unseen_histories(spark, sf_mid).withColumnRenamed("gender_age", "stored")).collect()
+    sure = [(max(r.probability), r.gender_age_pred == r.stored) for r in scored]
+    got = {r.min_percent: r for r in jobs.confidence_thresholds(spark, sf_mid).collect()}
+    assert sorted(got) == list(range(0, 100, 10)) and got[0].rows == len(sure) > 0
+    for percent, r in got.items():
+        kept = [right for confidence, right in sure if confidence >= percent / 100]
+        assert (r.rows, r.correct, r.share) == (len(kept), sum(kept), len(kept) / len(sure))
+        assert r.accuracy == (sum(kept) / len(kept) if kept else None)
+
+
+def test_only_a_better_model_is_deployed(spark, sf_mid, trained, tmp_path):
+    folder = str(tmp_path / "lines")
+    spark.read.parquet(f"{sf_mid}/train_lines.parquet").select("value").write.text(folder)
+    # Deployed first: a model that learned one label only, so that any other does better.
+    one = training.training_rows(json_lines.read_history_files(spark, folder)).withColumn("gender_age", F.lit("F:18-24"))
+    weak = saved.new_model_path(spark, "weak")
+    training.save(training.fit_end_to_end(one), weak)
+    saved.publish_model(spark, sf_mid, "deployed", weak)
+    first = {r.model: r for r in jobs.retrain_and_promote(spark, sf_mid, folder).collect()}
+    promoted = saved.current_model(spark, sf_mid, "deployed")
+    assert promoted != weak and first["candidate"].chosen and not first["deployed"].chosen
+    known = {r.uid for r in training.training_rows(json_lines.read_history_files(spark, folder)).collect()} - {None}
+    folds = {r.uid: r.fold for r in assign_folds(spark.read.parquet(f"{sf_mid}/histories.parquet")).collect()}
+    tests = [r for r in spark.read.parquet(f"{sf_mid}/histories.parquet").collect()
+             if r.gender_age in LABELS and r.uid not in known and folds[r.uid] == 0]
+    assert first["deployed"].rows == first["candidate"].rows == len(tests)
+    assert first["deployed"].correct == sum(r.gender_age == "F:18-24" for r in tests)
+    # The same training again is no better than what it deployed.
+    second = {r.model: r for r in jobs.retrain_and_promote(spark, sf_mid, folder).collect()}
+    assert second["deployed"].correct == first["candidate"].correct and second["deployed"].chosen
+    assert saved.current_model(spark, sf_mid, "deployed") == promoted
+
+
+def test_training_reads_a_folder_of_files(spark, sf_mid, trained, tmp_path):
+    folder = str(tmp_path / "lines")
+    spark.read.parquet(f"{sf_mid}/train_lines.parquet").select("value").write.text(folder)
+    before = saved.current_model(spark, sf_mid, "basic")
+    rows = jobs.train_basic_model(spark, sf_mid, folder).count()
+    assert rows == training.training_rows(json_lines.parse_history_lines(spark.read.parquet(f"{sf_mid}/train_lines.parquet"))).count()
+    assert saved.current_model(spark, sf_mid, "basic") != before
+
+
 def test_end_to_end_model_learns_the_labels(spark, sf_mid, trained):
     """A model whose labels are decoded in another order would be right for a tenth of its rows."""
     rows = training.training_rows(json_lines.parse_history_lines(spark.read.parquet(f"{sf_mid}/train_lines.parquet")))

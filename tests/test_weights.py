@@ -86,6 +86,24 @@ def test_accuracy_confusion_metrics(spark, data):
         assert m.recall == (pytest.approx(correct / support) if support else None)
 
 
+def test_explanations_add_up_to_the_lead(spark, data):
+    folder, w, b, rows = data
+    want = Counter()
+    for r in rows:
+        s = _scores(_urls(r), w, b)
+        first, second = sorted(range(10), key=lambda i: (-s[i], i))[:2]
+        label, other = rules.LABELS[first], rules.LABELS[second]
+        counts, total = Counter(rules.domain(u) for u in _urls(r) or []), b.get(label, 0.0) - b.get(other, 0.0)
+        for domain, n in counts.items():
+            part = n * (w.get((label, domain), 0.0) - w.get((other, domain), 0.0))
+            total += part
+            if domain is not None and part:
+                want[r.uid, label, other, domain, n, round(part, 9)] += 1
+        assert total == pytest.approx(s[first] - s[second], abs=1e-9) and total > -1e-9
+    got = weights.explain_predictions(spark, folder).collect()
+    assert Counter((*r[:5], round(r.contribution, 9)) for r in got) == want
+
+
 def test_encode_predictions(spark, data):
     folder, w, b, rows = data
     got = Counter()

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from visitlens.functions.domains import domain_document, is_blank, url_domains
 from visitlens.functions.json_text import is_json_object
-from visitlens.plans.saved import replace_table
+from visitlens.operators import merging
+from visitlens.plans.saved import replace_lines, replace_table
 from visitlens.sources import json_lines, messages, requests
 from visitlens.sources.tables import read_table
 
@@ -56,6 +57,23 @@ def request_documents(spark: SparkSession, data_dir: str) -> DataFrame:
                        domain_document(url_domains(F.col("urls"))).alias("document"))
 
 
+def merge_training_histories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A clean training set: one history per visitor from training lines and stored histories.
+
+    Written as JSON-lines files ``merged_histories``, which the training jobs take as
+    ``lines_path``. Output table ``unmerged_histories`` holds the rows left out and why:
+    malformed lines, rows without a uid, and all rows of visitors without exactly one class.
+    """
+    lines = json_lines.parse_with_text(read_table(spark, data_dir, "train_lines"))
+    stored = read_table(spark, data_dir, "histories").select("uid", "gender_age", "visits")
+    rows = merging.with_reason(stored.unionByName(lines, allowMissingColumns=True))
+    rows = rows.withColumn("reason", F.when(F.col("malformed").isNotNull(), "malformed line").otherwise(F.col("reason")))
+    checked = replace_table(rows, data_dir, "checked_histories")
+    replace_table(checked.where("reason is not null").drop("class"), data_dir, "unmerged_histories")
+    merged = merging.merge_histories(checked.where("reason is null"))
+    return json_lines.read_history_files(spark, replace_lines(merged, data_dir, "merged_histories"))
+
+
 def _quality(df: DataFrame, source: str, text, accepted, blank_is_rejected: bool) -> DataFrame:
     blank = F.coalesce(is_blank(text), F.lit(True))
     rejected = ~accepted if blank_is_rejected else (~accepted & ~blank)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from visitlens.functions.json_text import parse_json_object
 from visitlens.functions.labels import LABELS, is_valid_label
 from visitlens.operators.folds import fold_of
-from visitlens.operators.linear import accuracy
+from visitlens.operators.linear import accuracy, accuracy_by_confidence
 from visitlens.plans import saved, training
 from visitlens.plans.models import (ELASTIC_NET, basic_predictions, end_to_end_predictions,
                                     linear_weights, with_tokens)
@@ -134,29 +134,32 @@ def domain_stage(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- training jobs from JSON-lines files, and scoring with what they saved, or with
 # the model at a given path ---
 
-def _lines_training(spark: SparkSession, data_dir: str, quarantine_path: str) -> DataFrame:
+def _lines(spark: SparkSession, data_dir: str, lines_path: str | None) -> DataFrame:
+    """Training lines: those of the JSON-lines files under ``lines_path``, or else the stored ones."""
+    return json_lines.read_text_lines(spark, lines_path) if lines_path else read_table(spark, data_dir, "train_lines")
+
+
+def _lines_training(lines: DataFrame, quarantine_path: str) -> DataFrame:
     """Histories read from the training lines; bad lines and invalid labels are
     written to a quarantine table and left out."""
-    lines = read_table(spark, data_dir, "train_lines")
     parsed = json_lines.parse_history_lines(lines)
-    bad = json_lines.bad_lines(lines).select(
-        "path", "line_no", "value", F.lit("malformed line").alias("reason"))
-    invalid = (lines.select("path", "line_no", "value",
+    bad = json_lines.bad_lines(lines).select("*", F.lit("malformed line").alias("reason"))
+    invalid = (lines.select("*",
                             parse_json_object(F.col("value"), HISTORY_DDL)
                             .alias("h"))
                .where(F.col("h").isNotNull() & ~is_valid_label(F.col("h.gender_age")))
-               .select("path", "line_no", "value", F.lit("invalid label").alias("reason")))
+               .select(*lines.columns, F.lit("invalid label").alias("reason")))
     bad.unionByName(invalid).write.mode("overwrite").parquet(quarantine_path)
     return training.training_rows(parsed)
 
 
-def _train_basic(spark: SparkSession, data_dir: str, path: str) -> None:
-    rows = with_tokens(_lines_training(spark, data_dir, path + "-quarantine"))
+def _train_basic(lines: DataFrame, path: str) -> None:
+    rows = with_tokens(_lines_training(lines, path + "-quarantine"))
     training.save(training.fit_basic(rows), path)
 
 
-def _train_tuned(spark: SparkSession, data_dir: str, path: str) -> float:
-    rows = _lines_training(spark, data_dir, path + "-quarantine")
+def _train_tuned(lines: DataFrame, path: str) -> float:
+    rows = _lines_training(lines, path + "-quarantine")
     grid = training.single_point_grid()
     results = training.cross_validate(rows, grid)
     best, mean = training.best_point(grid, results)
@@ -164,20 +167,23 @@ def _train_tuned(spark: SparkSession, data_dir: str, path: str) -> float:
     return mean
 
 
-def train_basic_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train and save the basic model from the JSON-lines files; the saved
-    model's prediction for every training row."""
+def train_basic_model(spark: SparkSession, data_dir: str, lines_path: str | None = None) -> DataFrame:
+    """Train and save the basic model from the stored training lines, or the JSON-lines
+    files under ``lines_path``; the saved model's prediction for every training row."""
     path = saved.new_model_path(spark, "basic")
-    _train_basic(spark, data_dir, path)
+    lines = _lines(spark, data_dir, lines_path)
+    _train_basic(lines, path)
     saved.publish_model(spark, data_dir, "basic", path)
-    rows = training.training_rows(json_lines.parse_history_lines(read_table(spark, data_dir, "train_lines")))
+    rows = training.training_rows(json_lines.parse_history_lines(lines))
     return basic_predictions(training.load(path), rows, keep=("uid", "gender_age"))
 
 
-def train_tuned_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cross-validate, refit and save the tuned end-to-end model; report it."""
+def train_tuned_model(spark: SparkSession, data_dir: str, lines_path: str | None = None) -> DataFrame:
+    """Cross-validate, refit and save the tuned end-to-end model; report it.
+
+    Reads the stored training lines, or the JSON-lines files under ``lines_path``."""
     path = saved.new_model_path(spark, "tuned")
-    mean = _train_tuned(spark, data_dir, path)
+    mean = _train_tuned(_lines(spark, data_dir, lines_path), path)
     saved.publish_model(spark, data_dir, "tuned", path)
     hp = training.hyperparameters(training.load(path))
     return spark.createDataFrame(
@@ -236,9 +242,9 @@ def export_model_weights(spark: SparkSession, data_dir: str, model_path: str | N
     return weights.union(bias.select("label", F.lit(None).cast("string"), "bias"))
 
 
-def unseen_histories(spark: SparkSession, data_dir: str) -> DataFrame:
+def unseen_histories(spark: SparkSession, data_dir: str, lines_path: str | None = None) -> DataFrame:
     """Validly labelled stored histories of visitors that no training line is about."""
-    lines = json_lines.parse_history_lines(read_table(spark, data_dir, "train_lines"))
+    lines = json_lines.parse_history_lines(_lines(spark, data_dir, lines_path))
     trained = training.training_rows(lines).select("uid").distinct()
     return _valid_histories(spark, data_dir).join(trained, "uid", "left_anti")
 
@@ -253,3 +259,41 @@ def compare_saved_models(spark: SparkSession, data_dir: str, basic_path: str | N
               "tuned": end_to_end_predictions(tuned, rows, keep=("gender_age",), out="predicted")}
     first, second = (accuracy(predictions).select(F.lit(name).alias("model"), "*") for name, predictions in scored.items())
     return first.union(second)
+
+
+def confidence_thresholds(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+    """How many predictions of the saved tuned model remain at each minimum confidence, and how many
+    are right, on visitors it was not trained on."""
+    model = training.load(model_path or saved.current_model(spark, data_dir, "tuned"))
+    scored = end_to_end_predictions(model, unseen_histories(spark, data_dir), keep=("gender_age",), out="predicted", confidence="confidence")
+    return accuracy_by_confidence(scored, tuple(range(0, 100, 10)))
+
+
+def retrain_and_promote(spark: SparkSession, data_dir: str, lines_path: str | None = None,
+                        model_path: str | None = None) -> DataFrame:
+    """Retrain the deployed model with newly labelled histories; deploy the new one only if it does better.
+
+    The deployed model is the one at ``model_path``, or the one published last as ``deployed``. The
+    candidate has its settings and learns from the training lines that it was trained on
+    (``lines_path``: a folder of JSON-lines files) and from the stored histories outside fold 0. Both
+    are judged on the visitors of fold 0 that no training line is about. A chosen candidate is
+    published as ``deployed``; the earlier model's files stay, so scoring that uses them goes on.
+    """
+    deployed = training.load(model_path or saved.current_model(spark, data_dir, "deployed"))
+    path = saved.new_model_path(spark, "candidate")
+    old = _lines_training(_lines(spark, data_dir, lines_path), path + "-quarantine")
+    new = _valid_histories(spark, data_dir).where(fold_of("uid") != 0)
+    candidate = training.fit_end_to_end(old.unionByName(new), training.hyperparameters(deployed))
+    tests = unseen_histories(spark, data_dir, lines_path).where(fold_of("uid") == 0)
+    scored = end_to_end_predictions(deployed, tests, keep=("gender_age", "visits"), out="deployed")
+    scored = end_to_end_predictions(candidate, scored, keep=("gender_age", "deployed"), out="candidate")
+    found = scored.agg(F.count(F.lit(1)).alias("rows"), *[F.count_if(F.col(name) == F.col("gender_age")).alias(name)
+                                                          for name in ("deployed", "candidate")]).first()
+    better = found.candidate > found.deployed
+    if better:
+        training.save(candidate, path)
+        saved.publish_model(spark, data_dir, "deployed", path)
+    return spark.createDataFrame(
+        [(name, found.rows, found[name], found[name] / found.rows if found.rows else None, better == (name == "candidate"))
+         for name in ("deployed", "candidate")],
+        "model string, rows bigint, correct bigint, accuracy double, chosen boolean")

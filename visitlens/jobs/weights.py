@@ -61,6 +61,12 @@ def predict_class(spark: SparkSession, data_dir: str) -> DataFrame:
     return linear.class_probabilities(histories, model, visit_domains("visits"), keep=("uid",))
 
 
+def explain_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The visited domains that decided each history's predicted class, and by how much."""
+    histories = read_table(spark, data_dir, "histories")
+    return linear.explain(histories, load_model(spark, data_dir), visit_domains("visits"), keep=("uid",))
+
+
 def encode_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each prediction as one JSON object text {uid, gender_age}."""
     scored = score_given_weights(spark, data_dir)

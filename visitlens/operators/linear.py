@@ -22,7 +22,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from visitlens.functions.labels import LABELS
+from visitlens.functions.labels import LABELS, label_at
 from visitlens.operators.terms import with_term_counts
 
 BROADCAST_DOMAINS = 500_000
@@ -57,8 +57,11 @@ def linear_model(class_weights: DataFrame, class_bias: DataFrame) -> LinearModel
 
 
 def class_scores(df: DataFrame, model: LinearModel, domains: Column,
-                 keep: tuple[str, ...]) -> DataFrame:
-    """``keep`` columns plus ``scores``: the ten class scores of each input row."""
+                 keep: tuple[str, ...], **also: Column) -> DataFrame:
+    """``keep`` columns plus ``scores``: the ten class scores of each input row.
+
+    ``also`` names further aggregates over a row's entries: ``e`` (term, n) and its weights ``_w``.
+    """
     rid = "_rid"
     rows = (df.select(*keep, domains.alias("_d"))
               .withColumn(rid, F.monotonically_increasing_id()))
@@ -68,10 +71,11 @@ def class_scores(df: DataFrame, model: LinearModel, domains: Column,
     # The kept columns depend on the row id; grouping by them too keeps the
     # buffers fixed-width so Spark can use hash (not sort) aggregation.
     sums = joined.groupBy(rid, *keep).agg(
-        *[F.sum(F.col("e.n") * F.col("_w")[i]).alias(f"_s{i}") for i in range(_N)])
+        *[F.sum(F.col("e.n") * F.col("_w")[i]).alias(f"_s{i}") for i in range(_N)],
+        *[column.alias(name) for name, column in also.items()])
     scores = F.array(*[F.coalesce(F.col(f"_s{i}"), F.lit(0.0)) + F.lit(model.bias[i])
                        for i in range(_N)])
-    return sums.select(*keep, scores.alias("scores"))
+    return sums.select(*keep, scores.alias("scores"), *also)
 
 
 def predicted_label(scores: Column | str) -> Column:
@@ -97,6 +101,30 @@ def predict(df: DataFrame, model: LinearModel, domains: Column,
     return scored.select(*keep, predicted_label("scores").alias(out))
 
 
+def explain(df: DataFrame, model: LinearModel, domains: Column, keep: tuple[str, ...]) -> DataFrame:
+    """How much each visited domain speaks for a row's predicted class.
+
+    One row per input row and domain that tells ``gender_age``, the predicted class, from
+    ``runner_up``, the class with the next highest score: ``contribution`` is the number of
+    visits times the difference of the two weights. A row's contributions and the
+    difference of the biases add up to its lead in score.
+
+    Only domains that the model knows are gathered, once each, so a row's list is never
+    longer than its visits.
+    """
+    known = F.collect_list(F.when(F.col("_w").isNotNull(), F.struct(F.col("e.term"), F.col("e.n"), F.col("_w").alias("w"))))
+    scored = class_scores(df, model, domains, keep, known=known)
+    # Ascending by negated score, then by position: ties go to the earlier label.
+    order = F.array_sort(F.transform("scores", lambda score, i: F.struct((-score).alias("down"), i.alias("i"))))
+    ranked = scored.select(*keep, "known", order.alias("_order"))
+    ranked = ranked.select(*keep, F.col("_order")[0]["i"].alias("_first"), F.col("_order")[1]["i"].alias("_second"),
+                           F.explode_outer("known").alias("d"))
+    contribution = F.col("d.n") * (F.get("d.w", F.col("_first")) - F.get("d.w", F.col("_second")))
+    return (ranked.select(*keep, label_at("_first").alias("gender_age"), label_at("_second").alias("runner_up"),
+                          F.col("d.term").alias("domain"), F.col("d.n").alias("visits"), contribution.alias("contribution"))
+            .where("contribution != 0"))
+
+
 def class_probabilities(df: DataFrame, model: LinearModel, domains: Column,
                         keep: tuple[str, ...] = ("uid",)) -> DataFrame:
     """One row per (input row, class): label, score and softmax probability."""
@@ -116,6 +144,24 @@ def accuracy(pred: DataFrame, label: str = "gender_age", predicted: str = "predi
                         F.when(F.col("rows") > 0, F.col("correct") / F.col("rows")).alias("accuracy")))
 
 
+def accuracy_by_confidence(pred: DataFrame, percents: tuple[int, ...], label: str = "gender_age",
+                           predicted: str = "predicted", confidence: str = "confidence") -> DataFrame:
+    """What remains of the predictions, and how much of it is right, at each minimum confidence.
+
+    All thresholds are counted in one aggregation and unpivoted, so each has a row even
+    when nothing reaches it. ``share`` and ``accuracy`` are null where nothing can be divided.
+    """
+    right = F.col(label) == F.col(predicted)
+    counts = [F.count(F.lit(1)).alias("_all")]
+    for p in percents:
+        sure = F.col(confidence) >= F.lit(p / 100)
+        counts += [F.count_if(sure).alias(f"n{p}"), F.count_if(sure & right).alias(f"c{p}")]
+    stack = "stack(%d, %s) as (min_percent, rows, correct)" % (len(percents), ", ".join(f"{p}, n{p}, c{p}" for p in percents))
+    return pred.agg(*counts).select("_all", F.expr(stack)).select(
+        "min_percent", "rows", F.when(F.col("_all") > 0, F.col("rows") / F.col("_all")).alias("share"),
+        "correct", F.when(F.col("rows") > 0, F.col("correct") / F.col("rows")).alias("accuracy"))
+
+
 def confusion(pred: DataFrame, label: str = "gender_age", predicted: str = "predicted") -> DataFrame:
     """Counts per (stored label, predicted label) pair that occurs."""
     return pred.groupBy(label, predicted).agg(F.count(F.lit(1)).cast("bigint").alias("rows"))

@@ -19,21 +19,19 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-TERM_COUNT_DDL = "array<struct<term:string,n:bigint>>"
 
-
-def with_term_counts(df: DataFrame, tokens: Column, out: str) -> DataFrame:
-    """Adds ``out``: distinct tokens of the row with their occurrence counts.
+def with_term_counts(df: DataFrame, tokens: Column, out: str, kind: str = "string") -> DataFrame:
+    """Adds ``out``: distinct tokens of the row, of SQL type ``kind``, with their occurrence counts.
 
     Null tokens are skipped; a null or empty token array gives an empty array.
     Entries come in ascending term order.
     """
     sorted_col, ends_col = f"_{out}_sorted", f"_{out}_ends"
     df = df.withColumn(sorted_col, F.array_sort(F.filter(
-        F.coalesce(tokens, F.array().cast("array<string>")), lambda t: t.isNotNull())))
+        F.coalesce(tokens, F.array().cast(f"array<{kind}>")), lambda t: t.isNotNull())))
     s = F.col(sorted_col)
     following = F.concat(F.slice(s, 2, F.greatest(F.size(s), F.lit(1))),
-                         F.array(F.lit(None).cast("string")))
+                         F.array(F.lit(None).cast(kind)))
     # For each position: the token if it ends a run of equal tokens, else null.
     df = df.withColumn(ends_col, F.zip_with(
         s, following, lambda a, b: F.when(b.isNull() | (a != b), a)))
@@ -45,4 +43,4 @@ def with_term_counts(df: DataFrame, tokens: Column, out: str) -> DataFrame:
     lengths = F.filter(F.zip_with(end_positions, previous, lambda cur, prev: cur - prev),
                        lambda n: n.isNotNull())
     entries = F.arrays_zip(terms.alias("term"), lengths.alias("n"))
-    return df.withColumn(out, entries.cast(TERM_COUNT_DDL)).drop(sorted_col, ends_col)
+    return df.withColumn(out, entries.cast(f"array<struct<term:{kind},n:bigint>>")).drop(sorted_col, ends_col)

@@ -19,6 +19,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.functions import vector_to_array
 from pyspark.ml.feature import CountVectorizerModel, IndexToString, StringIndexer, StringIndexerModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -83,15 +84,17 @@ def basic_predictions(model: PipelineModel, df: DataFrame, keep: tuple[str, ...]
 
 
 def end_to_end_predictions(model: PipelineModel, df: DataFrame, keep: tuple[str, ...],
-                           out: str = "gender_age_pred") -> DataFrame:
-    """Score rows with the end-to-end model.
+                           out: str = "gender_age_pred", confidence: str | None = None) -> DataFrame:
+    """Score rows with the end-to-end model; ``confidence`` names a column for the
+    probability that the model gives to the label it predicts.
 
     Scoring inputs never carry a label column: a stored or placeholder label
     (such as the empty label stream rows get to match the training columns)
     is renamed away first, so the label indexer skips itself.
     """
     inputs, renamed = _hide_label(df, keep)
-    return model.transform(inputs).select(*renamed, F.col("gender_age_pred").alias(out))
+    sure = [F.get(vector_to_array("probability"), F.col("prediction").cast("int")).alias(confidence)] if confidence else []
+    return model.transform(inputs).select(*renamed, F.col("gender_age_pred").alias(out), *sure)
 
 
 def logistic_stage(model: PipelineModel) -> LogisticRegressionModel:

@@ -50,10 +50,12 @@ def publish_model(spark: SparkSession, data_dir: str, kind: str, path: str) -> N
 
 
 def current_model(spark: SparkSession, data_dir: str, kind: str) -> str:
-    """Path of the model of this kind published last; LookupError if there is none."""
+    """Path of the model of this kind published last; LookupError if there is none.
+
+    Trainings publish ``basic`` and ``tuned``; ``deployed`` is the one that was chosen for use."""
     path = _current(spark, _versions_path(spark, data_dir, kind))
     if path is None:
-        raise LookupError(f"no {kind} model has been trained on {data_dir}: run train_{kind}_model first, "
+        raise LookupError(f"no {kind} model has been published for {data_dir}: train or publish one first, "
                           "or pass the path of a saved model")
     return path
 
@@ -71,6 +73,23 @@ def replace_table(rows: DataFrame, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def replace_lines(rows: DataFrame, data_dir: str, name: str) -> str:
+    """Like ``replace_table``, but as a folder of JSON-lines files; returns its path."""
+    spark = rows.sparkSession
+    path = fresh_path(spark, f"lines/{name}")
+    rows.write.json(path)
+    _publish(spark, _versions_path(spark, data_dir, name, "lines"), path)
+    return path
+
+
+def current_lines(spark: SparkSession, data_dir: str, name: str) -> str:
+    """Path of the JSON-lines files ``name`` as written last; LookupError if no run has written them."""
+    path = _current(spark, _versions_path(spark, data_dir, name, "lines"))
+    if path is None:
+        raise LookupError(f"no files {name} have been written for {data_dir}")
+    return path
+
+
 def current_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Output table ``name`` as written last; LookupError if no run has written it."""
     path = _current(spark, _versions_path(spark, data_dir, name, "tables"))

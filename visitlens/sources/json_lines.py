@@ -29,6 +29,12 @@ def parse_history_lines(lines: DataFrame, value_col: str = "value") -> DataFrame
             .select("h.uid", "h.gender_age", "h.visits"))
 
 
+def parse_with_text(lines: DataFrame, value_col: str = "value") -> DataFrame:
+    """Like ``parse_history_lines``, with the text of malformed lines in ``malformed``."""
+    parsed = _non_blank(lines, value_col).select(value_col, parse_json_object(F.col(value_col), HISTORY_DDL).alias("h"))
+    return parsed.select("h.uid", "h.gender_age", "h.visits", F.when(F.col("h").isNull(), F.col(value_col)).alias("malformed"))
+
+
 def parse_unlabelled_lines(lines: DataFrame, value_col: str = "value",
                            keep: tuple[str, ...] = ()) -> DataFrame:
     """Accepted lines only, as uid and visits; any gender_age key is ignored."""
@@ -46,9 +52,9 @@ def bad_lines(lines: DataFrame, value_col: str = "value") -> DataFrame:
 
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     """Lines of the text files under ``path`` with the file each came from."""
-    return spark.read.text(path).select(F.input_file_name().alias("path"), "value")
+    return spark.read.text(path, lineSep="\n", recursiveFileLookup=True).select(F.input_file_name().alias("path"), "value")
 
 
 def read_history_files(spark: SparkSession, path: str) -> DataFrame:
     """Labelled histories from JSON-lines files, tolerating bad lines."""
-    return parse_history_lines(spark.read.text(path))
+    return parse_history_lines(read_text_lines(spark, path))
