@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from visitlens.functions.domains import domain_document, is_blank, url_domains
 from visitlens.functions.json_text import is_json_object
 from visitlens.operators import merging
-from visitlens.plans.saved import replace_lines, replace_table
+from visitlens.plans.saved import keep_rejects, replace_lines, replace_table
 from visitlens.sources import json_lines, messages, requests
 from visitlens.sources.tables import read_table
 
@@ -27,9 +27,16 @@ def reject_bad_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def decode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accepted messages of the stored topic dump, decoded; the others go to
     output table ``rejected_messages``."""
-    dump = read_table(spark, data_dir, "visit_messages")
-    replace_table(messages.rejected_messages(dump), data_dir, "rejected_messages")
-    return messages.decode_messages(dump)
+    return accepted_messages(spark, data_dir, "rejected_messages")
+
+
+def accepted_messages(spark: SparkSession, data_dir: str, rejects: str) -> DataFrame:
+    """(partition, offset, uid, visits) of the accepted messages of the stored topic dump;
+    the others go to output table ``rejects``. Each message is parsed once."""
+    read = messages.read_messages(read_table(spark, data_dir, "visit_messages").select("partition", "offset", "value"))
+    read = read.withColumn("value", F.when(~F.col("_accepted"), F.col("value")))
+    kept = keep_rejects(read, ~F.col("_accepted"), ["partition", "offset", "value"], data_dir, rejects)
+    return kept.select("partition", "offset", "_msg.uid", "_msg.visits")
 
 
 def reject_bad_messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,9 +47,15 @@ def reject_bad_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 def explode_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per history of every posted request; requests that cannot be read go
     to output table ``rejected_requests``."""
-    log = read_table(spark, data_dir, "request_log")
-    replace_table(requests.rejected_requests(log), data_dir, "rejected_requests")
-    return requests.explode_requests(log)
+    return accepted_requests(spark, data_dir, "rejected_requests")
+
+
+def accepted_requests(spark: SparkSession, data_dir: str, rejects: str) -> DataFrame:
+    """One row per history of the requests that can be read; the others go to output
+    table ``rejects``. Each body is parsed once."""
+    read = requests.read_requests(read_table(spark, data_dir, "request_log"))
+    kept = keep_rejects(read, F.col("histories").isNull(), ["request_id", "body"], data_dir, rejects)
+    return kept.select("request_id", F.inline("histories"))
 
 
 def reject_bad_requests(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 
 from visitlens.functions.json_text import parse_json_object
 from visitlens.functions.labels import LABELS, is_valid_label
+from visitlens.jobs.ingest import accepted_messages, accepted_requests
 from visitlens.operators.folds import fold_of
 from visitlens.operators.linear import accuracy, accuracy_by_confidence
 from visitlens.plans import saved, training
 from visitlens.plans.models import (ELASTIC_NET, basic_predictions, end_to_end_predictions,
                                     linear_weights, with_tokens)
 from visitlens.plans.stages import DomainStage, StableVocabulary
-from visitlens.sources import json_lines, messages, requests
+from visitlens.sources import json_lines
 from visitlens.sources.schemas import HISTORY_DDL
 from visitlens.sources.tables import read_table
 from visitlens.session import fresh_path
@@ -202,9 +203,8 @@ def score_history_table(spark: SparkSession, data_dir: str, model_path: str | No
 def backfill_score_messages(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """Re-score a stored topic dump in one batch with the saved tuned model."""
     model = training.load(model_path or saved.current_model(spark, data_dir, "tuned"))
-    dump = read_table(spark, data_dir, "visit_messages")
-    saved.replace_table(messages.rejected_messages(dump), data_dir, "backfill_rejects")
-    predictions = end_to_end_predictions(model, messages.decode_messages(dump), keep=("partition", "offset", "uid"), out="gender_age")
+    rows = accepted_messages(spark, data_dir, "backfill_rejects")
+    predictions = end_to_end_predictions(model, rows, keep=("partition", "offset", "uid"), out="gender_age")
     return saved.replace_table(predictions, data_dir, "backfill_predictions")
 
 
@@ -215,9 +215,7 @@ def score_requests(spark: SparkSession, data_dir: str, model_path: str | None =
     per request (histories in pos order) to a responses table; returns one
     row per history."""
     model = training.load(model_path or saved.current_model(spark, data_dir, "tuned"))
-    log = read_table(spark, data_dir, "request_log")
-    saved.replace_table(requests.rejected_requests(log), data_dir, "request_rejects")
-    rows = requests.explode_requests(log).withColumn(
+    rows = accepted_requests(spark, data_dir, "request_rejects").withColumn(
         "visits", F.transform("urls", lambda u: F.struct(u.alias("url"))))
     pred = end_to_end_predictions(model, rows, keep=("request_id", "pos", "uid"), out="gender_age")
     scored = saved.replace_table(pred, data_dir, "request_predictions")

@@ -13,7 +13,7 @@ import hashlib
 import os
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from visitlens.session import fresh_path, work_dir
@@ -73,6 +73,17 @@ def replace_table(rows: DataFrame, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def keep_rejects(read: DataFrame, rejected: Column, columns: list[str], data_dir: str, name: str) -> DataFrame:
+    """Compute ``read`` once, write the ``columns`` of its rejected rows to output table ``name``
+    and return the other rows. ``rejected`` is never null."""
+    spark = read.sparkSession
+    path = fresh_path(spark, f"tables/{name}-read")
+    read.write.parquet(path)
+    stored = spark.read.parquet(path)
+    replace_table(stored.where(rejected).select(*columns), data_dir, name)
+    return stored.where(~rejected)
+
+
 def replace_lines(rows: DataFrame, data_dir: str, name: str) -> str:
     """Like ``replace_table``, but as a folder of JSON-lines files; returns its path."""
     spark = rows.sparkSession

@@ -20,6 +20,16 @@ def value_text(value: str = "value"):
     return F.make_valid_utf8(F.col(value).cast("string"))
 
 
+def read_messages(messages: DataFrame, value: str = "value") -> DataFrame:
+    """Adds ``_accepted`` and ``_msg``: uid and visits, or null for a rejected message.
+
+    Accepted and rejected messages can both be taken from it, so that values are parsed once.
+    """
+    text = F.col(value).cast("string")
+    return messages.withColumn("_accepted", is_json_object(text)).withColumn(
+        "_msg", F.when(F.col("_accepted"), F.from_json(text, MESSAGE_DDL, ANY_LENGTH)))
+
+
 def decode_messages(messages: DataFrame, keep: tuple[str, ...] = ("partition", "offset"),
                     value: str = "value") -> DataFrame:
     """Accepted messages as ``keep`` columns plus uid and visits."""

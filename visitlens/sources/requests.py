@@ -77,10 +77,19 @@ def with_histories(requests: DataFrame, body: str = "body") -> DataFrame:
     """Adds ``histories``: the batch as an array of (pos, uid, urls), or null for a rejected body."""
     batch, kind = F.col("_batch"), first_char(F.col("_batch"))
     columns = F.coalesce(_list_histories(batch), _keyed_histories(batch))
-    found = F.when(is_single_json_value(batch), F.when(kind == "[", _record_histories(batch)).when(kind == "{", columns))
+    # a body that is not a string is the batch itself, which has been checked
+    single = F.when(first_char(F.col(body)) == '"', is_single_json_value(batch)).otherwise(batch.isNotNull())
+    found = F.when(single, F.when(kind == "[", _record_histories(batch)).when(kind == "{", columns))
     return requests.withColumn("_batch", _batch_text(F.col(body))).withColumn("histories", found).drop("_batch")
 
 
+def read_requests(requests: DataFrame, id_col: str = "request_id", body: str = "body") -> DataFrame:
+    """Request id, ``histories``, and the body where it is rejected: what both accepted
+    and rejected requests are taken from, so that bodies are parsed once."""
+    rejected = F.when(F.col("histories").isNull(), F.col(body))
+    return with_histories(requests, body).select(id_col, "histories", rejected.alias(body))
+
+
 def explode_requests(requests: DataFrame, id_col: str = "request_id",
                      body: str = "body") -> DataFrame:
     """One row per history: request id, pos, uid as sent and its visit urls."""

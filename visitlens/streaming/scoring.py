@@ -19,10 +19,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from visitlens.functions.domains import is_blank, visit_domains
-from visitlens.functions.json_text import ANY_LENGTH, is_json_object
 from visitlens.operators import linear
 from visitlens.plans.models import basic_predictions, end_to_end_predictions
-from visitlens.sources.schemas import MESSAGE_DDL
+from visitlens.sources.messages import read_messages
 from visitlens.sources.tables import spread
 
 Scorer = Callable[[DataFrame], DataFrame]
@@ -61,12 +60,6 @@ def stop_after_batch(query: StreamingQuery, batch_id: int) -> None:
             return
 
 
-def read_messages(batch: DataFrame) -> DataFrame:
-    """Adds ``_accepted`` and ``_msg`` (parsed uid and visits or null) to messages or lines."""
-    text = F.col("value").cast("string")
-    return batch.withColumn("_accepted", is_json_object(text)).withColumn("_msg", F.when(F.col("_accepted"), F.from_json(text, MESSAGE_DDL, ANY_LENGTH)))
-
-
 def _without_blanks(lines: DataFrame) -> DataFrame:
     return lines.where(~F.coalesce(is_blank(F.col("value")), F.lit(True)))
 
