@@ -4,8 +4,9 @@ Many voters look at a text: one for each word stem that toxic texts have far mor
 often than others, and some patterns of writing. A label model takes the votes as
 drawn from one of two classes, with a mean for each class (how accurate a voter is)
 and common covariances (which voters say the same), and estimates both by
-expectation-maximisation. Its posterior labels train a linear classifier on all
-telling stems, which scores the whole corpus.
+expectation-maximisation. The label that people gave is one more voter. The model's
+posterior labels train a linear classifier on stems and patterns, which scores the
+whole corpus.
 """
 
 from __future__ import annotations
@@ -21,8 +22,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 STEM_LENGTHS = (4, 5, 6)
-MOST_STEMS = 2000
-MOST_VOTERS = 80
+#: Texts whose votes are compared at once.
+_ROWS_AT_ONCE = 1000
 #: Ways of writing that often go with insults: shouting, heaped exclamation marks, masked letters.
 PATTERNS = (r"\b[A-Z]{4,}\b.*\b[A-Z]{4,}\b", r"!{2,}", r"\b[a-z]+\*+[a-z]+\b")
 
@@ -52,23 +53,30 @@ def telling_stems(sample: DataFrame) -> list[str]:
     expected = (F.col("clean") + 0.5) * (toxic_rows / clean_rows)
     rated = sums.where((F.col("toxic") >= 3) & (F.col("toxic") > 5 * expected))
     rated = rated.withColumn("rate", (F.col("toxic") - expected) / F.sqrt(expected))
-    return [r["stem"] for r in rated.orderBy(F.desc("rate"), "stem").limit(MOST_STEMS).collect()]
+    return [r["stem"] for r in rated.orderBy(F.desc("rate"), "stem").collect()]  # few, as the sample is bounded
 
 
-def posterior_labels(votes: np.ndarray, start: np.ndarray, turns: int = 20) -> np.ndarray:
-    """Probability of the second class for each row of votes, by the label model.
+def posterior_labels(row: np.ndarray, voter: np.ndarray, start: np.ndarray, turns: int = 20) -> np.ndarray:
+    """Probability of the second class for each text, by the label model.
 
-    ``start`` is a first guess of the labels; it says which class is which.
+    ``row`` (rising) and ``voter`` say who votes for which text. ``start`` is a first
+    guess of the labels; it says which class is which.
     """
+    rows, voters = len(start), int(voter.max(initial=-1)) + 1
+    together = np.zeros((voters, voters))
+    edges = np.searchsorted(row, np.arange(0, rows + _ROWS_AT_ONCE, _ROWS_AT_ONCE))
+    for block, (low, high) in enumerate(zip(edges, edges[1:])):
+        votes = np.zeros((_ROWS_AT_ONCE, voters), np.float32)
+        votes[row[low:high] - block * _ROWS_AT_ONCE, voter[low:high]] = 1
+        together += votes.T @ votes
     belief = np.clip(start.astype(float), 0.05, 0.95)
     for _ in range(turns):
         share = np.clip(belief.mean(), 1e-3, 1 - 1e-3)
-        high = belief @ votes / belief.sum()
-        low = (1 - belief) @ votes / (1 - belief).sum()
-        apart = votes - np.where(belief[:, None] > 0.5, high, low)
-        within = apart.T @ apart / len(votes) + 0.02 * np.eye(votes.shape[1])
+        high = np.bincount(voter, belief[row], voters) / belief.sum()
+        low = np.bincount(voter, 1 - belief[row], voters) / (1 - belief).sum()
+        within = together / rows - share * np.outer(high, high) - (1 - share) * np.outer(low, low) + 0.02 * np.eye(voters)
         weight = np.linalg.solve(within, high - low)
-        odds = (votes - (high + low) / 2) @ weight + np.log(share / (1 - share))
+        odds = np.bincount(row, weight[voter], rows) - (high + low) / 2 @ weight + np.log(share / (1 - share))
         belief = 1 / (1 + np.exp(-np.clip(odds, -30, 30)))
     return belief
 
@@ -101,7 +109,7 @@ def _text(value: pa.Scalar) -> str | None:
 def fit(sample: DataFrame, turns: int = 400) -> ToxicityModel:
     """Fit on a bounded sample (label, text); see ``labelled_sample``.
 
-    Labels choose the voters and start the label model. With labels of one kind only,
+    Labels choose the voters, vote themselves and start the label model. With labels of one kind only,
     or none, all texts get the share of toxic labels.
     """
     known = {stem: i for i, stem in enumerate(telling_stems(sample))}
@@ -120,23 +128,17 @@ def fit(sample: DataFrame, turns: int = 400) -> ToxicityModel:
     found = table.column("found").to_pylist()
     row = np.repeat(np.arange(len(found)), [len(f) for f in found])
     feature = np.array([x for f in found for x in f], np.int64)
-    voters = [*range(min(MOST_VOTERS, len(known))), *range(len(known), size)]
-    place = np.full(size, -1)
-    place[voters] = np.arange(len(voters))
-    votes = np.zeros((len(found), len(voters)))
-    cast = place[feature] >= 0
-    votes[row[cast], place[feature[cast]]] = 1
-    # a text without any telling stem may have its toxic label by mistake, and the other way round
-    belief = posterior_labels(votes, label)
-    any_stem = np.bincount(row[feature < len(known)], minlength=len(found)) > 0
-    belief = np.where(any_stem, np.maximum(belief, label), belief)
+    labelled = np.flatnonzero(label)
+    order = np.argsort(np.concatenate([row, labelled]), kind="stable")
+    voter = np.concatenate([feature, np.full(len(labelled), size)])[order]
+    belief = posterior_labels(np.concatenate([row, labelled])[order], voter, label)
     weights, bias = np.zeros(size), float(np.log(share / (1 - share)))
     speed, bias_speed = np.zeros(size), 0.0
+    often = np.bincount(feature, minlength=size) + 1.0
     for _ in range(turns):
         margin = np.bincount(row, weights[feature], len(found)) + bias
         error = 1 / (1 + np.exp(-np.clip(margin, -30, 30))) - belief
         slope = np.bincount(feature, error[row], size) + 0.05 * weights
-        often = np.bincount(feature, minlength=size) + 1.0
         speed = 0.9 * speed - 0.5 * slope / often
         bias_speed = 0.9 * bias_speed - 0.5 * error.mean()
         weights, bias = weights + speed, bias + bias_speed
