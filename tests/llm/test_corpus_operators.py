@@ -1,20 +1,27 @@
 """Corpus operators against brute force and exact round trips, on small rows made up for the tests."""
 
 import hashlib
+import os
 import random
+import zlib
 from collections import Counter
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from visitlens.llm import chat, exact, mixing, packing, sharding, simhash, sketch
+from visitlens.llm import chat, exact, mixing, ngrams, packing, sharding, simhash, sketch
 
 DOCS = "doc_id long, source string, text string, kept string, fingerprint string"
 
 
+@pytest.fixture(scope="module")
+def tokenizer_dir():
+    return os.environ["TOKENIZER_DIR"]
+
+
 def documents(spark, texts):
-    return spark.createDataFrame([(i, f"s{i % 3}" if i % 7 else None, t, "x", "y") for i, t in texts], DOCS)
+    return spark.createDataFrame([(i, f"s{i % 3}" if i and i % 7 else None, t, "x", "y") for i, t in texts], DOCS)
 
 
 def odd_texts():
@@ -99,14 +106,59 @@ def test_packing_uses_every_piece_once(capacity, pieces):
 
 
 def test_mix_reaches_its_targets(spark):
-    mixed = mixing.mix(documents(spark, odd_texts())).select("source", "mixed.*").collect()
-    taken, target = Counter(), {}
+    docs = documents(spark, odd_texts()).withColumn("mixed", F.lit("of an earlier run"))
+    mixed = mixing.mix(docs).select("source", "mixed.*").collect()
+    taken, target, rows = Counter(), {}, {}
     for r in mixed:
         assert 0 <= r.copies <= 2
         taken[r.source] += r.copies * r.size
         target[r.source] = r.target
+        rows.setdefault(r.source, []).append(r)
     assert sum(target.values()) == pytest.approx(1.5 * sum(r.size for r in mixed))
-    assert all(taken[s] <= target[s] + 1e-6 for s in target)
+    for source, own in rows.items():
+        # less is missing than the smallest document that others of its source are ahead of
+        behind = min((r.size for r in own if r.size and r.copies < max(x.copies for x in own)), default=0)
+        assert target[source] - behind - 1e-6 <= taken[source] <= target[source] + 1e-6
+
+
+def test_documents_are_placed_by_hash_of_their_id(spark):
+    names = [f"s{n}" for n in range(5)]
+    docs = documents(spark, odd_texts() + [(None, "no id"), (7, "repeated id")]).withColumn("placed", F.lit("of an earlier run"))
+    owner = sharding.lookup_table(names, 101)
+    placed = sharding.assign_shards(docs, names, slots=101).select("doc_id", "placed.*", F.pmod(F.xxhash64("doc_id"), F.lit(101)).alias("hash")).collect()
+    assert len(placed) == 72
+    assert all(r.slot == r.hash and r.shard == names[owner[r.slot]] for r in placed)
+
+
+def test_packed_pieces_are_the_tokens_of_their_documents(spark, tokenizer_dir):
+    from tokenizers import Tokenizer
+
+    path = f"{tokenizer_dir}/word_bpe_49k.json"
+    tokenizer = Tokenizer.from_file(path)
+    texts = odd_texts() + [(70, "Don't <|endoftext|> stop!!! ÀÉ 漢字\u200b x_1")]
+    pieces = packing.pack_documents(documents(spark, texts), path, capacity=500).collect()
+    found, sequences = {}, {}
+    for r in sorted(pieces, key=lambda r: (r.doc_id, r.piece)):
+        found.setdefault(r.doc_id, []).append((r.piece, r.start, r.length, r.ids_crc32))
+        sequences.setdefault(r.sequence_id, []).append((r.offset, r.length))
+    for i, text in texts:
+        ids = np.array([*tokenizer.encode(text or "", add_special_tokens=False).ids, 1], "<u4")
+        parts = [ids[at:at + 500] for at in range(0, len(ids), 500)]
+        assert found[i] == [(n, 500 * n, len(p), zlib.crc32(p.tobytes())) for n, p in enumerate(parts)]
+    for places in sequences.values():
+        ends = [0, *np.cumsum([length for _, length in sorted(places)])]
+        assert [offset for offset, _ in sorted(places)] == ends[:-1] and ends[-1] <= 500
+
+
+def test_empty_tables_give_empty_results(spark, tokenizer_dir):
+    none = documents(spark, [])
+    assert exact.duplicates(none).count() == exact.drop_duplicates(none).count() == 0
+    assert packing.pack_documents(none, f"{tokenizer_dir}/word_bpe_49k.json").count() == 0
+    assert mixing.mix(none).count() == sharding.assign_shards(none, ["a", "b"]).count() == 0
+    assert none.select(sketch.sketch(F.col("text"))).count() == 0
+    log = spark.createDataFrame([], "conv_id long, message long, seq long, kind string, role string, text string")
+    assert chat.read_back(chat.render(chat.replay(log))).count() == 0
+    assert ngrams.score_texts(none, F.lit(True)).count() == 0
 
 
 def test_removing_a_shard_moves_few_slots():

@@ -26,6 +26,31 @@ def test_language_model_counts_and_base_scores(spark):
         assert math.isclose(row.base_score, base, rel_tol=1e-9) and row.score < 0
 
 
+def test_scores_interpolate_pairs_and_words(spark):
+    r = random.Random(9)
+    texts = [None, "", "unknown words"] + [" ".join(r.choice(["a b", "c", "d e f", r.choice("ghijk")]) for _ in range(r.randint(0, 50))) for _ in range(150)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {row.doc_id: row.score for row in ngrams.score_texts(docs, F.col("doc_id") % 4 != 2).collect()}
+    pairs_of = {i: list(zip([None, *(t or "").split()], [*(t or "").split(), None])) for i, t in enumerate(texts)}
+    pairs = Counter(p for i, found in pairs_of.items() if i % 4 != 2 for p in found)
+    words = Counter()
+    for (_, word), n in pairs.items():
+        words[word] += n
+    share = lambda n: (n + 0.1) / (sum(words.values()) + 0.1 * (len(words) + 1))
+    level = lambda before: words[before].bit_length()
+    weights = dict.fromkeys(map(level, words), 0.5)
+    seen = [(level(a), n, (n - 1) / (words[a] - 1) / share(words[b] - 1)) for (a, b), n in pairs.items() if words[a] > 1]
+    for _ in range(100):  # each occurrence is left out and predicted from the others
+        for at in weights:
+            own = [(n, weights[at] * ratio) for where, n, ratio in seen if where == at]
+            if own:
+                weights[at] = sum(n * x / (x + 1 - weights[at]) for n, x in own) / sum(n for n, _ in own)
+    weights = {at: min(weight, 0.999) for at, weight in weights.items()}
+    for i, found in pairs_of.items():
+        mixed = [weights[level(a)] * pairs[a, b] / words[a] + (1 - weights[level(a)]) * share(words[b]) if words[a] else share(words[b]) for a, b in found]
+        assert math.isclose(got[i], sum(map(math.log10, mixed)), rel_tol=0.01)
+
+
 def test_rare_predecessors_have_pair_estimates(spark, monkeypatch):
     r = random.Random(7)
     texts = [None, "never seen before"] + [" ".join(r.choice("abcdefghij") * r.choice([1, 1, 2]) for _ in range(r.randint(0, 60))) for _ in range(90)]

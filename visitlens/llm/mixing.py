@@ -136,8 +136,10 @@ def mix(docs: DataFrame, source_weights: tuple[float, ...] = (5, 2, 1), budget:
     target (words of the source in the mix) and copies (long). What a source gives
     differs from its target by less than the smallest document still left out.
     Documents without words have no copies. Rows with the same id and source are
-    ranked alike and so taken together; a null id is an id like any other.
+    ranked alike and so taken together; a null id is an id like any other. An earlier
+    column ``mixed`` is replaced.
     """
+    docs = docs.drop("mixed")
     plan, limits = mixing_plan(docs, source_weights, budget, most_copies, weight, source_col, text_col, id_col, seed)
     known = plan.join(limits.withColumnRenamed("source", "_of"), F.col("source").eqNullSafe(F.col("_of")), "left").select(
         F.struct("source", "weight").alias("_class"), F.struct("source_size", "target", "copies", "limits").alias("_plan"))

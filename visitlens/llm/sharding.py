@@ -52,7 +52,9 @@ def slot_of(*keys: Column | str, slots: int = SLOTS) -> Column:
 def assign_shards(rows: DataFrame, shards: Sequence[str], key: str = "doc_id", slots: int = SLOTS) -> DataFrame:
     """Add struct column ``placed`` (slot, shard) to ``rows``.
 
-    Equal keys go to one shard; choose a key that spreads, such as a document id.
+    Equal keys go to one shard; choose a key that spreads, such as a document id. An
+    earlier column ``placed`` is replaced.
     """
+    rows = rows.drop("placed")
     table = F.broadcast(table_frame(rows.sparkSession, shards, slots).select(F.struct("slot", "shard").alias("placed")))
     return rows.join(table, slot_of(rows[key], slots=slots) == table["placed.slot"])
