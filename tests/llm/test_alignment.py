@@ -48,6 +48,15 @@ def plain(text, a, b):
     return groups, pairs
 
 
+def test_single_space_at_the_end_is_a_token(files):
+    both = alignment._tokenizers(*[open(files[0], encoding="utf-8").read(), open(files[1], "rb").read()])
+    for text in ("a ", "two words ", "é\n ", "a  ", " "):
+        groups, pairs = plain(text, both.a, both.b)
+        n_a, n_b, n_groups, n_links, _, _ = alignment._align(text.encode(), both)
+        assert (n_a, n_b, n_groups, n_links) == (sum(len(g[0]) for g in groups), sum(len(g[1]) for g in groups), len(groups), len(pairs))
+        assert n_groups > 0
+
+
 @pytest.mark.parametrize("held_pairs", [1 << 20, 20])
 def test_whole_result_against_plain_comparison(spark, files, held_pairs):
     r = random.Random(2)

@@ -34,8 +34,10 @@ HELD_PAIRS = 1 << 20
 _CACHED_WORDS = 300_000
 _LONGEST_CACHED = 64
 #: A word with the spaces before it. Other white space stays inside a word, so that no
-#: run of white space is cut; neither tokenizer joins characters across such words.
-_WORDS = re.compile(r" \s*\S*(?:(?! )\s+\S*)*").findall
+#: run of white space is cut; neither tokenizer joins characters across such words. A
+#: single space at the end stays with the word before it: piece tokenizers put a space
+#: before every text but the empty one, so they would give no token for it alone.
+_WORDS = re.compile(r" \s*\S*(?:(?! )\s+\S*)*(?: \Z)?").findall
 #: Characters that only some definitions count as white space.
 _UNCLEAR_SPACE = re.compile("[\x1c-\x1f\x85\u180e\u200b\ufeff]").search
 #: Letters that make one word in byte-level tokenizers, with the space before them.
