@@ -1,10 +1,12 @@
 import json
+import os
 
 from pyspark.sql import functions as F
 
 from tests import rules
 from visitlens.functions.json_text import is_json_object
 from visitlens.sources import json_lines, messages, requests
+from visitlens.sources.tables import read_table, table_path
 
 
 def test_json_acceptance_cases(spark):
@@ -203,3 +205,20 @@ def test_jobs_keep_what_they_reject(spark, sf_mid):
     ingest.explode_requests(spark, sf_mid)
     assert {r.request_id for r in kept("rejected_requests").collect()} == {
         r.request_id for r in stored("request_log").collect() if _python_requests(r.body) is None}
+
+
+def test_rows_of_one_row_group_reach_every_core(spark, tmp_path):
+    """However many splits the file is cut into, one task reads its only row group."""
+    cores, size = spark.sparkContext.defaultParallelism, "spark.sql.files.maxPartitionBytes"
+    folder = table_path(str(tmp_path), "visit_messages")
+    spark.range(50_000).coalesce(1).write.parquet(folder)
+    [file] = [os.path.join(folder, name) for name in os.listdir(folder) if name.endswith(".parquet")]
+    before = spark.conf.get(size)
+    spark.conf.set(size, os.path.getsize(file) // cores)
+    try:
+        rows = read_table(spark, str(tmp_path), "visit_messages")
+        busy = rows.groupBy(F.spark_partition_id()).count().collect()
+    finally:
+        spark.conf.set(size, before)
+    assert len(busy) >= cores
+    assert sum(row["count"] for row in busy) == 50_000

@@ -16,16 +16,16 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Give every core work when a scan yields fewer splits than cores.
+    """Give every core work when a scan may read its rows in fewer tasks than cores.
 
-    A small file with one row group is read by a single task, which would
-    leave the per-row parsing on one core. Large inputs already split into
-    far more partitions than cores and are returned unchanged, so this adds
-    no shuffle at scale.
+    Spark cuts files into about as many splits as there are cores, but a Parquet row
+    group is read by one task however many splits it spans, which would leave the
+    per-row parsing on few cores. Inputs with far more splits than cores have row
+    groups for all of them and are returned unchanged, so this adds no shuffle at scale.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
+    cores, splits = df.sparkSession.sparkContext.defaultParallelism, df.rdd.getNumPartitions()
+    if splits < 2 * cores:
+        return df.repartition(max(cores, splits))
     return df
 
 
