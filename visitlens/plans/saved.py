@@ -55,8 +55,8 @@ def current_model(spark: SparkSession, data_dir: str, kind: str) -> str:
     Trainings publish ``basic`` and ``tuned``; ``deployed`` is the one that was chosen for use."""
     path = _current(spark, _versions_path(spark, data_dir, kind))
     if path is None:
-        raise LookupError(f"no {kind} model has been published for {data_dir}: train or publish one first, "
-                          "or pass the path of a saved model")
+        first = "publish one" if kind == "deployed" else f"run train_{kind}_model"
+        raise LookupError(f"no {kind} model has been published for {data_dir}: {first} first, or pass the path of a saved model")
     return path
 
 
