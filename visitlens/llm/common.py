@@ -18,6 +18,7 @@ SPACE = " \t\n\x0b\x0c\r"
 BROADCAST_ROWS = 1_000_000
 #: Bytes of text that a Python worker gets at once.
 BATCH_BYTES = 4 << 20
+_REMOVE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def lower_ascii(text: Column) -> Column:
@@ -47,10 +48,18 @@ def map_texts(docs: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], It
 def stored(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into the shared checkpoint folder and go on from there.
 
-    Later steps reread the files, so a lost executor costs no recomputation.
+    Later steps reread the files, so a lost executor costs no recomputation. The shuffle
+    files behind them are of no more use and are removed at once, not when the JVM next
+    collects garbage. Spark reads that setting when a query is made.
     """
-    work_dir(df.sparkSession)
-    return df.checkpoint()
+    spark = df.sparkSession
+    work_dir(spark)
+    before = spark.conf.get(_REMOVE_SHUFFLES, "false")
+    spark.conf.set(_REMOVE_SHUFFLES, "true")
+    try:
+        return df.select("*").checkpoint()
+    finally:
+        spark.conf.set(_REMOVE_SHUFFLES, before)
 
 
 def broadcast_if_small(df: DataFrame, most: int = BROADCAST_ROWS) -> DataFrame:
