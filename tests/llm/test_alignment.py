@@ -79,3 +79,13 @@ def test_whole_result_against_plain_comparison(spark, files, held_pairs):
     got = alignment.align_tokenizers(docs, *files, held_pairs=held_pairs)
     assert Counter(tuple(row) for row in got.collect()) == want
     assert alignment.align_tokenizers(docs.limit(0), *files).collect() == []
+
+
+def test_words_are_aligned_when_first_met(files, monkeypatch):
+    both = alignment.BothTokens(alignment.ByteTokens(open(files[0], encoding="utf-8").read()), alignment.PieceTokens(open(files[1], "rb").read()))
+    walked, matches = [], alignment.matches
+    monkeypatch.setattr(alignment, "matches", lambda a, b: walked.append(int(a[-1])) or matches(a, b))
+    first = alignment._align("unfathomable words".encode(), both)
+    again = alignment._align("words unfathomable words".encode(), both)
+    assert walked == [len(" unfathomable words")]
+    assert again[0] == first[0] + len(both.a.encode([" words"])[0])

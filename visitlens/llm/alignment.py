@@ -1,12 +1,15 @@
 """Alignment of two tokenizers' tokens over the same texts.
 
-Each text is encoded by a byte-level tokenizer (A) and by a piece tokenizer (B), and
+Texts are encoded by a byte-level tokenizer (A) and by a piece tokenizer (B), and
 both become arrays of the byte offsets where their tokens end. Offsets that occur in
 both cut a text into groups. They are found by skipping along diagonals: while one
 token of A matches one of B, the arrays agree at a fixed shift of their indexes, so
 stretches of doubling length are compared at once. Where they stop to agree, the two
 arrays are walked token by token to the next common end, which gives a new shift.
 
+Both tokenizers end a token with every word, so no group crosses words: a word is
+encoded and aligned when it is first met, and the groups of a text are those of its words.
+
 Tokens whose bytes overlap are linked. How many documents link a pair of ids is
 counted over the whole corpus; each document is then judged by its pairs' counts.
 """
@@ -19,8 +22,8 @@ import os
 import re
 import string
 import struct
-from array import array
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +36,8 @@ from visitlens.llm.common import map_texts, stored
 HELD_PAIRS = 1 << 20
 _CACHED_WORDS = 300_000
 _LONGEST_CACHED = 64
+#: Texts whose new words are encoded together.
+_TEXTS_AT_ONCE = 64
 #: A word with the spaces before it. Other white space stays inside a word, so that no
 #: run of white space is cut; neither tokenizer joins characters across such words. A
 #: single space at the end stays with the word before it: piece tokenizers put a space
@@ -112,29 +117,45 @@ class PieceTokens:
 
 
 class BothTokens(dict):
-    """Token ids of texts that start with a space, under both tokenizers.
+    """Words that start with a space, encoded by both tokenizers and aligned.
 
-    Words are encoded one by one and short ones kept, up to a bounded number of them, as
-    (ids of A, ids of B, whether both keep the word's bytes).
+    Short words are kept, up to a bounded number of them, as (number of tokens of A, of B,
+    groups as text, linked pairs of ids). Words whose bytes a tokenizer does not keep have no tokens.
     """
 
     def __init__(self, a: ByteTokens, b: PieceTokens):
         super().__init__()
         self.a, self.b = a, b
 
-    def encode(self, text: str) -> tuple[np.ndarray, np.ndarray] | None:
-        """Ids under A and B; None if one of them does not keep the text's bytes."""
-        words = _WORDS(text) if self.b.by_word and not _UNCLEAR_SPACE(text) else [text]
-        fresh = [word for word in dict.fromkeys(words) if word not in self]
-        for word, ids_a, ids_b in zip(fresh, self.a.encode(fresh), self.b.encode(fresh)) if fresh else ():
+    def words(self, text: bytes | None) -> list[str]:
+        """The parts of a text that can be encoded one by one; none if it is null, empty or not valid UTF-8."""
+        try:
+            whole = f" {text.decode()}" if text else ""
+        except UnicodeDecodeError:
+            whole = ""
+        if not whole:
+            return []
+        return _WORDS(whole) if self.b.by_word and not _UNCLEAR_SPACE(whole) else [whole]
+
+    def add(self, words: list[str]) -> None:
+        """Encode and align new words."""
+        aligned, ids_a, ids_b = [], [], []
+        for word, of_a, of_b in zip(words, self.a.encode(words), self.b.encode(words)):
             whole = word.encode()
-            kept = b"".join(map(self.b.bytes.__getitem__, ids_b)) == whole and (
-                self.a.keeps_bytes or b"".join(map(self.a.bytes.__getitem__, ids_a)) == whole)
-            self[word] = array("I", ids_a).tobytes(), array("I", ids_b).tobytes(), kept
-        of_a, of_b, kept = zip(*map(self.__getitem__, words))
-        for word in fresh if len(self) > _CACHED_WORDS else [word for word in fresh if len(word) > _LONGEST_CACHED]:
+            if b"".join(map(self.b.bytes.__getitem__, of_b)) == whole and (
+                    self.a.keeps_bytes or b"".join(map(self.a.bytes.__getitem__, of_a)) == whole):
+                aligned.append(word)
+                ids_a.append(of_a)
+                ids_b.append(of_b)
+            else:
+                self[word] = 0, 0, b"", b""
+        if aligned:
+            self.update(zip(aligned, _align_words(ids_a, ids_b, self)))
+
+    def forget(self, words: list[str]) -> None:
+        """Drop long ones of these words, or all of them when too many are kept."""
+        for word in words if len(self) > _CACHED_WORDS else [word for word in words if len(word) > _LONGEST_CACHED]:
             del self[word]
-        return (np.frombuffer(b"".join(of_a), np.uint32), np.frombuffer(b"".join(of_b), np.uint32)) if all(kept) else None
 
 
 @functools.lru_cache(maxsize=1)
@@ -223,26 +244,49 @@ def _unpacked(packed: bytes | None) -> tuple[np.ndarray, np.ndarray]:
     return np.cumsum(values[:count]), values[count:]
 
 
-def _align(text: bytes | None, both: BothTokens) -> tuple:
-    """(n_a, n_b, n_groups, n_links, groups_sha256, packed pairs) of one text."""
-    try:
-        encoded = both.encode(f" {text.decode()}") if text else None
-    except UnicodeDecodeError:
-        encoded = None
-    if encoded is None:
-        return 0, 0, 0, 0, "", None
-    ids_a, ids_b = encoded
-    ends_a, ends_b = both.a.lengths[ids_a].cumsum(), both.b.lengths[ids_b].cumsum()
-    found, *crossed = matches(ends_a, ends_b)
+def _align_words(words_a: list[list[int]], words_b: list[list[int]], both: BothTokens) -> Iterator[tuple[int, int, bytes, bytes]]:
+    """(number of A tokens, of B tokens, groups as text, linked pairs) of each word, from its ids under A and B."""
+    sizes_a, sizes_b = list(map(len, words_a)), list(map(len, words_b))
+    ids_a, ids_b = (np.fromiter(chain.from_iterable(words), np.int64) for words in (words_a, words_b))
+    found, *crossed = matches(both.a.lengths[ids_a].cumsum(), both.b.lengths[ids_b].cumsum())
     first_a, first_b, length, next_a, next_b = np.array(found).T
     crossed_a, crossed_b = np.array(crossed, np.int64)
     before, place = np.cumsum(length) - length, np.arange(length.sum())
     at_a = np.concatenate([place + np.repeat(first_a - before, length), crossed_a])
     at_b = np.concatenate([place + np.repeat(first_b - before, length), crossed_b])
     last_a, last_b = _last_in_group(len(ids_a), crossed_a, next_a - 1), _last_in_group(len(ids_b), crossed_b, next_b - 1)
-    digest = hashlib.sha256(described(ids_a, ids_b, last_a, last_b, max(len(both.a.bytes), len(both.b.bytes)))).hexdigest()
-    pairs = _packed(ids_a[at_a].astype(np.int64) << 32 | ids_b[at_b])
-    return len(ids_a), len(ids_b), int(last_a.sum()), len(at_a), digest, pairs
+    groups = described(ids_a, ids_b, last_a, last_b, max(len(both.a.bytes), len(both.b.bytes))).split(b";")
+    order = np.argsort(at_a, kind="stable")
+    pairs = (ids_a[at_a] << 32 | ids_b[at_b])[order].tobytes()
+    past = np.cumsum(sizes_a)
+    past_groups, past_pairs = np.cumsum(last_a)[past - 1].tolist(), (8 * np.searchsorted(at_a[order], past)).tolist()
+    for n_a, n_b, group, to_group, pair, to_pair in zip(sizes_a, sizes_b, [0, *past_groups], past_groups, [0, *past_pairs], past_pairs):
+        yield n_a, n_b, b";".join(groups[group:to_group]), pairs[pair:to_pair]
+
+
+def _align_texts(texts: list[bytes | None], both: BothTokens) -> list[tuple]:
+    """(n_a, n_b, n_groups, n_links, groups_sha256, packed pairs) of each text; their new words are aligned together."""
+    words = list(map(both.words, texts))
+    fresh = [word for word in set(chain.from_iterable(words)) if word not in both]
+    if fresh:
+        both.add(fresh)
+    found = [_joined([*map(both.__getitem__, parts)]) for parts in words]
+    both.forget(fresh)
+    return found
+
+
+def _align(text: bytes | None, both: BothTokens) -> tuple:
+    """The same for one text."""
+    return _align_texts([text], both)[0]
+
+
+def _joined(words: list[tuple[int, int, bytes, bytes]]) -> tuple:
+    """The result for a text from those of its words; without tokens if one of them has none."""
+    n_a, n_b, groups, pairs = zip(*words) if words else [()] * 4
+    if not words or not all(n_a):
+        return 0, 0, 0, 0, "", None
+    groups, pairs = b";".join(groups), np.frombuffer(b"".join(pairs), np.int64)
+    return sum(n_a), sum(n_b), groups.count(b";") + 1, len(pairs), hashlib.sha256(groups).hexdigest(), _packed(pairs)
 
 
 def align_tokenizers(docs: DataFrame, byte_tokenizer_path: str, piece_model_path: str, id_col: str = "doc_id", text_col: str = "text",
@@ -264,7 +308,8 @@ def align_tokenizers(docs: DataFrame, byte_tokenizer_path: str, piece_model_path
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         both = _tokenizers(tokenizer_json, piece_model)
         for batch in batches:
-            found = list(zip(*[_align(text.as_py(), both) for text in batch.column(2)])) or [[]] * 6
+            parts = [batch.column(2).slice(at, _TEXTS_AT_ONCE).to_pylist() for at in range(0, batch.num_rows, _TEXTS_AT_ONCE)]
+            found = list(zip(*chain.from_iterable(_align_texts(texts, both) for texts in parts))) or [[]] * 6
             kinds = [pa.int64()] * 4 + [pa.string(), pa.binary()]
             yield pa.RecordBatch.from_arrays([*batch.columns[:2], *[pa.array(c, k) for c, k in zip(found, kinds)]],
                                              ["id", "row", "n_a", "n_b", "n_groups", "n_links", "groups_sha256", "pairs"])
