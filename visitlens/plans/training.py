@@ -15,13 +15,14 @@ from itertools import product
 
 from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import StringIndexerModel
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.feature import CountVectorizerModel, StringIndexerModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from visitlens.functions.labels import LABELS, is_valid_label
 from visitlens.operators.folds import NUM_FOLDS, fold_of
+from visitlens.plans import wide_logistic
 from visitlens.plans.models import (ELASTIC_NET, basic_pipeline, end_to_end_pipeline,
                                     logistic_stage, with_tokens)
 from visitlens.plans.stages import DomainStage, StableVocabulary, token_stage
@@ -31,6 +32,9 @@ ELASTIC_NET_GRID = (0.1, 0.5, 0.9)
 MAX_ITER_GRID = (5, 10)
 REG_PARAM_GRID = (0.001, 0.01)
 
+# With more terms than this, weights and gradients stay on the executors while fitting.
+WIDE_TERMS = 1 << 14
+
 
 def full_grid() -> list[dict]:
     """The twelve grid points in grid order."""
@@ -48,6 +52,28 @@ def training_rows(histories: DataFrame) -> DataFrame:
     return histories.where(is_valid_label("gender_age"))
 
 
+def _wide_table(data: DataFrame, terms: int, classes: int) -> wide_logistic.Table | None:
+    """The rows for a fit on the executors; None where Spark ML's own fit is to be used,
+    as for few terms, two classes or rows of one class only."""
+    if terms <= WIDE_TERMS or classes < 3:
+        return None
+    table = wide_logistic.table(data, terms, classes)
+    if (table.classes > 0).sum() > 1:
+        return table
+    wide_logistic.close(table)
+    return None
+
+
+def _fit_classifier(lr: LogisticRegression, train: DataFrame, terms: int, classes: int) -> LogisticRegressionModel:
+    table = _wide_table(train, terms, classes)
+    if table is None:
+        return lr.fit(train)
+    try:
+        return wide_logistic.fit_model(table, lr)
+    finally:
+        wide_logistic.close(table)
+
+
 def fit_stages(rows: DataFrame, feature_stages: list, lr: LogisticRegression,
                 after: list) -> PipelineModel:
     """Fit feature stages in parallel, the classifier on their features,
@@ -74,7 +100,9 @@ def fit_stages(rows: DataFrame, feature_stages: list, lr: LogisticRegression,
         # Only the label and features are kept for the iterations, persisted once.
         train = data.select(lr.getLabelCol(), lr.getFeaturesCol()).persist(StorageLevel.MEMORY_AND_DISK)
         persisted.append(train)
-        lr_model = lr.fit(train)
+        vocabulary = next(stage for stage in fitted if isinstance(stage, CountVectorizerModel))
+        indexer = next(stage for stage in fitted if isinstance(stage, StringIndexerModel))
+        lr_model = _fit_classifier(lr, train, vocabulary.getVocabSize(), len(indexer.labels))
     finally:
         for df in persisted:
             df.unpersist()
@@ -152,17 +180,23 @@ def cross_validate(rows: DataFrame, grid: list[dict], k: int = NUM_FOLDS,
         for fold in range(k):
             vocabulary = StableVocabulary(inputCol="tokens", outputCol="features").from_counts(_others(counts, fold, k))
             features = vocabulary.transform(data).select("fold", "label", "features").persist(StorageLevel.MEMORY_AND_DISK)
+            table = held_out = None
             try:
                 features.count()  # fills the cache once, before concurrent fits would each do so
                 train, test = features.where(F.col("fold") != fold), features.where(F.col("fold") == fold)
 
+                table = _wide_table(train, vocabulary.getVocabSize(), len(LABELS))
+                held_out = table and wide_logistic.table(test, table.terms, len(LABELS))
+
                 def run(point: dict) -> tuple[int, float | None]:
-                    return _accuracy(LogisticRegression(**point).fit(train).transform(test))
+                    lr = LogisticRegression(**point)
+                    return wide_logistic.fit_accuracy(table, held_out, lr) if table else _accuracy(lr.fit(train).transform(test))
 
                 with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(grid)))) as pool:
                     scores = list(pool.map(run, grid))
             finally:
                 features.unpersist()
+                wide_logistic.close(*[t for t in (table, held_out) if t])
             results.append(FoldResult(fold, scores[0][0], [accuracy for _, accuracy in scores]))
         return results
     finally:
